@@ -33,10 +33,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, action: bool = Fals
     cols = stored.columns
     inc = incoming.select(*cols)
     if not action:
-        return stored.join(inc.select(key), key, "left_anti").unionByName(inc)
+        return stored.join(inc.select(key), key, "left_anti").select(*cols).unionByName(inc)
     flagged = inc.join(stored.select(key).withColumn("__stored", F.lit(True)), key, "left")
     flagged = flagged.withColumn("action", F.when(F.col("__stored"), "update").otherwise("insert")).drop("__stored")
-    kept = stored.join(inc.select(key), key, "left_anti").withColumn("action", F.lit("keep"))
+    kept = stored.join(inc.select(key), key, "left_anti").select(*cols).withColumn("action", F.lit("keep"))
     return kept.unionByName(flagged.select(*cols, "action"))
 
 
