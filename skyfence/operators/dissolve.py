@@ -14,7 +14,7 @@ pairwise:
    same footprint (twins) cover every segment together, so they dissolve too.
 4. Neighbour pairs give connected components (large-star / small-star).
 5. Boundary segments of a component are chained into rings: at a vertex with
-   two ways out (cells touching at a corner) the sharpest left turn is taken,
+   two ways out (cells touching at a corner) the sharpest right turn is taken,
    so rings touch there but do not cross.  Each ring is labelled and ordered
    by pointer doubling, O(log n) distributed rounds with a checkpoint each.
 6. The anticlockwise ring of a component is its shell, the clockwise ones its
@@ -224,7 +224,13 @@ def boundary_edges(cover: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def successors(edges: DataFrame) -> DataFrame:
-    """(comp, id, succ): the next edge of each boundary edge; the sharpest left turn at shared vertices."""
+    """(comp, id, succ): the next edge of each boundary edge; the sharpest right turn at shared vertices.
+
+    Chaining runs within one component, so two filled corners meeting at a
+    vertex are joined elsewhere and the two empty corners there are different
+    regions (a hole and the outside, or two holes).  Turning right keeps each
+    empty corner's ring apart: rings touch at the vertex but do not cross.
+    """
     e1 = edges.select("comp", F.struct(*EDGE_ID).alias("id"), "ax", "ay", "bx", "by")
     e2 = edges.select("comp", F.col("ax").alias("bx"), F.col("ay").alias("by"), F.struct(*EDGE_ID).alias("succ"),
                       F.col("bx").alias("cx"), F.col("by").alias("cy"))
@@ -233,7 +239,7 @@ def successors(edges: DataFrame) -> DataFrame:
     d2x, d2y = (F.col("cx") - F.col("bx")).cast("double"), (F.col("cy") - F.col("by")).cast("double")
     turn = F.atan2(d1x * d2y - d1y * d2x, d1x * d2x + d1y * d2y)
     j = j.withColumn("turn", turn)
-    return j.groupBy("comp", "id").agg(F.max_by("succ", "turn").alias("succ"))
+    return j.groupBy("comp", "id").agg(F.min_by("succ", "turn").alias("succ"))
 
 
 def _rounds(n: int) -> int:
