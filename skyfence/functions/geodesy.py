@@ -182,3 +182,27 @@ def planar_on_edge(px: Column, py: Column, tol: float = 1e-12) -> Column:
     in_box = (px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2)) & (py >= F.least(y1, y2)) & (py <= F.greatest(y1, y2))
     cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
     return F.col("ar") & in_box & (F.abs(cross) <= F.lit(tol))
+
+
+def _authalic_strip(lat_deg: Column) -> Column:
+    """Area (m^2) per radian of longitude between the equator and latitude `lat_deg` on WGS84."""
+    e = math.sqrt(WGS84_E2)
+    b2 = (WGS84_A * (1.0 - WGS84_F)) ** 2
+    s = F.sin(F.radians(lat_deg))
+    return F.lit(b2) * (s / (F.lit(2.0) * (F.lit(1.0) - F.lit(WGS84_E2) * s * s))
+                        + F.log((F.lit(1.0) + F.lit(e) * s) / (F.lit(1.0) - F.lit(e) * s)) / F.lit(4.0 * e))
+
+
+def ellipsoid_area_m2(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Area (m^2) on the WGS84 ellipsoid per key, from polygon edges (x1, y1, x2, y2, ar).
+
+    The area is the ring integral of the strip area over longitude, summed by
+    the trapezoid rule per edge; it is exact for edges along meridians and
+    parallels (grid cells) and close for short edges otherwise.  Shells and
+    holes take the sign of their orientation, so each part's shell is counted
+    positive and its holes negative.
+    """
+    dl = F.radians(F.col("x2") - F.col("x1"))
+    term = dl * (_authalic_strip(F.col("y1")) + _authalic_strip(F.col("y2"))) / F.lit(2.0)
+    e = edges.where(F.col("ar")).withColumn("__t", term)
+    return e.groupBy(*keys).agg(F.abs(F.sum("__t")).alias("area_m2"))
