@@ -172,3 +172,14 @@ def export_cells_geojson(spark: SparkSession, location: str) -> DataFrame:
 def write_cells_geojson(spark: SparkSession, location: str, out_dir: str) -> str:
     """Write the cell features as newline-delimited GeoJSON into a new folder."""
     return export_text(export_cells_geojson(spark, location), "feature", out_dir)
+
+
+# Reference SQL (DuckDB dialect) of the stored-link check, over the tables registered as views.
+ORPHAN_LINKS_CHECK_SQL = """
+SELECT l.grid_id, l.airport_id,
+  CASE WHEN c.grid_id IS NULL AND a.airport_id IS NULL THEN 'both' WHEN c.grid_id IS NULL THEN 'cell' ELSE 'airport' END AS missing
+FROM cell_airports l
+LEFT JOIN (SELECT DISTINCT grid_id FROM grid_cells) c ON l.grid_id = c.grid_id
+LEFT JOIN (SELECT DISTINCT airport_id FROM airports) a ON l.airport_id = a.airport_id
+WHERE c.grid_id IS NULL OR a.airport_id IS NULL
+"""

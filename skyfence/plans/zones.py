@@ -230,3 +230,17 @@ def insert_zone_links(spark: SparkSession, location: str) -> DataFrame:
     run, cells, links, added = _new_zones(spark, location)
     zl = zone_links(added, cells, links)
     return zl.join(run.airports().select("airport_id", "faa_id"), "airport_id").select("zone_key", "faa_id").distinct()
+
+
+# Reference SQL (DuckDB dialect) of the airport-set jobs, over the tables registered as views.
+AIRPORT_SET_PER_CELL_SQL = """
+SELECT grid_id, list_sort(list_distinct(list(airport_id))) AS airport_ids FROM cell_airports GROUP BY grid_id
+"""
+
+DISTINCT_AIRPORT_SETS_SQL = f"""
+SELECT airport_ids, count(*) AS cells FROM ({AIRPORT_SET_PER_CELL_SQL}) GROUP BY airport_ids
+"""
+
+ATTACH_AIRPORT_SETS_SQL = f"""
+SELECT c.grid_id, c.max_height, c.unit, s.airport_ids FROM grid_cells c JOIN ({AIRPORT_SET_PER_CELL_SQL}) s USING (grid_id)
+"""
