@@ -183,3 +183,55 @@ LEFT JOIN (SELECT DISTINCT grid_id FROM grid_cells) c ON l.grid_id = c.grid_id
 LEFT JOIN (SELECT DISTINCT airport_id FROM airports) a ON l.airport_id = a.airport_id
 WHERE c.grid_id IS NULL OR a.airport_id IS NULL
 """
+
+
+def _middle_offset(spark: SparkSession, location: str) -> int:
+    """The median accepted page offset: the default stop point of the two-leg run."""
+    acc = ingest(spark, location).accepted.select("page_offset").distinct()
+    return int(acc.agg(F.percentile_approx("page_offset", 0.5)).first()[0] or 0)
+
+
+def ingest_in_two_legs(spark: SparkSession, location: str, out_dir: str, stop_offset: int,
+                       first_leg_at=DEFAULT_AS_OF, second_leg_at=None) -> dict[str, str]:
+    """Apply the accepted feed in two legs, writing all tables after each, and return the final table folders.
+
+    Acceptance, end of feed and rejection are judged over the whole feed.  Leg
+    one applies the accepted pages up to `stop_offset` to the stored tables;
+    it records the last applied offset in a progress table.  Leg two reads the
+    written tables and the recorded offset, and applies the remaining pages.
+    """
+    t = Tables(spark, location)
+    feed = Feed(t.feed_pages)
+    acc = feed.accepted
+    second_leg_at = second_leg_at or (first_leg_at + dt.timedelta(hours=1))
+
+    leg1 = Ingest(feed, t.grid_cells, t.cell_airports, t.airports, first_leg_at,
+                  accepted=acc.where(F.col("page_offset") <= F.lit(stop_offset)))
+    one = os.path.join(out_dir, "leg1")
+    write_table(leg1.cells(), os.path.join(one, "grid_cells"))
+    write_table(leg1.airports(), os.path.join(one, "airports"))
+    write_table(leg1.links(), os.path.join(one, "cell_airports"))
+    progress = leg1.accepted.agg(F.max("page_offset").alias("last_offset"))
+    write_table(progress, os.path.join(one, "progress"))
+
+    last = spark.read.parquet(os.path.join(one, "progress")).first()["last_offset"]
+    last = stop_offset if last is None else int(last)
+    leg2 = Ingest(feed, spark.read.parquet(os.path.join(one, "grid_cells")),
+                  spark.read.parquet(os.path.join(one, "cell_airports")),
+                  spark.read.parquet(os.path.join(one, "airports")), second_leg_at,
+                  accepted=acc.where(F.col("page_offset") > F.lit(last)))
+    two = os.path.join(out_dir, "leg2")
+    paths = {"grid_cells": os.path.join(two, "grid_cells"), "airports": os.path.join(two, "airports"),
+             "cell_airports": os.path.join(two, "cell_airports")}
+    write_table(leg2.cells(), paths["grid_cells"])
+    write_table(leg2.airports(), paths["airports"])
+    write_table(leg2.links(), paths["cell_airports"])
+    return paths
+
+
+def ingest_resume_after_stop(spark: SparkSession, location: str, stop_offset: int | None = None) -> DataFrame:
+    """The cell table after a two-leg ingest stopped after `stop_offset` (default: the median accepted offset)."""
+    from skyfence.session import scratch_path
+    stop = _middle_offset(spark, location) if stop_offset is None else stop_offset
+    paths = ingest_in_two_legs(spark, location, scratch_path(spark, "two-leg-ingest"), stop)
+    return cell_boxes(spark.read.parquet(paths["grid_cells"]))
