@@ -153,3 +153,31 @@ def max_levels_for(metres: float) -> int:
     if metres <= base:
         return 0
     return min(TOP_LEVEL, math.ceil(math.log2(metres / base)))
+
+
+def segment_tiles(x1: Column, y1: Column, x2: Column, y2: Column, level: Column) -> Column:
+    """array<struct<tx, ty>> of the tiles a straight segment passes through or touches at `level`.
+
+    Column by column along the segment: the segment's latitude span within a
+    tile column gives that column's rows, so a long edge registers only the
+    tiles along it, not its whole box.  Longitudes are taken as written (no wrap).
+    """
+    t = tile_deg(level)
+    lo_x, hi_x = F.least(x1, x2), F.greatest(x1, x2)
+    c0 = F.floor((lo_x + F.lit(180.0)) / t).cast("long")
+    c1 = F.floor((hi_x + F.lit(180.0)) / t).cast("long")
+    dx = x2 - x1
+
+    def y_at(x):
+        return F.when(dx == 0, y1).otherwise(y1 + (x - x1) * (y2 - y1) / dx)
+
+    def column(c):
+        left = F.greatest(lo_x, c.cast("double") * t - F.lit(180.0))
+        right = F.least(hi_x, (c + 1).cast("double") * t - F.lit(180.0))
+        ya = F.when(dx == 0, F.least(y1, y2)).otherwise(F.least(y_at(left), y_at(right)))
+        yb = F.when(dx == 0, F.greatest(y1, y2)).otherwise(F.greatest(y_at(left), y_at(right)))
+        rows = F.sequence(tile_y(ya, level), tile_y(yb, level))
+        tx = F.pmod(c, _ntx(level))
+        return F.transform(rows, lambda r: F.struct(tx.alias("tx"), r.alias("ty")))
+
+    return F.flatten(F.transform(F.sequence(c0, c1), column))
