@@ -118,8 +118,10 @@ def contained_cells(zones: DataFrame, cells: DataFrame) -> DataFrame:
     decides; the vertices guard shapes that straddle the boundary.
     """
     g = L.prepare_geometries(cells.where(F.col("max_height").isNotNull() & F.col("unit").isNotNull()), "grid_id", "shape")
+    # Vertices are snapped like the zone's, so a vertex on a zone edge compares as on it.
     verts = g.select("grid_id", F.expr(
-        "array_distinct(flatten(transform(filter(g.parts, p -> p.dim = 2), p -> slice(p.rings[0], 1, size(p.rings[0]) - 1))))"
+        "array_distinct(transform(flatten(transform(filter(g.parts, p -> p.dim = 2), p -> slice(p.rings[0], 1, size(p.rings[0]) - 1))), "
+        "q -> named_struct('x', round(q.x * 1e9) / 1e9, 'y', round(q.y * 1e9) / 1e9)))"
     ).alias("v"))
     centre = F.struct(F.aggregate("v", F.lit(0.0), lambda a, q: a + q["x"]) / F.size("v"),
                       F.aggregate("v", F.lit(0.0), lambda a, q: a + q["y"]) / F.size("v"))
