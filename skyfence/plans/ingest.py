@@ -174,7 +174,7 @@ def write_cells_geojson(spark: SparkSession, location: str, out_dir: str) -> str
     return export_text(export_cells_geojson(spark, location), "feature", out_dir)
 
 
-# Reference SQL (DuckDB dialect) of the stored-link check, over the tables registered as views.
+# The same result as one SQL statement (DuckDB dialect), for tests: the stored-link check, over the tables registered as views.
 ORPHAN_LINKS_CHECK_SQL = """
 SELECT l.grid_id, l.airport_id,
   CASE WHEN c.grid_id IS NULL AND a.airport_id IS NULL THEN 'both' WHEN c.grid_id IS NULL THEN 'cell' ELSE 'airport' END AS missing

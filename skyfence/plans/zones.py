@@ -234,7 +234,7 @@ def insert_zone_links(spark: SparkSession, location: str) -> DataFrame:
     return zl.join(run.airports().select("airport_id", "faa_id"), "airport_id").select("zone_key", "faa_id").distinct()
 
 
-# Reference SQL (DuckDB dialect) of the airport-set jobs, over the tables registered as views.
+# The same result as one SQL statement (DuckDB dialect), for tests: the airport-set jobs, over the tables registered as views.
 AIRPORT_SET_PER_CELL_SQL = """
 SELECT grid_id, list_sort(list_distinct(list(airport_id))) AS airport_ids FROM cell_airports GROUP BY grid_id
 """

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark result with the same result written as DuckDB SQL over the same Parquet tables."""
 
 import math
 import os
