@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from skyfence.session import checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Edges as (a, b) with a > b, self loops dropped, each pair once."""
@@ -39,6 +37,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(out)
 
 
+def _state(e: DataFrame) -> tuple:
+    """Row count and two checksums of an edge list: equal for equal lists, in any row order."""
+    h = F.xxhash64("a", "b")
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.cast("decimal(20,0)"))).first())
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint: bool = True) -> DataFrame:
     """(node, component) for every node of `edges`; component is the least node reachable."""
     if checkpoint:
@@ -46,17 +50,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
     e = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")))
     if checkpoint:
         e = e.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        n = _small_star(_large_star(e))
+    before = _state(e)
+    while before[0]:
+        e = _small_star(_large_star(e))
         if checkpoint:
-            n = n.checkpoint()
-        changed = n.withColumn("__n", F.lit(1)).join(e.withColumn("__o", F.lit(1)), ["a", "b"], "full_outer").where(
-            F.col("__n").isNull() | F.col("__o").isNull())
-        e = n
-        if changed.isEmpty():
+            e = e.checkpoint()
+        after = _state(e)
+        if after == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
+        before = after
     # After convergence every edge joins a node to the least node of its component.
     pointed = e.groupBy("a").agg(F.min("b").alias("component"))
     roots = e.select(F.col("b").alias("a")).distinct().join(pointed.select("a"), "a", "left_anti").withColumn(
