@@ -100,11 +100,17 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.monotonically_increasing_id().alias("row")).withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long")})
-    order = F.struct(F.col("page_id").isNull(), "page_id", "row")
-    shared = rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", F.col("first.page_id").alias("first_id"), F.col("first.row").alias("first_row"))
+    same_id = rows.where(F.col("size") >= least_bytes).groupBy("digest", "page_id").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"))
+    first = F.min(F.struct(F.col("page_id").isNull().alias("unknown"), "page_id", "n", "row")).alias("first")
+    groups = same_id.groupBy("digest").agg(first, F.sum("n").alias("total")).where("total > 1")
+    # As a table, the groups have a known size: Spark sends them to all tasks if they are few, and moves the payloads only if not.
+    place = scratch_path(pages.sparkSession, "payload-groups")
+    groups.select("digest", F.col("first.page_id").alias("first_id"), F.col("first.row").alias("first_row"), F.col("first.n").alias("ties")).write.parquet(place)
+    shared = pages.sparkSession.read.parquet(place)
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(c.cast("string"), F.lit("null")))
+    stored = F.col("page_id").eqNullSafe(F.col("first_id")) & ((F.col("ties") == 1) | (F.col("row") == F.col("first_row")))
     records = rows.join(shared, "digest", "left").select(
-        name(F.col("page_id")).alias("record_id"), "url", "payload", "size", "digest", F.when(F.col("first_row") != F.col("row"), name(F.col("first_id"))).alias("refers_to"))
+        name(F.col("page_id")).alias("record_id"), "url", "payload", "size", "digest", F.when(F.col("ties").isNotNull() & ~stored, name(F.col("first_id"))).alias("refers_to"))
     slim = records.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
     slim.mapInArrow(_packed, "piece binary").select(F.col("piece").cast("string").alias("value")).write.option("compression", "none").text(folder)
 
