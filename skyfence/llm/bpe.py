@@ -36,6 +36,8 @@ CACHED_WORDS = 150_000
 JUDGED_PAIRS = 500_000
 #: Letters looked at to know which tokens may come next.
 PEEK = 5
+#: Word ends of up to so many letters are remembered by the token before them.
+TAIL = 8
 
 
 def _byte_characters() -> list[str]:
@@ -62,6 +64,7 @@ class Vocabulary:
                 longer.setdefault(token[:PEEK], set()).add(size)
         self.longer = {start: sorted(sizes, reverse=True) for start, sizes in longer.items()}
         self.judged: dict[tuple[str, str], bool] = {}
+        self.tails: dict[tuple[str, str], list[str]] = {}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         pattern = data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -122,10 +125,12 @@ class Vocabulary:
         two neighbours.  So the longest tokens are tried first, and judged pairs kept.
         """
         word = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        judged, sizes, size = self.judged.get, self.sizes.get, len(word)
+        judged, sizes, tails, size = self.judged.get, self.sizes.get, self.tails.get, len(word)
         marked = word + self.suffix
         tokens, tried, start = [""], [], 0
         while start < size:
+            if size - start <= TAIL and (known := tails((tokens[-1], marked[start:]))):
+                return [*tokens[1:], *known]
             ahead = word[start:start + PEEK] if start + PEEK < size else marked[start:]
             options = sizes(ahead) or self._lengths(ahead)
             pick = 0
@@ -145,6 +150,12 @@ class Vocabulary:
             tokens.append(pair[1])
             tried.append((start, options, pick))
             start = end
+        if len(self.tails) >= CACHED_WORDS:
+            self.tails.clear()
+        for k, (start, _, _) in enumerate(tried):
+            if size - start <= TAIL:
+                self.tails[tokens[k], marked[start:]] = tokens[k + 1:]
+                break
         return tokens[1:]
 
     def encode_word(self, word: str) -> list[int]:
