@@ -96,8 +96,8 @@ def shape_reason(cells: DataFrame) -> DataFrame:
     g = with_geometry(cells, "shape", "g")
     crossing = f"exists(g.parts, p -> exists(p.rings, r -> {ring_crosses_itself_sql('r')}))"
     reason = (
-        F.when(F.col("shape").isNull() | (F.trim(F.col("shape")) == ""), F.lit(NO_SHAPE))
-        .when(F.col("g").isNull() & ~F.expr(_lenient_ok_sql("shape")), F.lit(BAD_SHAPE))
+        F.when(F.col("shape").isNull(), F.lit(NO_SHAPE))
+        .when(F.col("g").isNull() & ~F.coalesce(F.expr(_lenient_ok_sql("shape")), F.lit(False)), F.lit(BAD_SHAPE))
         .when(F.col("g").isNull(), F.lit(INVALID_POLYGON))
         .when(~F.col("g.kind").isin("Polygon", "MultiPolygon"), F.lit(BAD_SHAPE))
         .when(F.expr(crossing), F.lit(INVALID_POLYGON))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfence.session import checkpoint_dir
 from skyfence.functions.geojson import with_geometry
 
 PAGE_SIZE = 2000
@@ -138,7 +139,10 @@ def feed_thresholds(summary: DataFrame) -> DataFrame:
 
 
 class Feed:
-    """The parsed feed with its gate applied.  Every frame is lazy.
+    """The parsed feed with its gate applied.
+
+    The pages are read and their features parsed once, into the checkpoint folder;
+    the frames below are lazy views of that.
 
     latest      one row per page_offset (latest fetch)
     features    every feature of every latest page, with `reason`
@@ -149,8 +153,9 @@ class Feed:
     """
 
     def __init__(self, pages: DataFrame):
-        self.latest = latest_pages(pages)
-        self.features = explode_all_features(self.latest)
+        checkpoint_dir(pages.sparkSession)
+        self.latest = latest_pages(pages).checkpoint()
+        self.features = explode_all_features(self.latest).checkpoint()
         self.summary = page_summary(self.latest, self.features)
         self.thresholds = feed_thresholds(self.summary)
 

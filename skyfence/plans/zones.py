@@ -198,8 +198,7 @@ def export_zones_geojson(spark: SparkSession, location: str) -> DataFrame:
     codes = zone_links(z, t.grid_cells, t.cell_airports).join(t.airports.select("airport_id", "faa_id"), "airport_id")
     codes = codes.groupBy("zone_key").agg(F.array_sort(F.collect_set("faa_id")).alias("faa_ids"))
     zz = z.join(codes, "zone_key", "left")
-    props = F.struct("zone_key", "max_height", "unit", "cells", "area_deg2",
-                     F.coalesce(F.col("faa_ids"), F.array().cast("array<string>")).alias("faa_ids"))
+    props = F.struct("max_height", "unit", F.coalesce(F.col("faa_ids"), F.array().cast("array<string>")).alias("faa_ids"))
     feature = F.to_json(F.struct(F.lit("Feature").alias("type"), F.parse_json(polygon_text("rings")).alias("geometry"),
                                  props.alias("properties")), {"ignoreNullFields": "false"})
     return zz.select("zone_key", feature.alias("feature"))

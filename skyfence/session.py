@@ -46,15 +46,17 @@ def local_session(cores: int = 8, app: str = "skyfence", shuffle_partitions: int
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    On a cluster the setting names a shared file system folder.  Only where it
-    is unset (local runs and tests) a fresh folder under /tmp is made and
-    registered, so that lineage can still be cut with checkpoint().
+    On a cluster the setting must name a folder that all executors share; without
+    it this raises ValueError.  A local session gets a fresh folder under /tmp, so
+    that lineage can still be cut with checkpoint().
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not current:
         current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = os.path.join("/tmp", f"skyfence-ckpt-{uuid.uuid4().hex[:12]}")
         os.makedirs(current, exist_ok=True)
     if not sc.getCheckpointDir():
