@@ -15,6 +15,7 @@ import unicodedata
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,10 @@ from skyfence.llm.tables import read_table, ship_file
 BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CONTROLS = regex.compile("[\x1c-\x1f]")
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Bounds of what a worker remembers: words, in each of two generations, and judged pairs of tokens.
+#: Words, in each of two generations, and pieces of words that a worker remembers.
 CACHED_WORDS = 150_000
-JUDGED_PAIRS = 500_000
-#: Letters looked at to know which tokens may come next.
-PEEK = 5
-#: Word ends of up to so many letters are remembered by the token before them.
-TAIL = 8
+#: From so many letters on, merging by a heap is faster than by scanning.
+LONG_PIECE = 100
 
 
 def _byte_characters() -> list[str]:
@@ -57,14 +55,6 @@ class Vocabulary:
         self.suffix: str = data["model"]["end_of_word_suffix"] or ""
         pairs = (m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"])
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        self.sizes: dict[str, tuple[int, ...]] = {}
-        longer: dict[str, set[int]] = {}
-        for size, token in ((len(t.removesuffix(self.suffix)), t) for t in self.ids):
-            if size > PEEK:
-                longer.setdefault(token[:PEEK], set()).add(size)
-        self.longer = {start: sorted(sizes, reverse=True) for start, sizes in longer.items()}
-        self.judged: dict[tuple[str, str], bool] = {}
-        self.tails: dict[tuple[str, str], list[str]] = {}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         pattern = data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -73,17 +63,6 @@ class Vocabulary:
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.letters = str.maketrans({b: c for b, c in enumerate(_byte_characters())})
 
-    def _lengths(self, start: str) -> tuple[int, ...]:
-        """Lengths of the tokens that may come next, longest first, by the next PEEK letters or the word's end with its mark."""
-        last = start.endswith(self.suffix) and len(start) - len(self.suffix)
-        bare = start[:last] if last else start
-        whole = [last] if last and start in self.ids else []
-        short = [k for k in range(len(bare) - bool(last), 0, -1) if bare[:k] in self.ids]
-        if len(self.sizes) >= JUDGED_PAIRS:
-            self.sizes.clear()
-        self.sizes[start] = found = (*self.longer.get(start, ()), *whole, *short)
-        return found
-
     def words(self, text: str) -> list[str]:
         """The text's words between white space, composed and lower-cased character by character."""
         if not unicodedata.is_normalized("NFC", text):
@@ -93,6 +72,8 @@ class Vocabulary:
 
     def merge(self, parts: list[str]) -> list[str]:
         """Merge neighbours until no pair can be: the pair that training merged first goes first, leftmost first."""
+        if len(parts) > LONG_PIECE:
+            return self._merge_long(parts)
         rank, never = self.ranks.get, len(self.ranks)
         ranks = [rank(p, never) for p in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < never:
@@ -105,61 +86,35 @@ class Vocabulary:
                 ranks[at] = rank((parts[at], parts[at + 1]), never)
         return parts
 
-    def _stands(self, left: str, right: str) -> bool:
-        """True if merging the letters of two neighbouring tokens gives these two (or, without a left one, this one) again."""
-        if right not in self.ids:
-            return False
-        whole = left + right
-        if len(self.judged) >= JUDGED_PAIRS:
-            self.judged.clear()
-        letters = list(whole.removesuffix(self.suffix)) if self.suffix and right.endswith(self.suffix) else list(whole)
-        if len(letters) < len(whole):
-            letters[-1] += self.suffix
-        self.judged[left, right] = stands = self.merge(letters) == [t for t in (left, right) if t]
-        return stands
-
-    def split(self, piece: str) -> list[str]:
-        """Tokens of one piece of a word, the same as merging all of its letters would give.
-
-        A sequence of tokens is what merging gives if and only if that holds for every
-        two neighbours.  So the longest tokens are tried first, and judged pairs kept.
-        """
+    def _merge_long(self, parts: list[str]) -> list[str]:
+        """The same merges in n log n steps: pairs wait in a heap, and merged parts leave a linked list."""
+        end = len(parts)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        waiting = [(r, at, *p) for at, p in enumerate(zip(parts, parts[1:])) if (r := self.ranks.get(p)) is not None]
+        heapq.heapify(waiting)
+        while waiting:
+            _, at, left, right = heapq.heappop(waiting)
+            other = after[at]
+            if parts[at] != left or other == end or parts[other] != right:
+                continue  # one of the two has been merged since
+            parts[at], parts[other] = left + right, ""
+            after[at] = after[other]
+            if after[at] < end:
+                before[after[at]] = at
+            for first in (before[at], at):
+                if first >= 0 and after[first] < end:
+                    pair = (parts[first], parts[after[first]])
+                    if pair in self.ranks:
+                        heapq.heappush(waiting, (self.ranks[pair], first, *pair))
+        return [p for p in parts if p]
+
+    def encode_piece(self, piece: str) -> list[int]:
+        """Ids of one match of the word pattern."""
         word = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        judged, sizes, tails, size = self.judged.get, self.sizes.get, self.tails.get, len(word)
-        marked = word + self.suffix
-        tokens, tried, start = [""], [], 0
-        while start < size:
-            if size - start <= TAIL and (known := tails((tokens[-1], marked[start:]))):
-                return [*tokens[1:], *known]
-            ahead = word[start:start + PEEK] if start + PEEK < size else marked[start:]
-            options = sizes(ahead) or self._lengths(ahead)
-            pick = 0
-            while True:
-                if pick == len(options):  # no token fits here: shorten the one before
-                    if not tried:
-                        return self.merge([*word[:-1], word[-1] + self.suffix])
-                    start, options, pick = tried.pop()
-                    tokens.pop()
-                    continue
-                end = start + options[pick]
-                pair = (tokens[-1], word[start:end] if end < size else marked[start:])
-                stands = judged(pair)
-                pick += 1
-                if stands or stands is None and end <= size and self._stands(*pair):
-                    break
-            tokens.append(pair[1])
-            tried.append((start, options, pick))
-            start = end
-        if len(self.tails) >= CACHED_WORDS:
-            self.tails.clear()
-        for k, (start, _, _) in enumerate(tried):
-            if size - start <= TAIL:
-                self.tails[tokens[k], marked[start:]] = tokens[k + 1:]
-                break
-        return tokens[1:]
+        return [self.ids[t] for t in self.merge([*word[:-1], word[-1] + self.suffix]) if t in self.ids]
 
     def encode_word(self, word: str) -> list[int]:
-        return [self.ids[t] for piece in self.pieces.findall(word) for t in self.split(piece) if t in self.ids]
+        return [i for piece in self.pieces.findall(word) for i in self.encode_piece(piece)]
 
 
 class Encoder:
@@ -171,16 +126,24 @@ class Encoder:
         self.older: dict[str, tuple[bytes, str, str]] = {}
         self.numbers = {i: f"{i} " for i in vocabulary.tokens}
         self.names = {i: f"{t} " for i, t in vocabulary.tokens.items()}
+        self.piece = lru_cache(CACHED_WORDS)(lambda piece: self._entry(vocabulary.encode_piece(piece)))
 
     def _entry(self, ids: list[int]) -> tuple[bytes, str, str]:
         numbers, names = self.numbers, self.names
         return array("i", ids).tobytes(), "".join([numbers[i] for i in ids]), "".join([names[i] for i in ids])
 
+    def _unseen(self, word: str) -> tuple[bytes, str, str]:
+        """Entry of a word that the lexicon lacks, put together from those of its pieces."""
+        pieces = [self.piece(p) for p in self.vocabulary.pieces.findall(word)]
+        if len(pieces) == 1:
+            return pieces[0]
+        return b"".join([p[0] for p in pieces]), "".join([p[1] for p in pieces]), "".join([p[2] for p in pieces])
+
     def _learn(self, word: str) -> tuple[bytes, str, str]:
         entry = self.older.get(word)
         if entry is None:
             ids = self.lexicon.get(word) if self.lexicon else None
-            entry = self._entry(self.vocabulary.encode_word(word) if ids is None else ids)
+            entry = self._unseen(word) if ids is None else self._entry(ids)
         if len(self.cache) >= CACHED_WORDS:
             self.older = dict(self.cache)
             self.cache.clear()  # in place: entries() holds on to it
