@@ -3,9 +3,9 @@
 Edges are great-circle arcs.  For each edge the nearest point to the probe is
 found with unit vectors (on the arc's interior, or at an end), placed on the
 ellipsoid, and the straight chord between the two Earth-centred positions is
-measured.  The chord c is turned into a distance with 2R*asin(c/2R), R the
+measured.  A short chord c is turned into a distance with 2R*asin(c/2R), R the
 mean Earth radius; below 10 km this differs from the ellipsoidal geodesic by
-under a millimetre, while haversine is off by tens of metres.
+under a millimetre.  For longer ones the geodesic to the nearest point is computed.
 
 Geometries are exploded into one row per edge (`explode_edges`), so that the
 per-edge arithmetic is ordinary column expressions that Spark compiles into
@@ -30,6 +30,10 @@ MEAN_RADIUS = 6371008.8
 MIN_CURVATURE_RADIUS = WGS84_A * (1.0 - WGS84_E2)
 
 _NO_CHORD = 1.0e300
+# Up to this length (m), an arc of the mean radius is within a millimetre of the geodesic;
+# at any length, it is off by less than this share.
+SHORT_ARC = 10_000.0
+ARC_ERROR = 0.01
 
 
 def unit_vector(lon_deg: Column, lat_deg: Column) -> tuple[Column, Column, Column]:
@@ -49,9 +53,71 @@ def chord_to_metres(chord2: Column) -> Column:
     return F.lit(2.0 * MEAN_RADIUS) * F.asin(F.least(c / F.lit(2.0 * MEAN_RADIUS), F.lit(1.0)))
 
 
-def metres_to_angle_deg(metres: float) -> float:
-    """An upper bound on the angular separation (degrees) of two points `metres` apart."""
-    return math.degrees(min(math.pi, metres / MIN_CURVATURE_RADIUS))
+def geodesic_metres(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Length (m) of the geodesic between two points on WGS84, by Vincenty's inverse formula.
+
+    NULL where the formula does not settle: points within about half a degree of opposite.
+    """
+    f, b = WGS84_F, WGS84_A * (1.0 - WGS84_F)
+
+    def let(value: Column, body):
+        return F.transform(F.array(value), body)[0]
+
+    def reduced(lat: Column) -> Column:
+        return F.atan(F.lit(1.0 - f) * F.tan(F.radians(lat)))
+
+    ends = F.struct(F.sin(reduced(lat1)).alias("s1"), F.cos(reduced(lat1)).alias("c1"), F.sin(reduced(lat2)).alias("s2"),
+                    F.cos(reduced(lat2)).alias("c2"), F.radians(lon2 - lon1).alias("dl"))
+
+    def arc(u: Column, lam: Column, body):
+        """Binds the arc for longitude difference `lam`: ss, cs (sine and cosine of its angle), sa, ca2 (azimuth), cm (middle)."""
+        ss = F.sqrt((u["c2"] * F.sin(lam)) ** 2 + (u["c1"] * u["s2"] - u["s1"] * u["c2"] * F.cos(lam)) ** 2)
+        cs = u["s1"] * u["s2"] + u["c1"] * u["c2"] * F.cos(lam)
+
+        def azimuth(v):
+            sa = F.when(v["ss"] == 0, 0.0).otherwise(u["c1"] * u["c2"] * F.sin(lam) / v["ss"])
+            return let(F.struct(v["ss"], v["cs"], sa.alias("sa"), (F.lit(1.0) - sa * sa).alias("ca2")), middle)
+
+        def middle(v):
+            cm = F.when(v["ca2"] < 1e-15, 0.0).otherwise(v["cs"] - F.lit(2.0) * u["s1"] * u["s2"] / v["ca2"])
+            return let(F.struct(v["ss"], v["cs"], v["sa"], v["ca2"], F.atan2(v["ss"], v["cs"]).alias("sigma"), cm.alias("cm")), body)
+
+        return let(F.struct(ss.alias("ss"), cs.alias("cs")), azimuth)
+
+    def improved(u: Column, lam: Column) -> Column:
+        def body(v):
+            c = F.lit(f / 16.0) * v["ca2"] * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * v["ca2"]))
+            bend = v["sigma"] + c * v["ss"] * (v["cm"] + c * v["cs"] * (F.lit(2.0) * v["cm"] ** 2 - 1.0))
+            return u["dl"] + (F.lit(1.0) - c) * F.lit(f) * v["sa"] * bend
+        return arc(u, lam, body)
+
+    def length(v: Column) -> Column:
+        u2 = v["ca2"] * F.lit((WGS84_A ** 2 - b ** 2) / b ** 2)
+        big = F.lit(1.0) + u2 / 16384.0 * (F.lit(4096.0) + u2 * (F.lit(-768.0) + u2 * (F.lit(320.0) - F.lit(175.0) * u2)))
+        k = u2 / 1024.0 * (F.lit(256.0) + u2 * (F.lit(-128.0) + u2 * (F.lit(74.0) - F.lit(47.0) * u2)))
+        m2 = v["cm"] ** 2
+        turn = k * v["ss"] * (v["cm"] + k / 4.0 * (v["cs"] * (F.lit(2.0) * m2 - 1.0)
+                              - k / 6.0 * v["cm"] * (F.lit(4.0) * v["ss"] ** 2 - 3.0) * (F.lit(4.0) * m2 - 3.0)))
+        return F.lit(b) * big * (v["sigma"] - turn)
+
+    def solve(u: Column) -> Column:
+        start = F.struct(u["dl"].alias("lam"), F.lit(1.0).alias("step"))
+
+        def advance(a: Column, _: Column) -> Column:
+            nxt = let(improved(u, a["lam"]), lambda n: F.struct(n.alias("lam"), F.abs(n - a["lam"]).alias("step")))
+            return F.when(a["step"] < 1e-13, a).otherwise(nxt)
+
+        settled = F.aggregate(F.sequence(F.lit(1), F.lit(40)), start, advance)
+        return let(settled, lambda a: F.when((a["step"] < 1e-11) & (F.abs(a["lam"]) <= math.pi), arc(u, a["lam"], length)))
+
+    # the shorter way round, so that the difference in longitude is at most 180 degrees
+    turned = F.pmod(lon2 - lon1 + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    return let(ends.withField("dl", F.radians(turned)), solve)
+
+
+def surface_metres(arc_m: Column, lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Distance on the ellipsoid between two points, given their arc from `chord_to_metres`: the arc itself if it is short."""
+    return F.when(arc_m <= F.lit(SHORT_ARC), arc_m).otherwise(F.coalesce(geodesic_metres(lon1, lat1, lon2, lat2), arc_m))
 
 
 def explode_edges(df: DataFrame, geom_col: str, keys: list[str]) -> DataFrame:
@@ -119,7 +185,7 @@ def _field(prefix: str, name: str) -> Column:
 
 
 def with_edge_chord2(df: DataFrame, out: str = "c2") -> DataFrame:
-    """Add the squared chord (m^2) from the probe to the nearest point of the edge.
+    """Add the squared chord (m^2) from the probe to the nearest point of the edge, and that point (near_lon, near_lat).
 
     The nearest point is the projection of the probe onto the edge's great
     circle when that falls inside the arc, else the start vertex (every vertex
@@ -142,8 +208,12 @@ def with_edge_chord2(df: DataFrame, out: str = "c2") -> DataFrame:
     chord_q = ((c("__n") * c("__qx") - c("pex")) ** 2 + (c("__n") * c("__qy") - c("pey")) ** 2
                + (c("__n") * F.lit(1.0 - WGS84_E2) * c("__qz") - c("pez")) ** 2)
     chord_a = (c("aex") - c("pex")) ** 2 + (c("aey") - c("pey")) ** 2 + (c("aez") - c("pez")) ** 2
-    df = df.withColumn(out, F.least(chord_a, F.when(c("__in"), chord_q).otherwise(F.lit(_NO_CHORD))))
-    return df.drop("__s", "__in", "__w", "__qx", "__qy", "__qz", "__n")
+    df = df.withColumn("__ca", chord_a).withColumn("__cq", F.when(c("__in"), chord_q).otherwise(F.lit(_NO_CHORD)))
+    df = df.withColumn(out, F.least("__ca", "__cq"))
+    inner = c("__cq") < c("__ca")
+    df = df.withColumn("near_lon", F.when(inner, F.degrees(F.atan2("__qy", "__qx"))).otherwise(c("x1")))
+    df = df.withColumn("near_lat", F.when(inner, F.degrees(F.asin("__qz"))).otherwise(c("y1")))
+    return df.drop("__ca", "__cq", "__s", "__in", "__w", "__qx", "__qy", "__qz", "__n")
 
 
 def edge_crosses_north(lon: str, edge_prefix: str = "", probe_prefix: str = "") -> Column:

@@ -8,10 +8,11 @@ numbers are clamped at the poles.
 Two join patterns are built on it (Patel and DeWitt's partition based
 spatial-merge join, with a level per object so that tile counts stay small):
 
-* within-distance joins: a probe registers the one tile holding its point at
-  the level sized to its radius; a geometry registers, at every level in use,
-  the tiles covering its box widened by that level's distance allowance.  A
-  pair is met in exactly one tile, so no de-duplication is needed.
+* within-distance joins: a probe's radius gives its level.  For every such level
+  in use, a geometry's box is widened by the level's distance allowance and
+  registered at the first level, from there up, where it covers few tiles.  The
+  probe looks up its one tile at each of these meeting levels, so a pair is met
+  in exactly one tile and needs no de-duplication.
 * box-overlap joins: one side registers at its own level (at most 2 x 2 tiles),
   the other side at every level in use; a pair is kept only in the tile that
   holds the lower-left corner of the two boxes' intersection.
@@ -32,6 +33,9 @@ TOP_LEVEL = 16
 METRES_PER_TILE_DEGREE = 110_000.0
 # Safety factor on the allowance, for the ellipsoid's varying curvature.
 _MARGIN_SAFETY = 1.01
+# A widened box is registered at a level where it spans at most this many tile
+# sides, so in at most (FIT + 1) ** 2 tiles, whatever its size.
+FIT = 4
 
 
 def tile_deg(level: Column | int) -> Column:
@@ -94,17 +98,30 @@ def bowed_lat_bounds(xmin: Column, ymin: Column, xmax: Column, ymax: Column) ->
     return south, north
 
 
-def within_distance_tiles(xmin: Column, ymin: Column, xmax: Column, ymax: Column, level: Column) -> Column:
-    """Tiles at `level` of every point that may lie within the level's allowance of the box."""
+def widened_box(xmin: Column, ymin: Column, xmax: Column, ymax: Column, metres: Column) -> tuple[Column, Column, Column, Column]:
+    """(xmin, ymin, xmax, ymax) of every point that may lie within `metres` of the box; longitudes may exceed +-180."""
     south, north = bowed_lat_bounds(xmin, ymin, xmax, ymax)
-    m = F.degrees(allowance_m(level) * F.lit(_MARGIN_SAFETY) / F.lit(MIN_CURVATURE_RADIUS))
+    m = F.degrees(metres * F.lit(_MARGIN_SAFETY) / F.lit(MIN_CURVATURE_RADIUS))
     lo = F.greatest(south - m, F.lit(-90.0))
     hi = F.least(north + m, F.lit(90.0))
     phi = F.greatest(F.abs(lo), F.abs(hi))
     ratio = F.sin(F.radians(F.least(m, F.lit(90.0)))) / F.cos(F.radians(phi))
     all_lon = (phi >= 89.999) | (ratio >= 1.0)
     mlon = F.when(all_lon, F.lit(360.0)).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))))
-    return box_tiles(xmin - mlon, lo, xmax + mlon, hi, level)
+    return xmin - mlon, lo, xmax + mlon, hi
+
+
+def may_be_within(lon: Column, lat: Column, box: tuple[Column, Column, Column, Column], metres: Column) -> Column:
+    """False only if the point is farther than `metres` from everything in the box."""
+    xmin, ymin, xmax, ymax = widened_box(*box, metres)
+    slack = F.lit(1e-9)
+    east = F.pmod(lon - xmin + slack, F.lit(360.0))
+    return (lat >= ymin - slack) & (lat <= ymax + slack) & ((xmax - xmin >= 360.0) | (east <= xmax - xmin + slack * 2))
+
+
+def meeting_level(width: Column, height: Column, level: Column) -> Column:
+    """The least level from `level` on at which a box is at most FIT tiles wide and high."""
+    return F.greatest(level, own_level(width / F.lit(float(FIT)), height / F.lit(float(FIT))))
 
 
 def own_level(width: Column, height: Column) -> Column:

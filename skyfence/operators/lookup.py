@@ -9,21 +9,24 @@ aggregate over those rows per (request, restriction) pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfence.functions import tiles
 from skyfence.functions.geodesy import (
+    ARC_ERROR,
     chord_to_metres,
     with_edge_chord2,
     edge_crosses_north,
     explode_edges,
     planar_crosses_east,
     planar_on_edge,
+    surface_metres,
     with_probe_constants,
 )
 from skyfence.functions.geojson import with_geometry
 from skyfence.functions.numbers import parse_finite, parse_instant, strip_blank
+from skyfence.session import checkpoint_dir
 
 
 # -- requests -------------------------------------------------------------------------------
@@ -68,6 +71,12 @@ def prepare_geometries(df: DataFrame, key: str = "restriction_id", text_col: str
     return with_geometry(df, text_col, "g").where(F.col("g").isNotNull())
 
 
+def stored_geometries(df: DataFrame) -> DataFrame:
+    """The prepared rows, parsed once and kept in the checkpoint folder for every branch of a job that reads them."""
+    checkpoint_dir(df.sparkSession)
+    return prepare_geometries(df).checkpoint()
+
+
 def area_only(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col("g.kind").isin("Polygon", "MultiPolygon"))
 
@@ -78,33 +87,72 @@ def geometry_edges(prepared: DataFrame, key: str = "restriction_id") -> DataFram
 
 # -- distance joins -------------------------------------------------------------------------
 def distance_tiles(prepared: DataFrame, levels: DataFrame, key: str = "restriction_id") -> DataFrame:
-    """(key, level, tx, ty): tiles, at each level, of points that may lie within the
-    level's allowance of the geometry (great-circle bowing included)."""
-    p = prepared.select(key, F.explode(tiles.pieces("g")).alias("b")).crossJoin(levels)
-    t = p.select(key, "level", F.explode(tiles.within_distance_tiles(
-        F.col("b.xmin"), F.col("b.ymin"), F.col("b.xmax"), F.col("b.ymax"), F.col("level"))).alias("t"))
-    return t.select(key, "level", F.col("t.tx").alias("tx"), F.col("t.ty").alias("ty")).distinct()
+    """(key, level, meet, tx, ty, box): where probes of each level meet each geometry.
 
+    The tiles hold every point within the level's allowance of the geometry
+    (great-circle bowing included).  There are at most 25 for a geometry and level,
+    or for each part of a shape split at the 180 degree meridian.
+    """
+    box = F.struct("g.xmin", "g.ymin", "g.xmax", "g.ymax").alias("box")
+    p = prepared.select(key, box, tiles.pieces("g").alias("pieces")).crossJoin(levels)
+    allowed = tiles.allowance_m(F.col("level"))
 
-def probe_tiles(probes: DataFrame, lon: str, lat: str, radius: str) -> DataFrame:
-    lv = tiles.radius_level(F.col(radius))
-    p = probes.withColumn("level", lv)
-    return p.withColumn("tx", tiles.tile_x(F.col(lon), F.col("level"))).withColumn("ty", tiles.tile_y(F.col(lat), F.col("level")))
+    def widened(b):
+        sides = tiles.widened_box(b["xmin"], b["ymin"], b["xmax"], b["ymax"], allowed)
+        return F.struct(*[c.alias(n) for c, n in zip(sides, ("xmin", "ymin", "xmax", "ymax"))])
 
+    p = p.withColumn("pieces", F.transform("pieces", widened))
+    p = p.withColumn("meet", F.array_max(F.transform("pieces", lambda b: tiles.meeting_level(
+        b["xmax"] - b["xmin"], b["ymax"] - b["ymin"], F.col("level")))))
+    found = F.array_distinct(F.flatten(F.transform("pieces", lambda b: tiles.box_tiles(
+        b["xmin"], b["ymin"], b["xmax"], b["ymax"], F.col("meet")))))
+    return p.select(key, "box", "level", "meet", F.inline(found))
 
-def exact_distances(cand: DataFrame, edges: DataFrame, probe_key: str, key: str, lon: str, lat: str) -> DataFrame:
-    """Least distance (m) from each candidate pair's probe point to the geometry.
+
+def near_pairs(probes: DataFrame, prepared: DataFrame, levels: DataFrame, probe_key: str, key: str,
+               lon: str, lat: str, radius: str) -> DataFrame:
+    """(probe_key, key, lon, lat, radius), each pair once, where the geometry's box may lie within the radius.
+
+    `probes` carry their level; `levels` lists the levels in use.
+    """
+    gt = distance_tiles(prepared, levels, key)
+    meets = F.broadcast(gt.select("level", "meet").distinct())  # at most 17 x 17 rows
+    pt = probes.select(probe_key, lon, lat, radius, "level").join(meets, "level")
+    pt = pt.withColumn("tx", tiles.tile_x(F.col(lon), F.col("meet"))).withColumn("ty", tiles.tile_y(F.col(lat), F.col("meet")))
+    box = tuple(F.col(f"box.{side}") for side in ("xmin", "ymin", "xmax", "ymax"))
+    cand = pt.join(gt, ["level", "meet", "tx", "ty"])
+    return cand.where(tiles.may_be_within(F.col(lon), F.col(lat), box, F.col(radius))).select(probe_key, key, lon, lat, radius)
+
+
+def arc_distances(cand: DataFrame, edges: DataFrame, probe_key: str, key: str, lon: str, lat: str,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Least distance (arc_m, within ARC_ERROR of the geodesic) of each candidate pair, and the geometry's nearest point.
 
     Zero when the point is inside a polygon (even-odd count of great-circle
-    edges crossing the meridian north of the point), else the least chord to
-    any edge, turned into metres.
+    edges crossing the meridian north of the point), else the arc of the least
+    chord to any edge.  `keep` names columns of the probe to carry along.
     """
     c = with_probe_constants(cand, lon, lat)
     j = with_edge_chord2(c.join(edges, key))
-    j = j.select(probe_key, key, "c2", edge_crosses_north(lon).alias("k"), F.col("ar"))
-    agg = j.groupBy(probe_key, key).agg(F.min("c2").alias("c2"), F.sum("k").alias("k"), F.max("ar").alias("ar"))
+    probe = list(dict.fromkeys([lon, lat, *keep]))
+    near = ["near_lon", "near_lat"]
+    j = j.select(probe_key, key, *probe, "c2", *near, edge_crosses_north(lon).alias("k"), F.col("ar"))
+    agg = j.groupBy(probe_key, key).agg(F.min("c2").alias("c2"), F.sum("k").alias("k"), F.max("ar").alias("ar"),
+                                        *[F.min_by(n, "c2").alias(n) for n in near], *[F.max(p).alias(p) for p in probe])
     inside = F.col("ar") & (F.pmod(F.col("k"), F.lit(2)) == 1)
-    return agg.select(probe_key, key, F.when(inside, F.lit(0.0)).otherwise(chord_to_metres(F.col("c2"))).alias("distance_m"))
+    return agg.select(probe_key, key, *probe, *near, F.when(inside, F.lit(0.0)).otherwise(chord_to_metres(F.col("c2"))).alias("arc_m"))
+
+
+def with_distance(arcs: DataFrame, lon: str, lat: str) -> DataFrame:
+    """Add distance_m: the arc if it is short, else the geodesic to the nearest point."""
+    d = surface_metres(F.col("arc_m"), F.col(lon), F.col(lat), F.col("near_lon"), F.col("near_lat"))
+    # exploding one value keeps a later filter on it from computing it twice
+    return arcs.select("*", F.explode(F.array(d)).alias("distance_m"))
+
+
+def exact_distances(cand: DataFrame, edges: DataFrame, probe_key: str, key: str, lon: str, lat: str) -> DataFrame:
+    """(probe_key, key, distance_m) of every candidate pair."""
+    return with_distance(arc_distances(cand, edges, probe_key, key, lon, lat), lon, lat).select(probe_key, key, "distance_m")
 
 
 def radius_join(probes: DataFrame, prepared: DataFrame, probe_key: str = "request_id", key: str = "restriction_id",
@@ -112,44 +160,41 @@ def radius_join(probes: DataFrame, prepared: DataFrame, probe_key: str = "reques
                 edges: DataFrame | None = None) -> DataFrame:
     """(probe_key, key, distance_m) for every geometry within each probe's own radius.
 
-    Each probe registers one tile at the level its radius needs; geometries
-    register, at every level in use, the tiles of their widened boxes.  A pair
-    meets in one tile only, so the candidates need no de-duplication.
+    Tiles give the candidates, a test of box distance thins them, and only the
+    pairs left are measured edge by edge.
     """
-    pt = probe_tiles(probes.select(probe_key, lon, lat, radius), lon, lat, radius)
-    levels = tiles.levels_in_use(pt, "level")
-    gt = distance_tiles(prepared, levels, key)
-    cand = pt.join(gt, ["level", "tx", "ty"]).select(probe_key, key, lon, lat, radius)
+    p = probes.select(probe_key, lon, lat, radius).withColumn("level", tiles.radius_level(F.col(radius)))
+    cand = near_pairs(p, prepared, tiles.levels_in_use(p, "level"), probe_key, key, lon, lat, radius)
     e = geometry_edges(prepared, key) if edges is None else edges
-    d = exact_distances(cand, e, probe_key, key, lon, lat)
-    r = cand.select(probe_key, key, radius)
-    return d.join(r, [probe_key, key]).where(F.col("distance_m") <= F.col(radius)).select(probe_key, key, "distance_m")
+    arcs = arc_distances(cand, e, probe_key, key, lon, lat, keep=(radius,))
+    d = with_distance(arcs.where(F.col("arc_m") <= F.col(radius) * (1.0 + ARC_ERROR)), lon, lat)
+    return d.where(F.col("distance_m") <= F.col(radius)).select(probe_key, key, "distance_m")
 
 
 def nearest(probes: DataFrame, prepared: DataFrame, probe_key: str = "request_id", key: str = "restriction_id",
             lon: str = "lon_deg", lat: str = "lat_deg", checkpoint: bool = True) -> DataFrame:
     """The closest geometry to every probe (ties by least key), at any distance.
 
-    The search widens level by level: at level L a probe only meets geometries
-    within the level's allowance, and a probe whose best distance is within
-    that allowance is final, since every other geometry is farther.  Probes
-    still open move to the next level; the loop runs over at most 17 levels,
-    cutting lineage after each.
+    The search widens by two levels at a time: at level L a probe only meets
+    geometries within the level's allowance, and a probe whose least arc is
+    safely within it is done, since every other geometry is farther.  Probes
+    still open go on, over at most nine steps that each cut lineage.  At the
+    end, geodesics decide between the geometries whose arcs are about as short.
     """
     e = geometry_edges(prepared, key)
-    prepared_boxes = prepared.select(key, "g")
     open_ = probes.select(probe_key, lon, lat)
+    if checkpoint:
+        e, open_ = e.checkpoint(), open_.checkpoint()
+    margin = 1.0 + 2 * ARC_ERROR
     found = None
-    for level in range(tiles.TOP_LEVEL + 1):
-        lv = F.lit(level)
-        pt = open_.withColumn("level", lv).withColumn("tx", tiles.tile_x(F.col(lon), lv)).withColumn("ty", tiles.tile_y(F.col(lat), lv))
-        levels = F.broadcast(pt.sparkSession.range(1).select(lv.alias("level")))
-        gt = distance_tiles(prepared_boxes, levels, key)
-        cand = pt.join(gt, ["level", "tx", "ty"]).select(probe_key, key, lon, lat)
-        d = exact_distances(cand, e, probe_key, key, lon, lat)
-        best = d.groupBy(probe_key).agg(F.min(F.struct("distance_m", key)).alias("b"))
-        best = best.where(F.col("b.distance_m") <= F.lit(tiles.allowance_py(level)))
-        best = best.select(probe_key, F.col(f"b.{key}").alias(key), F.col("b.distance_m").alias("distance_m"))
+    for level in range(0, tiles.TOP_LEVEL + 1, 2):
+        reach = tiles.allowance_py(level)
+        pt = open_.withColumn("level", F.lit(level)).withColumn("reach", F.lit(reach))
+        levels = F.broadcast(pt.sparkSession.range(1).select(F.lit(level).alias("level")))
+        cand = near_pairs(pt, prepared, levels, probe_key, key, lon, lat, "reach")
+        arcs = arc_distances(cand, e, probe_key, key, lon, lat)
+        arcs = arcs.withColumn("least", F.min("arc_m").over(Window.partitionBy(probe_key)))
+        best = arcs.where((F.col("least") * margin <= reach) & (F.col("arc_m") <= F.col("least") * margin)).drop("least")
         if checkpoint:
             best = best.checkpoint()
         found = best if found is None else found.unionByName(best)
@@ -158,7 +203,9 @@ def nearest(probes: DataFrame, prepared: DataFrame, probe_key: str = "request_id
             open_ = open_.checkpoint()
         if open_.isEmpty():
             break
-    return probes.select(probe_key).join(found, probe_key, "left")
+    least = with_distance(found, lon, lat).groupBy(probe_key).agg(F.min(F.struct("distance_m", key)).alias("b"))
+    least = least.select(probe_key, F.col(f"b.{key}").alias(key), F.col("b.distance_m").alias("distance_m"))
+    return probes.select(probe_key).join(least, probe_key, "left")
 
 
 # -- point in polygon (planar) --------------------------------------------------------------

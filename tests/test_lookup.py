@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from skyfence.functions.geodesy import geodesic_metres
 from skyfence.operators import lookup as L
 from skyfence.sources.tables import Tables
 
@@ -44,7 +45,7 @@ def test_inside_polygon_is_zero_and_hole_is_not(spark):
 def test_radius_join_equals_all_pairs(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     v = L.valid_requests(t.lookup_requests)
-    prepared = L.prepare_geometries(t.restrictions)
+    prepared = L.stored_geometries(t.restrictions)
     fast = {(r["request_id"], r["restriction_id"]) for r in L.radius_join(v, prepared).collect()}
     # every pair, without tiles (small data only)
     cand = v.select("request_id", "lat_deg", "lon_deg", "radius_m").crossJoin(prepared.select("restriction_id"))
@@ -60,7 +61,7 @@ def test_radius_join_equals_all_pairs(spark, data_dir):
 def test_nearest_equals_all_pairs(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     v = L.valid_requests(t.lookup_requests)
-    prepared = L.prepare_geometries(t.restrictions)
+    prepared = L.stored_geometries(t.restrictions)
     fast = {r["request_id"]: (r["restriction_id"], r["distance_m"]) for r in L.nearest(v, prepared).collect()}
     cand = v.select("request_id", "lat_deg", "lon_deg").crossJoin(prepared.select("restriction_id"))
     d = L.exact_distances(cand, L.geometry_edges(prepared), "request_id", "restriction_id", "lon_deg", "lat_deg")
@@ -68,3 +69,21 @@ def test_nearest_equals_all_pairs(spark, data_dir):
     for r in best:
         rid, dist = fast[r["request_id"]]
         assert abs(dist - r["b"]["distance_m"]) < 1e-6
+
+
+def test_geodesics_of_known_length(spark):
+    # quarter meridian, a third of the equator, and the worked example of Vincenty's paper's formula on WGS84 (Flinders Peak - Buninyong)
+    rows = [(0.0, 0.0, 0.0, 90.0, 10001965.729), (0.0, 0.0, 120.0, 0.0, 6378137.0 * math.pi * 2 / 3), (170.0, 0.0, -170.0, 0.0, 6378137.0 * math.pi / 9),
+            (144.42486788888888, -37.95103341666667, 143.92649552777777, -37.65282113888889, 54972.271)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, metres double")
+    for r in df.select("metres", geodesic_metres(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("got")).collect():
+        assert abs(r["got"] - r["metres"]) < 0.01
+
+
+def test_tiles_of_any_geometry_are_few(spark):
+    shapes = [{"type": "Point", "coordinates": [10.0, 89.99]}, {"type": "Point", "coordinates": [0.0, 0.0]},
+              {"type": "Polygon", "coordinates": [[[-60, -60], [60, -60], [60, 60], [-60, 60], [-60, -60]]]}]
+    prepared = L.prepare_geometries(restriction_rows(spark, list(enumerate(map(json.dumps, shapes)))))
+    levels = spark.range(17).select(F.col("id").cast("int").alias("level"))
+    counts = L.distance_tiles(prepared, levels).groupBy("restriction_id", "level").count().collect()
+    assert len(counts) == 3 * 17 and max(r["count"] for r in counts) <= 25
