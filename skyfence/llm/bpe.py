@@ -15,7 +15,6 @@ import unicodedata
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +31,13 @@ from skyfence.llm.tables import read_table, ship_file
 BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CONTROLS = regex.compile("[\x1c-\x1f]")
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Words, in each of two generations, and pieces of words that a worker remembers.
+#: Words that a worker remembers in each of two generations.
 CACHED_WORDS = 150_000
-#: From so many letters on, merging by a heap is faster than by scanning.
-LONG_PIECE = 100
+#: Texts are encoded in groups of about so many characters; a longer text is a group of its own.
+GROUP_CHARACTERS = 4_000_000
+#: Words of up to so many bytes are merged side by side in tables of these widths, longer ones each by a heap.
+WIDTHS = (8, 12, 16, 24, 48, 96)
+TABLE_CELLS = 4_000_000
 
 
 def _byte_characters() -> list[str]:
@@ -61,7 +63,17 @@ class Vocabulary:
         self.pieces = regex.compile(pattern.replace(r"\s", BLANKS))
         self.blanks = regex.compile(f"[{BLANKS}]+")
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.letters = str.maketrans({b: c for b, c in enumerate(_byte_characters())})
+        letters = _byte_characters()
+        self.letters = str.maketrans(dict(enumerate(letters)))
+        # For merging in tables, a token's number is its id plus one, and 0 stands for none.
+        number = {t: i + 1 for t, i in self.ids.items()}
+        self.first_numbers = np.array([number.get(c + end, 0) for end in ("", self.suffix) for c in letters])
+        self.base = max(number.values(), default=0) + 1
+        merges = sorted((number[a] * self.base + number[b], rank) for (a, b), rank in self.ranks.items())
+        self.pair_keys, self.pair_ranks = np.array([*merges, (-1, 0)]).T.copy()
+        self.merged = np.zeros(len(self.ranks), "i8")
+        for (a, b), rank in self.ranks.items():
+            self.merged[rank] = number[a + b]
 
     def words(self, text: str) -> list[str]:
         """The text's words between white space, composed and lower-cased character by character."""
@@ -70,24 +82,35 @@ class Vocabulary:
         text = text.replace("Σ", "σ").lower()
         return [w for w in self.blanks.split(text) if w] if CONTROLS.search(text) else text.split()
 
-    def merge(self, parts: list[str]) -> list[str]:
-        """Merge neighbours until no pair can be: the pair that training merged first goes first, leftmost first."""
-        if len(parts) > LONG_PIECE:
-            return self._merge_long(parts)
-        rank, never = self.ranks.get, len(self.ranks)
-        ranks = [rank(p, never) for p in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < never:
-            at = ranks.index(least)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank((parts[at - 1], parts[at]), never)
-            if at < len(ranks):
-                ranks[at] = rank((parts[at], parts[at + 1]), never)
-        return parts
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of numbers; len(ranks) where there is none."""
+        keys = left * self.base + right
+        at = np.searchsorted(self.pair_keys[:-1], keys)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], len(self.ranks))
+
+    def _merge_table(self, parts: np.ndarray) -> np.ndarray:
+        """Merge in each row, until no pair can be: the pair that training merged first goes first, leftmost first."""
+        never, columns, out = len(self.ranks), np.arange(parts.shape[1]), np.zeros_like(parts)
+        ranks, rows = self._pair_ranks(parts[:, :-1], parts[:, 1:]), np.arange(len(parts))
+        while len(rows):
+            at = ranks.argmin(1)
+            least = ranks[np.arange(len(rows)), at]
+            going = least < never
+            out[rows[~going]] = parts[~going]
+            rows, parts, ranks, at, least = rows[going], parts[going], ranks[going], at[going], least[going]
+            each = np.arange(len(rows))
+            # the right part of the pair leaves, and all behind it move up
+            parts = np.take_along_axis(parts, np.minimum(columns + (columns > at[:, None]), columns[-1]), 1)
+            ranks = np.take_along_axis(ranks, np.minimum(columns[:-1] + (columns[:-1] >= at[:, None]), columns[-2]), 1)
+            parts[:, -1], ranks[:, -1] = 0, never
+            parts[each, at] = self.merged[least]
+            ranks[each, at] = self._pair_ranks(parts[each, at], parts[each, at + 1])
+            inner = np.flatnonzero(at)
+            ranks[inner, at[inner] - 1] = self._pair_ranks(parts[inner, at[inner] - 1], parts[inner, at[inner]])
+        return out
 
     def _merge_long(self, parts: list[str]) -> list[str]:
-        """The same merges in n log n steps: pairs wait in a heap, and merged parts leave a linked list."""
+        """The same merges for one long word in n log n steps: pairs wait in a heap, and merged parts leave a linked list."""
         end = len(parts)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         waiting = [(r, at, *p) for at, p in enumerate(zip(parts, parts[1:])) if (r := self.ranks.get(p)) is not None]
@@ -108,61 +131,106 @@ class Vocabulary:
                         heapq.heappush(waiting, (self.ranks[pair], first, *pair))
         return [p for p in parts if p]
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Ids of one match of the word pattern."""
-        word = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        return [self.ids[t] for t in self.merge([*word[:-1], word[-1] + self.suffix]) if t in self.ids]
+    def _encode_long(self, piece: bytes) -> list[int]:
+        word = piece.decode("latin-1").translate(self.letters)
+        return [self.ids[t] for t in self._merge_long([*word[:-1], word[-1] + self.suffix]) if t in self.ids]
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of matches of the word pattern."""
+        data = [p.encode("utf-8", "replace") for p in pieces]
+        lengths = np.array([*map(len, data)], "i8")
+        starts, letters = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(data), "u1")
+        out: list[list[int]] = [[]] * len(data)
+        for least, width in zip((0, *WIDTHS), WIDTHS):
+            fitting = np.flatnonzero((lengths > least) & (lengths <= width))
+            for rows in np.split(fitting, range(TABLE_CELLS // width, len(fitting), TABLE_CELLS // width)):
+                cells = np.minimum(starts[rows, None] + np.arange(width), len(letters) - 1)
+                parts = self.first_numbers[letters[cells]]
+                parts[np.arange(width) >= lengths[rows, None]] = 0
+                parts[np.arange(len(rows)), lengths[rows] - 1] = self.first_numbers[letters[starts[rows] + lengths[rows] - 1] + np.int64(256)]
+                parts = self._merge_table(parts)
+                ids, ends = (parts[parts > 0] - 1).tolist(), np.cumsum((parts > 0).sum(1)).tolist()
+                for row, start, end in zip(rows.tolist(), [0, *ends], ends):
+                    out[row] = ids[start:end]
+        for row in np.flatnonzero(lengths > WIDTHS[-1]).tolist():
+            out[row] = self._encode_long(data[row])
+        return out
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        pieces = [self.pieces.findall(w) for w in words]
+        ids = iter(self.encode_pieces([p for ps in pieces for p in ps]))
+        return [[i for _ in ps for i in next(ids)] for ps in pieces]
 
-    def encode_word(self, word: str) -> list[int]:
-        return [i for piece in self.pieces.findall(word) for i in self.encode_piece(piece)]
+
+Entry = tuple[bytes, str, str]
 
 
 class Encoder:
-    """Encodes whole texts, with a transducer of frequent words and a bounded cache in front of the merges."""
+    """Encodes whole texts, with a transducer of frequent words and a bounded memory in front of the merges.
+
+    An entry holds a word's ids as 4-byte integers, as decimal text, and its tokens as
+    text; the texts end in a blank.  A special token is looked up by its id.
+    """
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.cache: dict[str, tuple[bytes, str, str]] = {}
-        self.older: dict[str, tuple[bytes, str, str]] = {}
+        self.known: dict[str | int, Entry] = {}
+        self.older: dict[str | int, Entry] = {}
         self.numbers = {i: f"{i} " for i in vocabulary.tokens}
         self.names = {i: f"{t} " for i, t in vocabulary.tokens.items()}
-        self.piece = lru_cache(CACHED_WORDS)(lambda piece: self._entry(vocabulary.encode_piece(piece)))
 
-    def _entry(self, ids: list[int]) -> tuple[bytes, str, str]:
+    def _entry(self, ids: list[int]) -> Entry:
         numbers, names = self.numbers, self.names
         return array("i", ids).tobytes(), "".join([numbers[i] for i in ids]), "".join([names[i] for i in ids])
 
-    def _unseen(self, word: str) -> tuple[bytes, str, str]:
-        """Entry of a word that the lexicon lacks, put together from those of its pieces."""
-        pieces = [self.piece(p) for p in self.vocabulary.pieces.findall(word)]
-        if len(pieces) == 1:
-            return pieces[0]
-        return b"".join([p[0] for p in pieces]), "".join([p[1] for p in pieces]), "".join([p[2] for p in pieces])
-
-    def _learn(self, word: str) -> tuple[bytes, str, str]:
-        entry = self.older.get(word)
-        if entry is None:
-            ids = self.lexicon.get(word) if self.lexicon else None
-            entry = self._unseen(word) if ids is None else self._entry(ids)
-        if len(self.cache) >= CACHED_WORDS:
-            self.older = dict(self.cache)
-            self.cache.clear()  # in place: entries() holds on to it
-        self.cache[word] = entry
-        return entry
-
-    def entries(self, text: str | None) -> list[tuple[bytes, str, str]]:
-        """For each word: its ids as 4-byte integers, as decimal text, and its tokens as text; the texts end in a blank."""
-        special, get, learn = self.vocabulary.special, self.cache.get, self._learn
-        text, out = text or "", []
-        for part in self.vocabulary.marks.split(text) if any(mark in text for mark in special) else [text]:
-            if part in special:
-                out.append(self._entry([special[part]]))
+    def _units(self, text: str) -> list[str | int]:
+        """The text's words, and the ids of special tokens between them."""
+        special, words = self.vocabulary.special, self.vocabulary.words
+        if not any(mark in text for mark in special):
+            return words(text)
+        return [u for part in self.vocabulary.marks.split(text) for u in ([special[part]] if part in special else words(part))]
+
+    def _learn(self, units: Iterable[str | int]) -> None:
+        """Add entries: remembered ones, those of the lexicon, and the others put together from their merged pieces."""
+        known, words = self.known, []
+        for unit in units:
+            if unit in self.older:
+                known[unit] = self.older[unit]
+            elif isinstance(unit, int):
+                known[unit] = self._entry([unit])
             else:
-                out += [get(w) or learn(w) for w in self.vocabulary.words(part)]
-        return out
-
-    def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join([e[0] for e in self.entries(text)]), "<i4")
+                words.append(unit)
+        if self.lexicon:
+            places = self.lexicon.find(words).tolist()
+            known.update((w, self._entry(self.lexicon.ids(p))) for w, p in zip(words, places) if p >= 0)
+            words = [w for w, p in zip(words, places) if p < 0]
+        split = [self.vocabulary.pieces.findall(w) for w in words]
+        pieces = list({p for ps in split for p in ps})
+        merged = dict(zip(pieces, map(self._entry, self.vocabulary.encode_pieces(pieces))))
+        for word, ps in zip(words, split):
+            found = [merged[p] for p in ps]
+            known[word] = found[0] if len(ps) == 1 else (b"".join([f[0] for f in found]), "".join([f[1] for f in found]), "".join([f[2] for f in found]))
+
+    def _look_up(self, group: list[list[str | int]]) -> Iterator[list[Entry]]:
+        if len(self.known) >= CACHED_WORDS:
+            self.older, self.known = self.known, {}
+        self._learn(set().union(*group).difference(self.known))
+        for units in group:
+            yield [*map(self.known.__getitem__, units)]
+
+    def entries(self, texts: Iterable[str | None]) -> Iterator[list[Entry]]:
+        """For each text, the entries of its words."""
+        group, size = [], 0
+        for text in texts:
+            group.append(self._units(text or ""))
+            size += len(text or "")
+            if size >= GROUP_CHARACTERS:
+                yield from self._look_up(group)
+                group, size = [], 0
+        yield from self._look_up(group)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(b"".join([e[0] for e in found]), "<i4") for found in self.entries(texts))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by blanks, special ones included."""
@@ -214,8 +282,8 @@ def prepare(docs: DataFrame, vocabulary_path: str, words: int = 50_000) -> tuple
     spark = docs.sparkSession
     with open(vocabulary_path, "rb") as file:
         name = ship_file(spark, "vocabulary", file.read())
-    vocabulary = Vocabulary(vocabulary_path)
-    return name, ship_file(spark, "lexicon", compile_lexicon({w: vocabulary.encode_word(w) for w in frequent_words(docs, name, words)}))
+    frequent = frequent_words(docs, name, words)
+    return name, ship_file(spark, "lexicon", compile_lexicon(dict(zip(frequent, Vocabulary(vocabulary_path).encode_words(frequent)))))
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -225,7 +293,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*files)
         for batch in batches:
-            ids = [encoder.encode(x) for x in batch.column("text").to_pylist()]
+            ids = [*encoder.encode(batch.column("text").to_pylist())]
             ends = np.cumsum([0, *map(len, ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends), pa.int64()), lists], ["doc_id", "n_tokens", "ids"])
@@ -247,8 +315,7 @@ def token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         encoder = _encoder(*files)
         for batch in batches:
             counts, ids, texts = [], [], []
-            for text in batch.column("text").to_pylist():
-                entries = encoder.entries(text)
+            for entries in encoder.entries(batch.column("text").to_pylist()):
                 counts.append(sum([len(e[0]) for e in entries]) // 4)
                 ids.append(digest([e[1] for e in entries]))
                 texts.append(digest([e[2] for e in entries]))

@@ -39,20 +39,19 @@ def compile_lexicon(entries: Mapping[str, Sequence[int]]) -> bytes:
     close(0)
     states.append((path[0][0], tuple(path[0][1])))
 
-    below, first, labels, targets, adds = [], [0], bytearray(), [], []
-    for ends, arcs in states:  # an arc's target always comes before its source
+    below, arcs_of, targets, adds = [], [], [], []
+    for state, (ends, arcs) in enumerate(states):  # an arc's target always comes before its source
         count = int(ends)
         for byte, target in arcs:
-            labels.append(byte)
+            arcs_of.append(state << 8 | byte)
             targets.append(target)
             adds.append(count)
             count += below[target]
         below.append(count)
-        first.append(len(labels))
     lengths = [len(entries[w]) for _, w in words]
-    parts = [first, [int(e) for e, _ in states], targets, adds, np.cumsum([0, *lengths]), [i for _, w in words for i in entries[w]]]
-    arrays = [np.asarray(p, "<i4") for p in parts]
-    return b"".join([np.array([*map(len, arrays)], "<i4").tobytes(), *(a.tobytes() for a in arrays), bytes(labels)])
+    parts = [arcs_of, [int(e) for e, _ in states], targets, adds, np.cumsum([0, *lengths]), [i for _, w in words for i in entries[w]]]
+    arrays = [np.asarray(p, "<i8") for p in parts]
+    return b"".join([np.array([*map(len, arrays)], "<i8").tobytes(), *(a.tobytes() for a in arrays)])
 
 
 class Lexicon:
@@ -60,22 +59,32 @@ class Lexicon:
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
-            self._file = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        sizes, at, arrays = np.frombuffer(self._file, "<i4", 6), 24, []
-        for size in sizes.tolist():
-            arrays.append(memoryview(self._file)[at:at + 4 * size].cast("i"))
-            at += 4 * size
-        self._first, self._ends, self._targets, self._adds, self._offsets, self._ids = arrays
-        self._labels = at
+            data = np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), "<i8")
+        self._arcs, self._ends, self._targets, self._adds, self._offsets, self._ids = np.split(data[6:], np.cumsum(data[:5]))
+        self._padded = np.append(self._arcs, -1)  # a search may end behind the last arc
+
+    def find(self, words: Sequence[str]) -> np.ndarray:
+        """Each word's place in the sorted word list, or -1; all words walk through the states side by side."""
+        data = [w.encode("utf-8", "surrogatepass") for w in words]
+        lengths = np.array([*map(len, data)], "i8")
+        starts, letters = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(data), "u1")
+        states, places = np.full(len(data), len(self._ends) - 1), np.zeros(len(data), "i8")
+        going, step = np.flatnonzero(lengths), 0
+        while len(going):
+            wanted = states[going] << 8 | letters[starts[going] + step]
+            arcs = np.searchsorted(self._arcs, wanted)
+            fits = self._padded[arcs] == wanted
+            states[going[~fits]] = -1
+            going, arcs, step = going[fits], arcs[fits], step + 1
+            states[going] = self._targets[arcs]
+            places[going] += self._adds[arcs]
+            going = going[lengths[going] > step]
+        return np.where((states >= 0) & (self._ends[states] == 1), places, -1)
+
+    def ids(self, place: int) -> list[int]:
+        return self._ids[self._offsets[place]:self._offsets[place + 1]].tolist()
 
     def get(self, word: str) -> list[int] | None:
         """Ids of a word, or None if the lexicon doesn't hold it."""
-        state, place, start = len(self._ends) - 1, 0, self._labels
-        find, first, targets, adds = self._file.find, self._first, self._targets, self._adds
-        data = word.encode("utf-8", "surrogatepass")
-        for k in range(len(data)):
-            arc = find(data[k:k + 1], start + first[state], start + first[state + 1]) - start
-            if arc < 0:
-                return None
-            state, place = targets[arc], place + adds[arc]
-        return self._ids[self._offsets[place]:self._offsets[place + 1]].tolist() if self._ends[state] else None
+        place = int(self.find([word])[0])
+        return None if place < 0 else self.ids(place)
