@@ -7,6 +7,7 @@ pairwise:
 
 1. Every cell ring is oriented (shells anticlockwise, holes clockwise) and
    cut into directed edges; positions are snapped to integers of 1e-9 degrees.
+   Rectangles that overlap get each other's borders as inner lines, run both ways.
 2. Edges on one horizontal or vertical line are split at every breakpoint of
    that line, giving elementary segments shared exactly by neighbours.
 3. A segment is on the union's boundary when the group's cells cover it from
@@ -29,9 +30,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyfence.functions import tiles
 from skyfence.functions.geojson import with_geometry
 from skyfence.operators.components import connected_components
 from skyfence.session import checkpoint_dir
@@ -137,6 +139,47 @@ def directed_edges(cells: DataFrame) -> DataFrame:
     return e.where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
 
 
+BOX = ["x0", "y0", "x1", "y1"]
+
+
+def rectangles(cells: DataFrame) -> DataFrame:
+    """(gid, grid_id, x0, y0, x1, y1): cells whose shape is an upright rectangle, in snapped integers."""
+    r = cells.where("size(g.parts) = 1 AND size(g.parts[0].rings) = 1").select("gid", "grid_id", F.expr(
+        f"transform(g.parts[0].rings[0], q -> named_struct('x', cast(round(q.x * {SNAP}) AS bigint), 'y', cast(round(q.y * {SNAP}) AS bigint)))").alias("r"))
+    r = r.select("gid", "grid_id", "r", *[F.expr(f"{f}(transform(r, q -> q.{c[0]}))").alias(c) for c, f in
+                                         zip(BOX, ("array_min", "array_min", "array_max", "array_max"))])
+    return r.where("forall(sequence(0, size(r) - 2), i -> (r[i].x = r[i + 1].x AND r[i].x IN (x0, x1)) OR "
+                   "(r[i].y = r[i + 1].y AND r[i].y IN (y0, y1)))").drop("r")
+
+
+def overlap_lines(cells: DataFrame) -> DataFrame:
+    """Edges, run both ways, along the borders of other rectangles of the group that pass through a rectangle.
+
+    With them a border inside another cell is covered from both sides, so the
+    union loses it, and the two cells share a segment.  Different boxes are
+    compared once, however many cells have them.  They meet in tiles of the
+    larger box's level, where either covers at most 2 x 2.
+    """
+    cells = rectangles(cells)
+    boxes = cells.select("gid", *BOX).distinct()
+    x0, y0, x1, y1 = deg = [F.col(c) / F.lit(float(SNAP)) for c in BOX]
+    boxes = boxes.withColumn("own", tiles.own_level(x1 - x0, y1 - y0))
+    found = F.inline(tiles.box_tiles(*deg, F.col("level")))
+    large = boxes.withColumn("level", F.col("own")).select("gid", "level", *BOX, found)
+    other = [f"o{c}" for c in BOX]
+    small = boxes.join(tiles.levels_in_use(boxes, "own"), F.col("level") >= F.col("own")).select("gid", "level", *BOX, found)
+    small = small.toDF("gid", "level", *other, "tx", "ty")
+    pairs = large.join(small, ["gid", "level", "tx", "ty"]).where("x0 < ox1 AND ox0 < x1 AND y0 < oy1 AND oy0 < y1")
+    pairs = pairs.select("gid", *BOX, *other).unionByName(pairs.select("gid", *other, *BOX).toDF("gid", *BOX, *other))
+    upright = pairs.select("gid", *BOX, F.explode(F.array("ox0", "ox1")).alias("c")).where("x0 < c AND c < x1")
+    level = pairs.select("gid", *BOX, F.explode(F.array("oy0", "oy1")).alias("c")).where("y0 < c AND c < y1")
+    lines = upright.selectExpr("gid", *BOX, "c AS ax", "y0 AS ay", "c AS bx", "y1 AS by").unionByName(
+        level.selectExpr("gid", *BOX, "x0 AS ax", "c AS ay", "x1 AS bx", "c AS by")).distinct()
+    lines = cells.join(lines, ["gid", *BOX])
+    return lines.select("gid", "grid_id", F.expr(
+        "inline(array(named_struct('x1', ax, 'y1', ay, 'x2', bx, 'y2', by), named_struct('x1', bx, 'y1', by, 'x2', ax, 'y2', ay)))"))
+
+
 def elementary_segments(edges: DataFrame) -> DataFrame:
     """Cut every edge at each breakpoint of its line: (gid, grid_id, sx1, sy1, sx2, sy2, forward).
 
@@ -158,7 +201,6 @@ def elementary_segments(edges: DataFrame) -> DataFrame:
     bps = straight.select(*line, F.explode(F.array("lo", "hi")).alias("bp")).distinct()
     # Breakpoints of one line, numbered in order: the window runs per line, and a
     # line holds at most as many breakpoints as cells along it.
-    from pyspark.sql import Window
     w = Window.partitionBy(*line).orderBy("bp")
     bps = bps.withColumn("k", F.row_number().over(w)).withColumn("nxt", F.lead("bp").over(w))
     lo_k = bps.select(*line, F.col("bp").alias("lo"), F.col("k").alias("klo"))
@@ -347,7 +389,7 @@ class Dissolve:
         if self._parts is None:
             checkpoint_dir(self.spark)
             m = self.members = self.members.checkpoint()
-            segs = elementary_segments(directed_edges(m)).checkpoint()
+            segs = elementary_segments(directed_edges(m).unionByName(overlap_lines(m))).checkpoint()
             cover = segment_cover(segs).checkpoint()
             comps = cell_components(m, segs, cover).checkpoint()
             edges = boundary_edges(cover, comps)

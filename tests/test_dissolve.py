@@ -22,6 +22,12 @@ def square(i, j, clockwise=False, extra=False, multi=False):
     return json.dumps({"type": "Polygon", "coordinates": [ring]})
 
 
+def box(i, j, width, height):
+    x0, y0 = -100.0 + i * D, 35.0 + j * D
+    x1, y1 = x0 + width * D, y0 + height * D
+    return json.dumps({"type": "Polygon", "coordinates": [[[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]]})
+
+
 def frames(spark, cells, links):
     c = spark.createDataFrame(cells, "grid_id long, shape string, max_height int, unit string")
     c = c.withColumn("updated_at", F.current_timestamp())
@@ -108,3 +114,16 @@ def test_failed_sets_and_groups(spark):
     parts = {r["part_key"]: r["cells"] for r in d.parts().collect()}
     # null height and unit group together; 'feet' and 'Feet' do not
     assert parts == {1: 2, 7: 2, 9: 1, 10: 1}
+
+
+def test_overlapping_cells_unite(spark):
+    cells = [
+        (1, square(0, 0), 100, "Feet"), (2, square(0.5, 0.5), 100, "Feet"),  # half a cell apart diagonally
+        (3, square(5, 5), 100, "Feet"), (4, square(5, 5.5), 100, "Feet"), (5, square(5, 5.5), 100, "Feet"),  # shifted, with a twin
+        (6, box(10, 10, 3, 3), 100, "Feet"), (7, square(11, 11), 100, "Feet"),  # one inside the other
+        (8, box(20, 21, 3, 1), 100, "Feet"), (9, box(21, 20, 1, 3), 100, "Feet"),  # a cross
+    ]
+    c, lk = frames(spark, cells, [(g, 7) for g, *_ in cells])
+    parts = {r["part_key"]: r for r in Dissolve(spark, c, lk).parts().collect()}
+    found = {k: (r["cells"], round(r["area_deg2"] / D / D, 6), r["holes"], len(r["rings"][0]) - 1) for k, r in parts.items()}
+    assert found == {1: (2, 1.75, 0, 8), 3: (3, 1.5, 0, 4), 6: (2, 9.0, 0, 4), 8: (2, 5.0, 0, 12)}
