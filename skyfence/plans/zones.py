@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfence.operators import lookup as L
 from skyfence.operators.dissolve import Dissolve, airport_sets, attach_sets, polygon_geojson_sql, polygon_geom
+from skyfence.operators.merge import assign_ids
 from skyfence.plans.ingest import ingest
-from skyfence.sources.tables import Tables, export_text
+from skyfence.session import checkpoint_dir, scratch_path
+from skyfence.sources.tables import Tables, export_text, write_table
 
+# The stored zone table and its airport links; identity is a digest of height, unit and geometry.
+ZONES = ("zone_id long, run int, zone_key long, max_height int, unit string, xmin double, ymin double, xmax double, ymax double, "
+         "geom string, identity string")
+ZONE_LINKS = "zone_id long, faa_id string"
 
 
 def dissolve(spark: SparkSession, location: str) -> Dissolve:
@@ -110,14 +118,18 @@ def prepared_zones(z: DataFrame) -> DataFrame:
     return z.select("zone_key", "max_height", "unit", "rings", polygon_geom("rings", "box").alias("g"))
 
 
-def contained_cells(zones: DataFrame, cells: DataFrame) -> DataFrame:
-    """(zone_key, grid_id): cells whose shape lies in the zone, same non-null height and unit.
+def contained_cells(zones: DataFrame, cells: DataFrame, match_nulls: bool = False) -> DataFrame:
+    """(zone_key, grid_id): cells whose shape lies in the zone, same height and unit.
+
+    Cells without a height or unit are in no zone, unless `match_nulls`: then null equals null.
 
     Every vertex of the cell and its centre must lie in the zone (boundary
     allowed, even-odd holes excluded).  For cells on the zone's grid the centre
     decides; the vertices guard shapes that straddle the boundary.
     """
-    g = L.prepare_geometries(cells.where(F.col("max_height").isNotNull() & F.col("unit").isNotNull()), "grid_id", "shape")
+    if not match_nulls:
+        cells = cells.where(F.col("max_height").isNotNull() & F.col("unit").isNotNull())
+    g = L.prepare_geometries(cells, "grid_id", "shape")
     # Vertices are snapped like the zone's, so a vertex on a zone edge compares as on it.
     verts = g.select("grid_id", F.expr(
         "array_distinct(transform(flatten(transform(filter(g.parts, p -> p.dim = 2), p -> slice(p.rings[0], 1, size(p.rings[0]) - 1))), "
@@ -136,7 +148,7 @@ def contained_cells(zones: DataFrame, cells: DataFrame) -> DataFrame:
     hz = pz.select("zone_key", F.col("max_height").alias("zh"), F.col("unit").alias("zu"))
     hc = cells.select("grid_id", F.col("max_height").alias("ch"), F.col("unit").alias("cu"))
     j = inside.join(hz, "zone_key").join(hc, "grid_id")
-    return j.where((F.col("zh") == F.col("ch")) & (F.col("zu") == F.col("cu"))).select("zone_key", "grid_id")
+    return j.where(F.col("zh").eqNullSafe(F.col("ch")) & F.col("zu").eqNullSafe(F.col("cu"))).select("zone_key", "grid_id")
 
 
 def zone_links(zones: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
@@ -233,6 +245,69 @@ def insert_zone_links(spark: SparkSession, location: str) -> DataFrame:
     return zl.join(run.airports().select("airport_id", "faa_id"), "airport_id").select("zone_key", "faa_id").distinct()
 
 
+def with_identity(zones: DataFrame) -> DataFrame:
+    """Add `identity`, equal for zones of equal height, unit and geometry (nulls equal)."""
+    return zones.withColumn("identity", F.sha2(F.to_json(F.struct("max_height", "unit", "rings")), 256))
+
+
+def write_zone_tables(dissolved: Dissolve, airports: DataFrame, out_dir: str, run: int, stored_dir: str | None = None) -> str:
+    """Write the zone table, its airport links and the quarantined airport sets of a dissolve into `out_dir`.
+
+    The tables in `stored_dir`, from an earlier run, are carried over as they are.
+    Only zones that they lack are added, with fresh ids and the links of this run.
+    """
+    spark = dissolved.spark
+    checkpoint_dir(spark)
+    if stored_dir is None:
+        zones, links = spark.createDataFrame([], ZONES), spark.createDataFrame([], ZONE_LINKS)
+    else:
+        zones, links = (spark.read.parquet(os.path.join(stored_dir, name)) for name in ("zones", "zone_links"))
+    found = with_identity(dissolved.zones())
+    ids = assign_ids(zones, found, "identity", "zone_id").where("is_new").drop("is_new")
+    new = found.join(ids, "identity").checkpoint()
+    rows = new.select("zone_id", F.lit(run).alias("run"), "zone_key", "max_height", "unit", *_box_cols(), polygon_text("rings").alias("geom"), "identity")
+    new_links = zone_links(new, dissolved.cells, dissolved.links).join(new.select("zone_key", "zone_id"), "zone_key")
+    new_links = new_links.join(airports.select("airport_id", "faa_id"), "airport_id").select("zone_id", "faa_id").distinct()
+    write_table(zones.unionByName(rows), os.path.join(out_dir, "zones"))
+    write_table(links.unionByName(new_links), os.path.join(out_dir, "zone_links"))
+    write_table(dissolved.failed, os.path.join(out_dir, "failed_airport_sets"))
+    return out_dir
+
+
+def refresh_zone_table(spark: SparkSession, location: str) -> DataFrame:
+    """The stored zones after a first dissolve and a second one that follows the feed ingest, with their airport codes."""
+    t, after = Tables(spark, location), ingest(spark, location)
+    first = write_zone_tables(Dissolve(spark, t.grid_cells, t.cell_airports), t.airports, scratch_path(spark, "zones"), 1)
+    second = write_zone_tables(Dissolve(spark, after.cells(), after.links()), after.airports(), scratch_path(spark, "zones"), 2, first)
+    codes = spark.read.parquet(os.path.join(second, "zone_links")).groupBy("zone_id").agg(F.array_sort(F.collect_set("faa_id")).alias("faa_ids"))
+    zones = spark.read.parquet(os.path.join(second, "zones")).drop("geom", "identity").join(codes, "zone_id", "left")
+    return zones.withColumn("faa_ids", F.coalesce("faa_ids", F.array().cast("array<string>")))
+
+
+def compare_zones(old: DataFrame, new: DataFrame, new_cells: DataFrame) -> DataFrame:
+    """Each zone of two dissolves as 'added', 'kept', 'outdated' (a new cell of its height and unit still lies in it) or 'gone'."""
+    columns = ["max_height", "unit", "xmin", "ymin", "xmax", "ymax"]
+
+    def side(zones: DataFrame, key: str) -> DataFrame:
+        return with_identity(zones).select("identity", F.col("zone_key").alias(key), F.struct("max_height", "unit", *_box_cols()).alias(f"{key}_zone"))
+
+    old_side, new_side = side(old, "old_key"), side(new, "new_key")
+    left = old_side.join(new_side, "identity", "left_anti").select(F.col("old_key").alias("zone_key"))
+    filled = contained_cells(old.join(left, "zone_key"), new_cells, match_nulls=True).select(F.col("zone_key").alias("old_key")).distinct()
+    j = old_side.join(new_side, "identity", "full").join(filled.withColumn("filled", F.lit(True)), "old_key", "left")
+    change = (F.when(F.col("old_key").isNull(), "added").when(F.col("new_key").isNotNull(), "kept")
+              .when(F.col("filled"), "outdated").otherwise("gone"))
+    zone = F.coalesce("new_key_zone", "old_key_zone")
+    return j.select("old_key", "new_key", change.alias("change"), *[zone[c].alias(c) for c in columns])
+
+
+def zone_change_report(spark: SparkSession, location: str) -> DataFrame:
+    """Zones added, kept, outdated or gone between the stored dissolve and the one after the feed ingest."""
+    after = ingest(spark, location)
+    cells = after.cells()
+    return compare_zones(_zones(spark, location), Dissolve(spark, cells, after.links()).zones(), cells)
+
+
 # The same result as one SQL statement (DuckDB dialect), for tests: the airport-set jobs, over the tables registered as views.
 AIRPORT_SET_PER_CELL_SQL = """
 SELECT grid_id, list_sort(list_distinct(list(airport_id))) AS airport_ids FROM cell_airports GROUP BY grid_id
