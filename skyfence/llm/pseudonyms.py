@@ -16,7 +16,7 @@ from skyfence.llm.tables import read_table
 ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CARD = r"[0-9]{13,18}"
-PHONE = r"\+1 \([2-9][0-9]{2}\) [0-9]{3}-[0-9]{4}"
+PHONE = r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}"
 ADDRESS = rf"(?:{OCTET}\.){{3}}{OCTET}"
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -64,8 +64,10 @@ def _card(value: Column, key: Column) -> Column:
 
 
 def _phone(value: Column, key: Column) -> Column:
-    number = F.regexp_replace(F.substring(value, F.lit(4), F.length(value)), "[^0-9]", "").cast("long") - 2_000_000_000
-    moved = (permute(number, 80_000, 100_000, key) + 2_000_000_000).cast("string")
+    """Another number; area codes that start with 0 or 1 and those in use (2 to 9) each stay among themselves."""
+    number, used = F.regexp_replace(F.substring(value, F.lit(4), F.length(value)), "[^0-9]", "").cast("long"), 2_000_000_000
+    other = F.when(number < used, permute(number, 20_000, 100_000, key)).otherwise(permute(number - used, 80_000, 100_000, key) + used)
+    moved = F.lpad(other.cast("string"), 10, "0")
     return F.concat(F.lit("+1 ("), F.substring(moved, 1, 3), F.lit(") "), F.substring(moved, 4, 3), F.lit("-"), F.substring(moved, 7, 4))
 
 

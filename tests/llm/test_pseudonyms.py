@@ -29,6 +29,16 @@ def test_formats_stay_and_equal_values_stay_equal(spark):
     assert b == f"{a[-11:-1]} {a[2:18]}" and c is None and d == ""
 
 
+def test_phone_numbers_with_any_area_code(spark):
+    phones = ["+1 (017) 555-0113", "+1 (000) 000-0000", "+1 (199) 555-0142", "+1 (200) 000-0000", "+1 (999) 999-9999"]
+    docs = spark.createDataFrame([(1, " and ".join(phones))], "doc_id long, text string")
+    row = pseudonyms.pseudonymise(docs, "k").first()
+    moved = row.text.split(" and ")
+    assert row.n_values == len(set(moved)) == 5 and not set(moved) & set(phones)
+    assert all(re.fullmatch(r"\+1 \([01]\d\d\) \d{3}-\d{4}", m) for m in moved[:3])
+    assert all(re.fullmatch(r"\+1 \([2-9]\d\d\) \d{3}-\d{4}", m) for m in moved[3:])
+
+
 def test_what_is_not_valid_stays(spark):
     text = "4111111111111112 2023-02-30 999.1.1.1 12345"
     assert replaced(spark, text) == [text]
