@@ -27,8 +27,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats benchmark items."""
-    return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+    """Drop documents of which a twentieth or more repeats benchmark items, and cut runs of over 50 such words from the others."""
+    return decontamination.cut_passages(docs, read_table(spark, folder, "benchmark"), drop=True)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ bounded size, each of which is held against all documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -139,14 +139,14 @@ def _united(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def mark_overlap(docs: DataFrame, items: DataFrame, into: str, window: int = WINDOW, block_chars: int = 20_000_000) -> DataFrame:
+def mark_overlap(docs: DataFrame, items: DataFrame, into: str, window: int = WINDOW, block_chars: int = 20_000_000, cut: Callable[[dict], list[tuple[int, int]]] | None = None) -> DataFrame:
     """`docs` with a struct column `into` of what its text shares with the items' texts.
 
     docs: text and any other columns.  items: item_id, text.  The struct holds
     n_words, longest (words of the longest shared run), starts and ends (hit spans
     in words) and items (ids as text, sorted; items without an id hit but are not
     named).  A null text has no words.  Items are taken in blocks of about
-    `block_chars` characters.
+    `block_chars` characters.  `cut` names the spans to cut from a text, given its struct.
     """
     texts = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     blocks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
@@ -155,7 +155,7 @@ def mark_overlap(docs: DataFrame, items: DataFrame, into: str, window: int = WIN
         rows = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(((r.item_id, r.text.encode()) for r in rows), window))
 
-        def scanned(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
+        def scanned(batches: Iterator[pa.RecordBatch], automaton=automaton, cut=cut if block == blocks - 1 else None) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 out = []
                 for text, old in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column(into).to_pylist()):
@@ -165,8 +165,13 @@ def mark_overlap(docs: DataFrame, items: DataFrame, into: str, window: int = WIN
                         longest, found = max(longest, old["longest"]), found | set(old["items"])
                         spans = _united([*spans, *map(list, zip(old["starts"], old["ends"]))])
                     out.append({"n_words": len(words), "longest": longest, "starts": [a for a, _ in spans], "ends": [b for _, b in spans], "items": sorted(found)})
-                at = batch.schema.get_field_index(into)
-                yield batch.set_column(at, batch.schema.field(at).name, pa.array(out, batch.schema.field(at).type))
+                new = {into: out}
+                if cut and any(spans := [*map(cut, out)]):
+                    new["text"] = [cut_spans(t, *zip(*s)) if s else t for t, s in zip(batch.column("text").to_pylist(), spans)]
+                for name, values in new.items():
+                    at = batch.schema.get_field_index(name)
+                    batch = batch.set_column(at, name, pa.array(values, batch.schema.field(at).type))
+                yield batch
 
         marked = marked.mapInArrow(scanned, marked.schema)
         if blocks > 1:
@@ -191,7 +196,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, o
     return mark_overlap(docs, items, into, window).where(~contaminated(F.col(into), one_in)).drop(into)
 
 
-def cut_spans(text: str, starts: list[int], ends: list[int]) -> str:
+def cut_spans(text: str, starts: Iterable[int], ends: Iterable[int]) -> str:
     """`text` without the words of the given spans and what stands between them."""
     at, out, last = [m.span() for m in WORD.finditer(text)], [], 0
     for start, end in zip(starts, ends):
@@ -200,22 +205,20 @@ def cut_spans(text: str, starts: list[int], ends: list[int]) -> str:
     return "".join([*out, text[last:]])
 
 
-def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, one_in: int = 20, most_words: int = 50) -> DataFrame:
-    """`docs` with hit spans cut from the text of contaminated rows, and spans over `most_words` words from all rows."""
+def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, one_in: int = 20, most_words: int = 50, drop: bool = False) -> DataFrame:
+    """`docs` with hit spans over `most_words` words cut from the text of all rows.
+
+    Contaminated rows lose all their hit spans or, with `drop`, are left out.
+    """
     into = free_name(docs, "overlap")
-    marked = mark_overlap(docs, items, into, window).withColumn(into, F.struct(f"{into}.*", contaminated(F.col(into), one_in).alias("all")))
-    cut_schema = docs.schema
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text, x in zip(batch.column("text").to_pylist(), batch.column(into).to_pylist()):
-                spans = [(a, b) for a, b in zip(x["starts"], x["ends"]) if x["all"] or b - a > most_words]
-                texts.append(cut_spans(text, *map(list, zip(*spans))) if spans else text)
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).select(cut_schema.names)
-
-    return marked.mapInArrow(cut, cut_schema)
+
+    def cut(x: dict) -> list[tuple[int, int]]:
+        spans = [*zip(x["starts"], x["ends"])]
+        whole = not drop and sum(b - a for a, b in spans) * one_in >= x["n_words"]
+        return [(a, b) for a, b in spans if whole or b - a > most_words]
+
+    marked = mark_overlap(docs, items, into, window, cut=cut)
+    return (marked.where(~contaminated(F.col(into), one_in)) if drop else marked).drop(into)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

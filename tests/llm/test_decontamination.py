@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from skyfence.llm import decontamination as d
 
 
@@ -37,5 +38,14 @@ def test_contaminated_rows_go_and_passages_can_be_cut(spark, documents, prose):
     assert cut[1] == "Before, ! After." and item in cut[3] and cut[4] is None
 
 
+def test_long_passages_leave_the_documents_that_stay(spark, documents, prose, tmp_path):
+    long, short = (" ".join(f"{name}{k}" for k in range(n)) for name, n in (("long", 59), ("short", 20)))
+    spark.createDataFrame([(1, long), (2, short)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rest = prose(2000, 1)
+    docs = documents([(1, f"{rest} {long}. And {short}"), (2, f"Before {long}"), (3, None)])
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()}
+    assert kept == {1: f"{rest} . And {short}", 3: None}
+
+
 def test_no_items(spark, documents):
     assert d.drop_contaminated(documents([(1, "a b")]), spark.createDataFrame([], "item_id long, text string")).count() == 1
