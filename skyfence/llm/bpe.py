@@ -14,7 +14,8 @@ import os
 import unicodedata
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -156,32 +157,29 @@ class Vocabulary:
             out[row] = self._encode_long(data[row])
         return out
 
+    def decode(self, ids: list[int]) -> str:
+        """The tokens joined by blanks, special ones included."""
+        return " ".join(map(self.tokens.__getitem__, ids))
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         pieces = [self.pieces.findall(w) for w in words]
         ids = iter(self.encode_pieces([p for ps in pieces for p in ps]))
         return [[i for _ in ps for i in next(ids)] for ps in pieces]
 
 
-Entry = tuple[bytes, str, str]
-
-
 class Encoder:
     """Encodes whole texts, with a transducer of frequent words and a bounded memory in front of the merges.
 
-    An entry holds a word's ids as 4-byte integers, as decimal text, and its tokens as
-    text; the texts end in a blank.  A special token is looked up by its id.
+    It remembers a word's ids as 4-byte integers.  A special token is looked up by its id.
     """
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.known: dict[str | int, Entry] = {}
-        self.older: dict[str | int, Entry] = {}
-        self.numbers = {i: f"{i} " for i in vocabulary.tokens}
-        self.names = {i: f"{t} " for i, t in vocabulary.tokens.items()}
+        self.known: dict[str | int, bytes] = {}
+        self.older: dict[str | int, bytes] = {}
 
-    def _entry(self, ids: list[int]) -> Entry:
-        numbers, names = self.numbers, self.names
-        return array("i", ids).tobytes(), "".join([numbers[i] for i in ids]), "".join([names[i] for i in ids])
+    def _entry(self, ids: list[int]) -> bytes:
+        return array("i", ids).tobytes()
 
     def _units(self, text: str) -> list[str | int]:
         """The text's words, and the ids of special tokens between them."""
@@ -208,18 +206,17 @@ class Encoder:
         pieces = list({p for ps in split for p in ps})
         merged = dict(zip(pieces, map(self._entry, self.vocabulary.encode_pieces(pieces))))
         for word, ps in zip(words, split):
-            found = [merged[p] for p in ps]
-            known[word] = found[0] if len(ps) == 1 else (b"".join([f[0] for f in found]), "".join([f[1] for f in found]), "".join([f[2] for f in found]))
+            known[word] = merged[ps[0]] if len(ps) == 1 else b"".join([merged[p] for p in ps])
 
-    def _look_up(self, group: list[list[str | int]]) -> Iterator[list[Entry]]:
+    def _look_up(self, group: list[list[str | int]]) -> Iterator[np.ndarray]:
         if len(self.known) >= CACHED_WORDS:
             self.older, self.known = self.known, {}
         self._learn(set().union(*group).difference(self.known))
         for units in group:
-            yield [*map(self.known.__getitem__, units)]
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<i4")
 
-    def entries(self, texts: Iterable[str | None]) -> Iterator[list[Entry]]:
-        """For each text, the entries of its words."""
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
         group, size = [], 0
         for text in texts:
             group.append(self._units(text or ""))
@@ -229,12 +226,9 @@ class Encoder:
                 group, size = [], 0
         yield from self._look_up(group)
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        return (np.frombuffer(b"".join([e[0] for e in found]), "<i4") for found in self.entries(texts))
-
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by blanks, special ones included."""
-        return " ".join(self.vocabulary.tokens[i] for i in ids)
+        return self.vocabulary.decode(ids)
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -248,6 +242,12 @@ def _encoder(vocabulary: str, lexicon: str) -> Encoder:
     return _ENCODERS[lexicon]
 
 
+@lru_cache(1)
+def _decoder(vocabulary: str) -> Vocabulary:
+    """This worker's vocabulary for decoding."""
+    return Vocabulary(SparkFiles.get(vocabulary))
+
+
 def frequent_words(docs: DataFrame, vocabulary: str, count: int = 50_000) -> list[str]:
     """The `count` most frequent words of all texts.
 
@@ -286,6 +286,16 @@ def prepare(docs: DataFrame, vocabulary_path: str, words: int = 50_000) -> tuple
     return name, ship_file(spark, "lexicon", compile_lexicon(dict(zip(frequent, Vocabulary(vocabulary_path).encode_words(frequent)))))
 
 
+def _encode_texts(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    ids = [*encoder.encode(texts.to_pylist())]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+
+
+def _decode_lists(vocabulary: Vocabulary, lists: pa.ListArray) -> list[str | None]:
+    ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+    return [vocabulary.decode(ids[a:b].tolist()) if known else None for a, b, known in zip(ends, ends[1:], lists.is_valid().to_pylist())]
+
+
 def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """(doc_id, n_tokens, ids) for every row; a null text has no tokens."""
     files = prepare(docs, vocabulary_path)
@@ -293,33 +303,44 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*files)
         for batch in batches:
-            ids = [*encoder.encode(batch.column("text").to_pylist())]
-            ends = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends), pa.int64()), lists], ["doc_id", "n_tokens", "ids"])
+            lists = _encode_texts(encoder, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists.value_lengths().cast(pa.int64()), lists], ["doc_id", "n_tokens", "ids"])
 
     slim = docs.select("doc_id", "text")
     return slim.mapInArrow(encoded, T.StructType([slim.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
+def decode_documents(tokens: DataFrame, vocabulary_path: str) -> DataFrame:
+    """(doc_id, text) for every row of (doc_id, ids): the tokens joined by blanks; null ids give a null text."""
+    with open(vocabulary_path, "rb") as file:
+        name = ship_file(tokens.sparkSession, "vocabulary", file.read())
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _decoder(name)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_decode_lists(vocabulary, batch.column("ids")), pa.string())], ["doc_id", "text"])
+
+    slim = tokens.select("doc_id", "ids")
+    return slim.mapInArrow(decoded, T.StructType([slim.schema["doc_id"], T.StructField("text", T.StringType())]))
+
+
 def token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row.
 
-    The digests are of the decimal ids joined by blanks and of the decoded text, to
-    compare encodings of a corpus without moving them.
+    The digests are of the decimal ids joined by blanks and of the text decoded from
+    these ids, to compare encodings of a corpus without moving them.
     """
     files = prepare(docs, vocabulary_path)
-    digest = lambda parts: hashlib.sha256("".join(parts)[:-1].encode()).hexdigest()
+    digests = lambda texts: pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())
 
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*files)
         for batch in batches:
-            counts, ids, texts = [], [], []
-            for entries in encoder.entries(batch.column("text").to_pylist()):
-                counts.append(sum([len(e[0]) for e in entries]) // 4)
-                ids.append(digest([e[1] for e in entries]))
-                texts.append(digest([e[2] for e in entries]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            lists = _encode_texts(encoder, batch.column("text"))
+            ids, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+            numbers = (" ".join(map(str, ids[a:b].tolist())) for a, b in zip(ends, ends[1:]))
+            columns = [batch.column("doc_id"), lists.value_lengths().cast(pa.int64()), digests(numbers), digests(_decode_lists(encoder.vocabulary, lists))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     slim = docs.select("doc_id", "text")
     text = [T.StructField(c, T.StringType()) for c in ("ids_sha256", "decoded_sha256")]

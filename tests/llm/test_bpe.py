@@ -1,3 +1,4 @@
+import hashlib
 import os
 
 import pytest
@@ -26,6 +27,16 @@ def test_same_ids_and_text_as_the_tokenizers_library(reference, documents):
         assert encoder.decode(ids) == reference.decode(ids, skip_special_tokens=False)
 
 
+def test_tables_of_ids_are_decoded(reference, spark, documents):
+    path, ids = bpe.default_vocabulary(), [reference.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
+    tokens = spark.createDataFrame([*enumerate(ids), (99, None)], "doc_id long, ids array<int>")
+    texts = {r.doc_id: r.text for r in bpe.decode_documents(tokens, path).collect()}
+    assert texts == {**{k: reference.decode(i, skip_special_tokens=False) for k, i in enumerate(ids)}, 99: None}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in bpe.token_digests(documents(enumerate(TEXTS)), path).collect():
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids[r.doc_id]), sha(" ".join(map(str, ids[r.doc_id]))), sha(texts[r.doc_id]))
+
+
 def test_lexicon_round_trip(tmp_path):
     words = {w: [len(w), k] for k, w in enumerate(["", "a", "ab", "abs", "tabs", "tab", "é", "ébs"])}
     (tmp_path / "words").write_bytes(compile_lexicon(words))
