@@ -22,6 +22,7 @@ from skyfence.llm.tables import read_table, share_of
 
 SIZES = (3, 4)
 SLOT_BITS = 20
+PART_BITS = 12
 MOST_LANGUAGES = 64
 HELD_OUT_FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
@@ -64,6 +65,19 @@ class LanguageFilter:
         return [self.languages[k] if known else UNKNOWN for k, known in zip(best.tolist(), letters)], score
 
 
+def first_parts(known: DataFrame, per_language: int) -> DataFrame:
+    """Of (doc_id, lang), the rows whose id's hash is in the lowest of 4096 equal ranges that hold `per_language` rows of their language.
+
+    They include each language's first `per_language` rows by that hash, and few others
+    however many rows a language has, so that ranking them takes little.
+    """
+    part = F.shiftright(F.xxhash64("doc_id"), 64 - PART_BITS)
+    counts = known.groupBy("lang", part.alias("part")).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("part")) - F.col("n")
+    last = counts.withColumn("before", before).where(F.col("before") < per_language).groupBy("lang").agg(F.max("part").alias("last"))
+    return known.join(F.broadcast(last), "lang").where(part <= F.col("last")).select("doc_id", "lang")
+
+
 def train_languages(docs: DataFrame, per_language: int = 10_000, least_share: float = 2e-5) -> LanguageFilter:
     """Fit the filter on texts with a known language.
 
@@ -73,7 +87,7 @@ def train_languages(docs: DataFrame, per_language: int = 10_000, least_share: fl
     """
     known = docs.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "text", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("doc_id").distinct()
+    chosen = first_parts(known.select("doc_id", "lang"), per_language).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("doc_id").distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from skyfence.llm import language
 
 
@@ -12,6 +14,14 @@ def test_held_out_texts_and_texts_without_letters(spark, prose):
     assert all(0 <= s <= 1 for _, s in found.values())
 
 
+def test_few_rows_of_a_large_language_are_ranked(spark):
+    known = spark.range(100_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 20, "aa").otherwise("bb").alias("lang"))
+    first = {r.doc_id for r in known.where("lang = 'bb'").orderBy(F.xxhash64("doc_id"), "doc_id").limit(50).collect()}
+    found = language.first_parts(known, 50).collect()
+    large = {r.doc_id for r in found if r.lang == "bb"}
+    assert first <= large and len(large) < 150 and len(found) - len(large) == 20
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "alpha", None)], "doc_id long, text string, lang string")
     assert language.detect_languages(docs, language.train_languages(docs)).first().lang_pred == "und"
