@@ -17,76 +17,97 @@ least document, and a document only learns which stretches and windows are its o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from skyfence.llm.tables import checkpointed, read_table
+from skyfence.llm.tables import read_table, stored
 
 WINDOW, ANCHOR = 50, 16
 #: An odd factor and its inverse modulo 2**64, for hashes of runs of words from running sums.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+#: Bytes that are hashed together, the bytes between words, and a random number for every byte.
+PIECE = 1 << 20
+BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r")).astype(np.int8)
+BYTE_VALUES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, np.uint64)
 #: Anchors with at least one in this many of all stretches are joined apart, so there are no more of them than this.
 CROWDS = 10_000
 
 
-class WordHashes(dict):
-    """64-bit hash of each word seen, emptied when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def words_of(text: str | None) -> list[bytes]:
     """Runs of anything but blanks, tabs and line breaks."""
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    """base ** k modulo 2**64 for k below `size`."""
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
+
+
+class RunHashes:
+    """64-bit hashes of any runs within a sequence of numbers, from one running sum."""
+
+    def __init__(self, values: np.ndarray):
+        size = 1 << max(10, len(values).bit_length())
+        self.inverse = _powers(INVERSE, size)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _powers(FACTOR, size)[:len(values)], out=self.sums[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        x = (self.sums[end] - self.sums[start]) * self.inverse[start]
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return x ^ (x >> np.uint64(32))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """One 64-bit hash for each word of a text."""
+    letters = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(BLANK[letters], prepend=np.int8(1), append=np.int8(1)))
+    starts, ends = edges[::2], edges[1::2]
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(letters) + PIECE, PIECE)))
+    out = [np.zeros(0, np.uint64)]
+    for a, b in zip(cuts, cuts[1:]):
+        first = starts[a]
+        out.append(RunHashes(BYTE_VALUES[letters[first:ends[b - 1]]])(starts[a:b] - first, ends[a:b] - first))
+    return np.concatenate(out)
+
+
 class Stretches:
     """The anchors of one text, the windows of each (first to last), and hashes of stretches and windows."""
 
-    def __init__(self, words: list[bytes], hashes: WordHashes, window: int = WINDOW):
+    def __init__(self, text: str | None, window: int = WINDOW):
         self.window = window
-        n = len(words) - window + 1
         self.first = self.last = np.zeros(0, np.int64)
+        words = word_hashes((text or "").encode("utf-8", "surrogatepass"))
+        n = len(words) - window + 1
         if n < 1:
             return
-        values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-        powers = np.full(len(words), FACTOR, np.uint64)
-        powers[0] = 1
-        powers = np.cumprod(powers)
-        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(values * powers)))
-        inverse = np.full(len(words), INVERSE, np.uint64)
-        inverse[0] = 1
-        self.inverse = np.cumprod(inverse)
+        self.hashes = RunHashes(words)
         size = min(ANCHOR, window)
         starts = np.arange(len(words) - size + 1)
-        runs = self.run_hashes(starts, starts + size)
-        picked = np.arange(n) + np.lib.stride_tricks.sliding_window_view(runs, window - size + 1).argmin(axis=1)
-        edges = np.flatnonzero(np.diff(picked)) + 1
+        runs = self.hashes(starts, starts + size)
+        least, width = runs, 1
+        while width < window - size + 1:  # least of ever longer runs of runs
+            step = min(width, window - size + 1 - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        edges = np.flatnonzero(least[1:] != least[:-1]) + 1
         self.first, self.last = np.concatenate(([0], edges)), np.concatenate((edges, [n])) - 1
-        self.anchors = runs[picked[self.first]].view(np.int64)
-        self.stretches = self.run_hashes(self.first, self.last + window).view(np.int64)
-
-    def run_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Mixed hashes of the words from start to end (exclusive)."""
-        x = (self.sums[end] - self.sums[start]) * self.inverse[start]
-        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return x ^ (x >> np.uint64(32))
+        self.anchors = least[self.first].view(np.int64)
+        self.stretches = self.hashes(self.first, self.last + window).view(np.int64)
 
     def window_hashes(self, k: int) -> np.ndarray:
         """Hashes of the windows of stretch `k`."""
         at = np.arange(self.first[k], self.last[k] + 1)
-        return self.run_hashes(at, at + self.window).view(np.int64)
+        return self.hashes(at, at + self.window).view(np.int64)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, str | None]]:
@@ -131,9 +152,9 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     stretch_schema, window_schema = fields("anchor", "stretch"), fields("anchor", "part")
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, columns, schema = WordHashes(), [[], [], []], to_arrow_schema(stretch_schema)
+        columns, schema = [[], [], []], to_arrow_schema(stretch_schema)
         for batch, row, text in _texts(batches):
-            found = Stretches(words_of(text), hashes, window)
+            found = Stretches(text, window)
             if len(found.first):
                 ids = pa.repeat(batch.column("doc_id")[row], len(found.first))
                 for c, x in zip(columns, (ids, pa.array(found.anchors), pa.array(found.stretches))):
@@ -141,25 +162,21 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield from _tables(columns, schema)
         yield from _tables(columns, schema, 1)
 
-    # The least document of each different stretch, and the anchors that occur in more than one.
-    owned = checkpointed(docs.mapInArrow(stretches, stretch_schema).groupBy("anchor", "stretch").agg(F.min("doc_id").alias("doc_id")))
+    # The least document of each different stretch, and the stretches whose anchor occurs in others too.
+    owned = stored(docs.mapInArrow(stretches, stretch_schema).groupBy("anchor", "stretch").agg(F.min("doc_id").alias("doc_id")), "stretches")
     varied = owned.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     varied = _crowded_semi_join(owned, varied, "anchor")
     own = owned.groupBy("doc_id").agg(F.collect_list("stretch").alias("own"))
-    open_ = varied.groupBy("doc_id").agg(F.collect_list("stretch").alias("open"))
-
-    def joined(parts: DataFrame, other: DataFrame) -> DataFrame:
-        other = other.withColumnRenamed("doc_id", "owner")
-        return parts.join(other, parts.doc_id.eqNullSafe(other.owner), "left").drop("owner")
+    open_ = stored(varied.groupBy("doc_id").agg(F.collect_list("stretch").alias("open")), "open-stretches")
 
-    known = checkpointed(joined(joined(docs, own), open_))
+    def joined(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
+        right = right.withColumnRenamed("doc_id", "owner")
+        return left.join(right, left.doc_id.eqNullSafe(right.owner), how).drop("owner")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, columns, schema = WordHashes(), [[], [], []], to_arrow_schema(window_schema)
+        columns, schema = [[], [], []], to_arrow_schema(window_schema)
         for batch, row, text in _texts(batches):
-            if not batch.column("open")[row].is_valid:
-                continue
-            found = Stretches(words_of(text), hashes, window)
+            found = Stretches(text, window)
             for k in np.flatnonzero(np.isin(found.stretches, batch.column("open")[row].values.to_numpy())) if len(found.first) else ():
                 parts = found.window_hashes(k)
                 for c, x in zip(columns, (pa.repeat(batch.column("doc_id")[row], len(parts)), pa.repeat(pa.scalar(int(found.anchors[k]), pa.int64()), len(parts)), pa.array(parts))):
@@ -167,17 +184,18 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield from _tables(columns, schema)
         yield from _tables(columns, schema, 1)
 
-    parts = known.where("open is not null").mapInArrow(windows, window_schema).groupBy("anchor", "part").agg(F.min("doc_id").alias("doc_id"))
-    known = joined(known, parts.groupBy("doc_id").agg(F.collect_list("part").alias("parts")))
+    parts = joined(docs, open_, "inner").mapInArrow(windows, window_schema).groupBy("anchor", "part").agg(F.min("doc_id").alias("doc_id"))
+    parts = parts.groupBy("doc_id").agg(F.collect_list("part").alias("parts"))
+    known = joined(docs, joined(joined(own, open_), parts))
     span_schema = T.StructType([*docs.schema, T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType()))])
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, schema = WordHashes(), to_arrow_schema(span_schema)
+        schema = to_arrow_schema(span_schema)
         for batch in batches:
             starts, ends = [], []
             for _, row, text in _texts([batch]):
                 held = [batch.column(c)[row].values.to_numpy() if batch.column(c)[row].is_valid else np.zeros(0, np.int64) for c in ("own", "open", "parts")]
-                a, b = _repeated(Stretches(words_of(text), hashes, window), *held)
+                a, b = _repeated(Stretches(text, window), *held)
                 starts.append(a)
                 ends.append(b)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(starts, schema.field("starts").type), pa.array(ends, schema.field("ends").type)], schema=schema)

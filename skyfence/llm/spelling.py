@@ -1,12 +1,12 @@
 """Spelling variants of words: every pair one edit apart, and the commoner form that each rare spelling goes with.
 
 All words form a trie, held as a table of edges.  A frontier of states (word, place,
-node, rest) walks it: a word goes down its own path to some place, makes its one edit
-there, and must then follow the rest of its letters to the end of another word.  Edges
-after the edit hold 1, 2, 4, ... letters, so each level of the walk is one join, and
-long words need few levels.  The edit is made in the second half of a word only; a
-second trie of the reversed words covers the first half, so no state starts at the
-crowded nodes near the root.
+node) walks it: a word goes down its own path to some place, makes its one edit there,
+and must then follow the rest of its letters to the end of another word.  Each level of
+the walk is one join with the edges.  An edge holds up to eight letters, and more in long words,
+so there are few levels.  The edit is made in the second half of a word only; a second
+trie of the reversed words covers the first half, so no state starts at the crowded
+nodes near the root.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from skyfence.llm.tables import checkpointed
 
 #: Letters of a word: A-Z, a-z and the Latin-1 range from À on.
 RUN = "[A-Za-zÀ-ÿ]+"
+#: Letters that one edge holds at most, but in long words.
+STEP = 8
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -34,64 +36,68 @@ def count_words(words: DataFrame, least_length: int = 7, least_count: int = 2) -
     return words.where(F.length("word") >= least_length).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
 
 
-def _from(text: Column, start: Column | int) -> Column:
-    """`text` without its first `start` code points."""
-    return F.substring(text, F.lit(start) + 1, F.length(text))
-
-
 def _node(path: Column) -> Column:
     """A number for a trie node, from the letters that lead to it."""
     return F.xxhash64(F.col("back"), path)
 
 
-def _top(rest: Column) -> Column:
-    """How many of the letters ahead the next edge holds: the greatest power of two that fits, 0 at the end."""
-    return F.when(F.length(rest) == 0, 0).otherwise(F.pow(F.lit(2.0), F.floor(F.log2(F.length(rest) + 0.5))).cast("int"))
+def _reach(left: Column) -> Column:
+    """How many of the `left` letters ahead the next edge holds: all of up to STEP, else the greatest power of two that fits."""
+    return F.when(left <= STEP, left).otherwise(F.pow(F.lit(2.0), F.floor(F.log2(left + 0.5))).cast("int"))
 
 
-def _ahead(states: DataFrame) -> DataFrame:
-    """`states` with the size and the hashed label of the edge that each must take next."""
-    return states.withColumn("size", _top(F.col("rest"))).withColumn("label", F.xxhash64(F.substring("rest", F.lit(1), F.col("size"))))
+def _edge(node: Column, path: Column, start: Column) -> tuple[Column, Column]:
+    """The number of the edge from `node` that holds the letters of `path` after the first `start`, and the place that it leads to."""
+    size = _reach(F.length(path) - start)
+    return F.xxhash64(node, F.substring(path, start + 1, size)), start + size
 
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
     """(word, near), both ways: all pairs of distinct words that differ by one inserted, deleted or replaced code point."""
-    words = words.select("word").distinct()
-    paths = words.select("word", F.lit(False).alias("back"), F.col("word").alias("path")).unionByName(
-        words.select("word", F.lit(True).alias("back"), F.reverse("word").alias("path")))
-    length, at = F.length("path"), F.col("at")
-    places = paths.select("*", F.explode(F.sequence(F.floor(length / 2).cast("int"), length)).alias("at"))
-    places = places.select("word", "back", "path", "at", _node(F.substring("path", F.lit(1), at)).alias("node"), _from(F.col("path"), at).alias("rest"))
-    inside = places.where("rest != ''")
-
-    # Edges by (node, label), with the node they lead to; the open ones skip any one letter first.
-    edges = _ahead(inside).groupBy("size", "node", "label").agg(F.min(_node(F.substring("path", F.lit(1), at + F.col("size")))).alias("child"))
-    skipped = _ahead(inside.select("word", "back", "path", "at", "node", F.substring("rest", 1, 1).alias("letter"), _from(F.col("rest"), 1).alias("rest")))
-    child = _node(F.substring("path", F.lit(1), at + F.col("size") + 1))
-    # at most one entry for each letter of the alphabet
-    open_edges = skipped.groupBy("size", "node", "label").agg(F.collect_set(F.struct("letter", child.alias("child"))).alias("ways"))
-
-    replaced = skipped.select("word", "size", "node", "label", "letter", "rest").join(open_edges, ["size", "node", "label"])
-    replaced = replaced.select("word", "letter", "size", "rest", F.explode("ways").alias("way")).where("way.letter != letter")
-    replaced = replaced.select("word", F.col("way.child").alias("node"), _from(F.col("rest"), F.col("size")).alias("rest"))
-    deleted = skipped.select("word", "size", "node", "label", "rest")
-    ended = deleted.where("size = 0").select("word", "node")
-    states = deleted.where("size > 0").join(edges, ["size", "node", "label"]).select("word", F.col("child").alias("node"), _from(F.col("rest"), F.col("size")).alias("rest"))
-    states = checkpointed(states.unionByName(replaced))
-
-    done = [ended]
+    words = checkpointed(words.select("word").distinct())
+    words = words.select(F.monotonically_increasing_id().alias("id"), "word")
+    paths = words.select("id", F.explode(F.array(F.lit(False), F.lit(True))).alias("back"), "word")
+    path, at = F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word")), F.col("at")
+    paths = paths.select("id", "back", path.alias("path"))
+    path, length = F.col("path"), F.length("path")
+    places = paths.select("*", F.explode(F.sequence(F.floor(length / 2).cast("int"), length - 1)).alias("at")).where(length > 0)
+    here = _node(F.substring(path, F.lit(1), at))
+
+    # Edges by number, with the node they lead to; the open ones stand for one letter of any kind and those after it.
+    number, end = _edge(here, path, at)
+    edges = places.select("at", length.alias("length"), number.alias("edge"), _node(F.substring(path, F.lit(1), end)).alias("node"))
+    later = edges.where(at >= F.floor(F.col("length") / 2) + STEP)
+    after, end = _edge(here, path, at + 1)
+    own = _node(F.substring(path, F.lit(1), end))
+    open_edges = places.select(after.alias("edge"), own.alias("node")).groupBy("edge").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
+
+    # Every word leaves out one letter: it goes on without it, or with another one in its place.
+    starts = places.select(after.alias("edge"), "id", "back", "at")
+    deleted = starts.join(_distinct_edges(edges), "edge").select("id", "back", "at", "node")
+    replaced = starts.join(open_edges, "edge").select("id", "back", "at", F.explode("nodes").alias("node"))
+    # The edge of no letters after a deleted last one leads back to its own node.
+    last = places.where(at == length - 1).select("id", "back", "at", here.alias("node"))
+    states = deleted.unionByName(replaced).unionByName(last).join(paths, ["id", "back"])
+    states = checkpointed(states.where(F.col("node") != own).select("id", "node", "path", end.alias("at")))
+
+    done = []
     while True:
-        done.append(states.where("rest = ''").select("word", "node"))
-        states = states.where("rest != ''")
+        done.append(states.where(at == length).select("id", "node"))
+        states = states.where(at < length)
         if states.isEmpty():
             break
-        states = checkpointed(_ahead(states).join(edges, ["size", "node", "label"]).select(
-            "word", F.col("child").alias("node"), _from(F.col("rest"), F.col("size")).alias("rest")))
-    ends = paths.select(F.col("word").alias("near"), _node(F.col("path")).alias("node"))
-    found = reduce(DataFrame.unionByName, done).join(ends, "node").where(F.levenshtein("word", "near") == 1).select("word", "near")
+        number, end = _edge(F.col("node"), path, at)
+        moved = states.select("id", "path", end.alias("at"), number.alias("edge"))
+        states = checkpointed(moved.join(_distinct_edges(later), "edge").select("id", "node", "path", "at"))
+    ends = paths.select(F.when(F.col("back"), F.reverse("path")).otherwise(path).alias("near"), _node(path).alias("node"))
+    found = reduce(DataFrame.unionByName, done).join(ends, "node").join(words, "id").where(F.levenshtein("word", "near") == 1).select("word", "near")
     return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
 
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("edge").agg(F.min("node").alias("node"))
+
+
 def group_variants(counts: DataFrame, times: int = 10) -> DataFrame:
     """(word, form, root, n, n_near, form_n) for every row of (word, n), words being distinct.
 

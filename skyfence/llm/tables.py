@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfence.session import checkpoint_dir
+from skyfence.session import checkpoint_dir, scratch_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +34,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as Parquet to a new folder below the shared checkpoint folder: smaller than a checkpoint, and as safe."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ship_file(spark: SparkSession, name: str, data: bytes) -> str:
     """Write `data` to the shared folder and have Spark bring it to every executor.
 
