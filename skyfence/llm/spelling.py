@@ -56,17 +56,17 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     """(word, near), both ways: all pairs of distinct words that differ by one inserted, deleted or replaced code point."""
     words = checkpointed(words.select("word").distinct())
     words = words.select(F.monotonically_increasing_id().alias("id"), "word")
-    paths = words.select("id", F.explode(F.array(F.lit(False), F.lit(True))).alias("back"), "word")
-    path, at = F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word")), F.col("at")
-    paths = paths.select("id", "back", path.alias("path"))
-    path, length = F.col("path"), F.length("path")
-    places = paths.select("*", F.explode(F.sequence(F.floor(length / 2).cast("int"), length - 1)).alias("at")).where(length > 0)
+    along = F.when(F.col("back") == 1, F.reverse("word")).otherwise(F.col("word")).alias("path")
+    paths = words.select("id", F.explode(F.array(F.lit(0), F.lit(1))).alias("back"), "word").select("id", "back", along)
+    path, at, length = F.col("path"), F.col("at"), F.length("path")
+    half = lambda size: F.floor((size + F.col("back")) / 2).cast("int")  # a middle letter is left to the first trie
+    places = paths.where(length > F.col("back")).select("*", F.explode(F.sequence(half(length), length - 1)).alias("at"))
     here = _node(F.substring(path, F.lit(1), at))
 
     # Edges by number, with the node they lead to; the open ones stand for one letter of any kind and those after it.
     number, end = _edge(here, path, at)
-    edges = places.select("at", length.alias("length"), number.alias("edge"), _node(F.substring(path, F.lit(1), end)).alias("node"))
-    later = edges.where(at >= F.floor(F.col("length") / 2) + STEP)
+    edges = places.select("back", "at", length.alias("length"), number.alias("edge"), _node(F.substring(path, F.lit(1), end)).alias("node"))
+    later = edges.where(at >= half(F.col("length")) + STEP)
     after, end = _edge(here, path, at + 1)
     own = _node(F.substring(path, F.lit(1), end))
     open_edges = places.select(after.alias("edge"), own.alias("node")).groupBy("edge").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
@@ -77,7 +77,7 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     replaced = starts.join(open_edges, "edge").select("id", "back", "at", F.explode("nodes").alias("node"))
     # The edge of no letters after a deleted last one leads back to its own node.
     last = places.where(at == length - 1).select("id", "back", "at", here.alias("node"))
-    states = deleted.unionByName(replaced).unionByName(last).join(paths, ["id", "back"])
+    states = deleted.unionByName(replaced).unionByName(last).join(words, "id").select("id", "back", "at", "node", along)
     states = checkpointed(states.where(F.col("node") != own).select("id", "node", "path", end.alias("at")))
 
     done = []
@@ -89,9 +89,11 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
         number, end = _edge(F.col("node"), path, at)
         moved = states.select("id", "path", end.alias("at"), number.alias("edge"))
         states = checkpointed(moved.join(_distinct_edges(later), "edge").select("id", "node", "path", "at"))
-    ends = paths.select(F.when(F.col("back"), F.reverse("path")).otherwise(path).alias("near"), _node(path).alias("node"))
+    ends = paths.select(F.when(F.col("back") == 1, F.reverse("path")).otherwise(path).alias("near"), _node(path).alias("node"))
     found = reduce(DataFrame.unionByName, done).join(ends, "node").join(words, "id").where(F.levenshtein("word", "near") == 1).select("word", "near")
-    return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+    # A replaced letter is found from both words, a deleted one only from the longer.
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return found.select(F.inline(F.when(F.length("word") == F.length("near"), F.slice(both, 1, 1)).otherwise(both))).distinct()
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
