@@ -19,7 +19,7 @@ CARD = r"[0-9]{13,18}"
 PHONE = r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}"
 ADDRESS = rf"(?:{OCTET}\.){{3}}{OCTET}"
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 FOUND = rf"(?<![A-Za-z0-9._%+-])(?:{EMAIL}|{ADDRESS}(?![0-9])|{DATE}(?![0-9])|{CARD}(?![0-9]))|{PHONE}(?![0-9])"
 #: Days of the calendar's 400-year cycle, as a product of two nearly equal numbers as far as it has them.
 CYCLE = (189, 773)
@@ -78,30 +78,34 @@ def _address(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    """A date within the same 400-year cycle from 1800 on; null for a date that is none."""
+    """Another date of the same 400-year cycle, counted from 1800; null for a date that is none or outside the years 200 to 9799."""
     days = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit("1800-01-01").cast("date"))
-    moved = permute(F.pmod(days, F.lit(CYCLE[0] * CYCLE[1])).cast("long"), *CYCLE, key)
-    return F.date_format(F.date_add(F.lit("1800-01-01").cast("date"), moved.cast("int")), "yyyy-MM-dd")
+    place = F.pmod(days, F.lit(CYCLE[0] * CYCLE[1]))
+    moved = days - place + permute(place.cast("long"), *CYCLE, key)
+    return F.when(value.between("0200", "9800"), F.date_format(F.date_add(F.lit("1800-01-01").cast("date"), moved.cast("int")), "yyyy-MM-dd"))
 
 
 def pseudonym(value: Column, key: Column) -> Column:
-    """The pseudonym of one found value; a value that is not valid stays."""
+    """The pseudonym of one found value; null if the value is not valid."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     email = F.concat(F.lit("user"), F.substring(F.sha2(F.concat_ws(":", key, F.lower(value)).cast("binary"), 256), 1, 16), F.regexp_extract(value, "@.*$", 0))
-    changed = (F.when(value.contains("@"), email).when(whole(PHONE), _phone(value, key)).when(whole(ADDRESS), _address(value, key))
-               .when(whole(DATE), _date(value, key)).when(whole(CARD) & (_luhn(value) % 10 == 0), _card(value, key)))
-    return F.coalesce(changed, value)
+    return (F.when(value.contains("@"), email).when(whole(PHONE), _phone(value, key)).when(whole(ADDRESS), _address(value, key))
+             .when(whole(DATE), _date(value, key)).when(whole(CARD) & (_luhn(value) % 10 == 0), _card(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """(doc_id, text, n_values) for every row: the text with pseudonyms, and how many values were found.  A null text stays null."""
+    """(doc_id, text, n_values) for every row: the text with pseudonyms, and how many values were replaced.
+
+    Values that are not valid stay and don't count.  A null text stays null, with no values.
+    """
     text = F.col("text")
     values = F.when(text.rlike(FOUND), F.regexp_extract_all(text, F.lit(FOUND), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    found = docs.select("doc_id", "text", values.alias("found"))
+    found = docs.select("doc_id", "text", F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, F.lit(key)).alias("new"))).alias("found"))
     gaps = F.split(text, FOUND)
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size("found")), "found", lambda gap, value: F.concat(gap, pseudonym(value, F.lit(key))))
+    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size("found")), "found", lambda gap, value: F.concat(gap, F.coalesce(value["new"], value["old"])))
     changed = F.concat(F.array_join(pairs, ""), F.element_at(gaps, -1))
-    return found.select("doc_id", F.when(F.size("found") > 0, changed).otherwise(text).alias("text"), F.size("found").cast("long").alias("n_values"))
+    n_values = F.size(F.filter("found", lambda v: v["new"].isNotNull())).cast("long")
+    return found.select("doc_id", F.when(F.size("found") > 0, changed).otherwise(text).alias("text"), n_values.alias("n_values"))
 
 
 def document_pseudonyms(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:

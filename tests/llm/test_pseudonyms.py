@@ -46,3 +46,20 @@ def test_what_is_not_valid_stays(spark):
 
 def test_addresses_keep_their_domain(spark):
     assert re.fullmatch(r"to user[0-9a-f]{16}@mail.example.com!", replaced(spark, "to Jo.Doe+x@mail.example.com!")[0])
+
+
+def test_very_long_domain(spark):
+    text = "x@a" + ".a" * 20_000
+    assert replaced(spark, text)[0].endswith("@a" + ".a" * 20_000)
+
+
+def test_dates_of_different_centuries_stay_different(spark):
+    moved = replaced(spark, "1624-05-01 2024-05-01 2424-05-01")[0].split()
+    assert 1400 <= int(moved[0][:4]) < 1800 <= int(moved[1][:4]) < 2200 <= int(moved[2][:4]) < 2600
+
+
+def test_only_replaced_values_count(documents):
+    found = pseudonyms.pseudonymise(documents([(1, "2023-02-30 4111111111111112 0001-01-01 2024-02-29"), (1, None), (None, "10.0.0.1"), (None, "10.0.0.1")]), "k")
+    assert found.columns == ["doc_id", "text", "n_values"]
+    assert sorted((r.doc_id or 0, r.n_values) for r in found.collect()) == [(0, 1), (0, 1), (1, 0), (1, 1)]
+    assert pseudonyms.pseudonymise(documents([]), "k").count() == 0
