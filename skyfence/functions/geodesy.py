@@ -1,17 +1,4 @@
-"""Point-to-geometry distance on the WGS84 ellipsoid, and point-in-polygon tests.
-
-Edges are great-circle arcs.  For each edge the nearest point to the probe is
-found with unit vectors (on the arc's interior, or at an end), placed on the
-ellipsoid, and the straight chord between the two Earth-centred positions is
-measured.  A short chord c is turned into a distance with 2R*asin(c/2R), R the
-mean Earth radius; below 10 km this differs from the ellipsoidal geodesic by
-under a millimetre.  For longer ones the geodesic to the nearest point is computed.
-
-Geometries are exploded into one row per edge (`explode_edges`), so that the
-per-edge arithmetic is ordinary column expressions that Spark compiles into
-whole-stage code; the least chord and the crossing count per (probe, geometry)
-pair are then plain aggregates.
-"""
+"""Constants of the WGS84 ellipsoid, edges of geometries, planar inside tests and areas."""
 
 from __future__ import annotations
 
@@ -29,213 +16,17 @@ MEAN_RADIUS = 6371008.8
 # no two points are closer than this radius times their angular separation.
 MIN_CURVATURE_RADIUS = WGS84_A * (1.0 - WGS84_E2)
 
-_NO_CHORD = 1.0e300
-# Up to this length (m), an arc of the mean radius is within a millimetre of the geodesic;
-# at any length, it is off by less than this share.
-SHORT_ARC = 10_000.0
-ARC_ERROR = 0.01
-
-
-def unit_vector(lon_deg: Column, lat_deg: Column) -> tuple[Column, Column, Column]:
-    lon, lat = F.radians(lon_deg), F.radians(lat_deg)
-    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
-
-
-def ecef_from_unit(ux: Column, uy: Column, uz: Column) -> tuple[Column, Column, Column]:
-    """Earth-centred position of the geodetic direction (ux, uy, uz) on the ellipsoid surface."""
-    n = F.lit(WGS84_A) / F.sqrt(F.lit(1.0) - F.lit(WGS84_E2) * uz * uz)
-    return n * ux, n * uy, n * F.lit(1.0 - WGS84_E2) * uz
-
-
-def chord_to_metres(chord2: Column) -> Column:
-    """Distance in metres from a squared chord between two surface positions."""
-    c = F.sqrt(F.greatest(chord2, F.lit(0.0)))
-    return F.lit(2.0 * MEAN_RADIUS) * F.asin(F.least(c / F.lit(2.0 * MEAN_RADIUS), F.lit(1.0)))
-
-
-def geodesic_metres(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
-    """Length (m) of the geodesic between two points on WGS84, by Vincenty's inverse formula.
-
-    NULL where the formula does not settle: points within about half a degree of opposite.
-    """
-    f, b = WGS84_F, WGS84_A * (1.0 - WGS84_F)
-
-    def let(value: Column, body):
-        return F.transform(F.array(value), body)[0]
-
-    def reduced(lat: Column) -> Column:
-        return F.atan(F.lit(1.0 - f) * F.tan(F.radians(lat)))
-
-    ends = F.struct(F.sin(reduced(lat1)).alias("s1"), F.cos(reduced(lat1)).alias("c1"), F.sin(reduced(lat2)).alias("s2"),
-                    F.cos(reduced(lat2)).alias("c2"), F.radians(lon2 - lon1).alias("dl"))
-
-    def arc(u: Column, lam: Column, body):
-        """Binds the arc for longitude difference `lam`: ss, cs (sine and cosine of its angle), sa, ca2 (azimuth), cm (middle)."""
-        ss = F.sqrt((u["c2"] * F.sin(lam)) ** 2 + (u["c1"] * u["s2"] - u["s1"] * u["c2"] * F.cos(lam)) ** 2)
-        cs = u["s1"] * u["s2"] + u["c1"] * u["c2"] * F.cos(lam)
-
-        def azimuth(v):
-            sa = F.when(v["ss"] == 0, 0.0).otherwise(u["c1"] * u["c2"] * F.sin(lam) / v["ss"])
-            return let(F.struct(v["ss"], v["cs"], sa.alias("sa"), (F.lit(1.0) - sa * sa).alias("ca2")), middle)
-
-        def middle(v):
-            cm = F.when(v["ca2"] < 1e-15, 0.0).otherwise(v["cs"] - F.lit(2.0) * u["s1"] * u["s2"] / v["ca2"])
-            return let(F.struct(v["ss"], v["cs"], v["sa"], v["ca2"], F.atan2(v["ss"], v["cs"]).alias("sigma"), cm.alias("cm")), body)
-
-        return let(F.struct(ss.alias("ss"), cs.alias("cs")), azimuth)
-
-    def improved(u: Column, lam: Column) -> Column:
-        def body(v):
-            c = F.lit(f / 16.0) * v["ca2"] * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * v["ca2"]))
-            bend = v["sigma"] + c * v["ss"] * (v["cm"] + c * v["cs"] * (F.lit(2.0) * v["cm"] ** 2 - 1.0))
-            return u["dl"] + (F.lit(1.0) - c) * F.lit(f) * v["sa"] * bend
-        return arc(u, lam, body)
-
-    def length(v: Column) -> Column:
-        u2 = v["ca2"] * F.lit((WGS84_A ** 2 - b ** 2) / b ** 2)
-        big = F.lit(1.0) + u2 / 16384.0 * (F.lit(4096.0) + u2 * (F.lit(-768.0) + u2 * (F.lit(320.0) - F.lit(175.0) * u2)))
-        k = u2 / 1024.0 * (F.lit(256.0) + u2 * (F.lit(-128.0) + u2 * (F.lit(74.0) - F.lit(47.0) * u2)))
-        m2 = v["cm"] ** 2
-        turn = k * v["ss"] * (v["cm"] + k / 4.0 * (v["cs"] * (F.lit(2.0) * m2 - 1.0)
-                              - k / 6.0 * v["cm"] * (F.lit(4.0) * v["ss"] ** 2 - 3.0) * (F.lit(4.0) * m2 - 3.0)))
-        return F.lit(b) * big * (v["sigma"] - turn)
-
-    def solve(u: Column) -> Column:
-        start = F.struct(u["dl"].alias("lam"), F.lit(1.0).alias("step"))
-
-        def advance(a: Column, _: Column) -> Column:
-            nxt = let(improved(u, a["lam"]), lambda n: F.struct(n.alias("lam"), F.abs(n - a["lam"]).alias("step")))
-            return F.when(a["step"] < 1e-13, a).otherwise(nxt)
-
-        settled = F.aggregate(F.sequence(F.lit(1), F.lit(40)), start, advance)
-        return let(settled, lambda a: F.when((a["step"] < 1e-11) & (F.abs(a["lam"]) <= math.pi), arc(u, a["lam"], length)))
-
-    # the shorter way round, so that the difference in longitude is at most 180 degrees
-    turned = F.pmod(lon2 - lon1 + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
-    return let(ends.withField("dl", F.radians(turned)), solve)
-
-
-def surface_metres(arc_m: Column, lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
-    """Distance on the ellipsoid between two points, given their arc from `chord_to_metres`: the arc itself if it is short."""
-    return F.when(arc_m <= F.lit(SHORT_ARC), arc_m).otherwise(F.coalesce(geodesic_metres(lon1, lat1, lon2, lat2), arc_m))
-
 
 def explode_edges(df: DataFrame, geom_col: str, keys: list[str]) -> DataFrame:
-    """One row per edge of every geometry, with the constants the distance and
-    inside tests need.
+    """(keys, part, x1, y1, x2, y2, ar): one row per edge of every geometry; `ar` marks polygon edges.
 
-    Polygon rings give their n-1 edges; a line gives its edges plus a zero-length
-    edge at its last vertex; a point gives one zero-length edge.  `ar` marks
-    polygon edges (used by inside tests).
+    A point gives one zero-length edge.
     """
     ring_edges = (
-        "transform(sequence(0, CASE WHEN p.dim = 2 THEN size(r) - 2 ELSE size(r) - 1 END), "
-        "i -> named_struct('x1', r[i].x, 'y1', r[i].y, "
-        "'x2', r[least(i + 1, size(r) - 1)].x, 'y2', r[least(i + 1, size(r) - 1)].y, "
-        "'ar', p.dim = 2))"
-    )
-    e = df.select(*keys, F.expr(f"flatten(transform(`{geom_col}`.parts, p -> flatten(transform(p.rings, r -> {ring_edges}))))").alias("__e"))
-    e = e.select(*keys, F.inline("__e"))
-    ax, ay, az = unit_vector(F.col("x1"), F.col("y1"))
-    bx, by, bz = unit_vector(F.col("x2"), F.col("y2"))
-    e = e.select(*keys, "x1", "y1", "x2", "y2", "ar",
-                 ax.alias("ax"), ay.alias("ay"), az.alias("az"), bx.alias("bx"), by.alias("by"), bz.alias("bz"))
-    # n = a x b, normalised; ca = u x a and cb = b x u bound the arc's interior.
-    nx = F.col("ay") * F.col("bz") - F.col("az") * F.col("by")
-    ny = F.col("az") * F.col("bx") - F.col("ax") * F.col("bz")
-    nz = F.col("ax") * F.col("by") - F.col("ay") * F.col("bx")
-    e = e.withColumn("__nn", F.sqrt(nx * nx + ny * ny + nz * nz))
-    e = e.withColumn("dg", F.col("__nn") < F.lit(1e-15))
-    safe = F.when(F.col("dg"), F.lit(1.0)).otherwise(F.col("__nn"))
-    e = e.withColumn("ux", F.when(F.col("dg"), 0.0).otherwise(nx / safe))
-    e = e.withColumn("uy", F.when(F.col("dg"), 0.0).otherwise(ny / safe))
-    e = e.withColumn("uz", F.when(F.col("dg"), 0.0).otherwise(nz / safe))
-    u = (F.col("ux"), F.col("uy"), F.col("uz"))
-    a = (F.col("ax"), F.col("ay"), F.col("az"))
-    b = (F.col("bx"), F.col("by"), F.col("bz"))
-    ca = _cross(u, a)
-    cb = _cross(b, u)
-    aex, aey, aez = ecef_from_unit(*a)
-    return e.select(
-        *keys, "x1", "y1", "x2", "y2", "ar", "dg", "ux", "uy", "uz",
-        ca[0].alias("cax"), ca[1].alias("cay"), ca[2].alias("caz"),
-        cb[0].alias("cbx"), cb[1].alias("cby"), cb[2].alias("cbz"),
-        aex.alias("aex"), aey.alias("aey"), aez.alias("aez"),
-        (F.col("ax") + F.col("bx")).alias("sx"), (F.col("ay") + F.col("by")).alias("sy"),
-        (F.col("az") + F.col("bz")).alias("sz"),
+        "transform(sequence(0, greatest(size(r) - 2, 0)), i -> named_struct('part', k, 'x1', r[i].x, 'y1', r[i].y, "
+        "'x2', r[least(i + 1, size(r) - 1)].x, 'y2', r[least(i + 1, size(r) - 1)].y, 'ar', p.dim = 2))"
     )
-
-
-def _cross(a, b):
-    return (a[1] * b[2] - a[2] * b[1], a[2] * b[0] - a[0] * b[2], a[0] * b[1] - a[1] * b[0])
-
-
-def with_probe_constants(df: DataFrame, lon: str, lat: str) -> DataFrame:
-    """Add the per-probe constants used by `edge_chord2` and `edge_crosses_north`."""
-    ux, uy, uz = unit_vector(F.col(lon), F.col(lat))
-    df = df.withColumn("pux", ux).withColumn("puy", uy).withColumn("puz", uz)
-    ex, ey, ez = ecef_from_unit(F.col("pux"), F.col("puy"), F.col("puz"))
-    df = df.withColumn("pex", ex).withColumn("pey", ey).withColumn("pez", ez)
-    df = df.withColumn("pcl", F.cos(F.radians(F.col(lon)))).withColumn("psl", F.sin(F.radians(F.col(lon))))
-    return df
-
-
-def _field(prefix: str, name: str) -> Column:
-    return F.col(f"{prefix}{name}")
-
-
-def with_edge_chord2(df: DataFrame, out: str = "c2") -> DataFrame:
-    """Add the squared chord (m^2) from the probe to the nearest point of the edge, and that point (near_lon, near_lat).
-
-    The nearest point is the projection of the probe onto the edge's great
-    circle when that falls inside the arc, else the start vertex (every vertex
-    starts some edge, and line ends carry a zero-length edge).  Positions are
-    subtracted component by component, which keeps short chords precise.  The
-    arithmetic is staged over a few projections so that each generated method
-    stays small enough for whole-stage code generation.
-    """
-    c = F.col
-    df = df.withColumn("__s", c("pux") * c("ux") + c("puy") * c("uy") + c("puz") * c("uz"))
-    df = df.withColumn("__in", ~c("dg")
-                       & ((c("pux") * c("cax") + c("puy") * c("cay") + c("puz") * c("caz")) >= 0)
-                       & ((c("pux") * c("cbx") + c("puy") * c("cby") + c("puz") * c("cbz")) >= 0)
-                       & (F.abs(c("__s")) < F.lit(1.0 - 1e-15)))
-    df = df.withColumn("__w", F.sqrt(F.greatest(F.lit(1.0) - c("__s") * c("__s"), F.lit(1e-300))))
-    df = df.withColumn("__qx", (c("pux") - c("__s") * c("ux")) / c("__w"))
-    df = df.withColumn("__qy", (c("puy") - c("__s") * c("uy")) / c("__w"))
-    df = df.withColumn("__qz", (c("puz") - c("__s") * c("uz")) / c("__w"))
-    df = df.withColumn("__n", F.lit(WGS84_A) / F.sqrt(F.lit(1.0) - F.lit(WGS84_E2) * c("__qz") * c("__qz")))
-    chord_q = ((c("__n") * c("__qx") - c("pex")) ** 2 + (c("__n") * c("__qy") - c("pey")) ** 2
-               + (c("__n") * F.lit(1.0 - WGS84_E2) * c("__qz") - c("pez")) ** 2)
-    chord_a = (c("aex") - c("pex")) ** 2 + (c("aey") - c("pey")) ** 2 + (c("aez") - c("pez")) ** 2
-    df = df.withColumn("__ca", chord_a).withColumn("__cq", F.when(c("__in"), chord_q).otherwise(F.lit(_NO_CHORD)))
-    df = df.withColumn(out, F.least("__ca", "__cq"))
-    inner = c("__cq") < c("__ca")
-    df = df.withColumn("near_lon", F.when(inner, F.degrees(F.atan2("__qy", "__qx"))).otherwise(c("x1")))
-    df = df.withColumn("near_lat", F.when(inner, F.degrees(F.asin("__qz"))).otherwise(c("y1")))
-    return df.drop("__ca", "__cq", "__s", "__in", "__w", "__qx", "__qy", "__qz", "__n")
-
-
-def edge_crosses_north(lon: str, edge_prefix: str = "", probe_prefix: str = "") -> Column:
-    """1 when the polygon edge crosses the probe's meridian north of the probe (great-circle edge), else 0.
-
-    Counting these crossings gives an even-odd inside test on the sphere for
-    polygons that do not contain a pole.  Longitudes use the half-open rule,
-    so a vertex on the meridian is counted once.
-    """
-    def e(n):
-        return _field(edge_prefix, n)
-
-    def p(n):
-        return _field(probe_prefix, n)
-
-    plon = F.col(lon)
-    spans = ((e("x1") <= plon) & (plon < e("x2"))) | ((e("x2") <= plon) & (plon < e("x1")))
-    spans = spans & (F.abs(e("x2") - e("x1")) < 180.0) & e("ar") & ~e("dg")
-    dz = e("ux") * p("pcl") + e("uy") * p("psl")
-    side = -e("uz") * p("pcl") * e("sx") - e("uz") * p("psl") * e("sy") + dz * e("sz")
-    sin_lat = F.signum(side) * dz / F.sqrt(e("uz") * e("uz") + dz * dz)
-    return F.when(spans & (sin_lat > p("puz")), F.lit(1)).otherwise(F.lit(0))
+    return df.select(*keys, F.expr(f"inline(flatten(transform(`{geom_col}`.parts, (p, k) -> flatten(transform(p.rings, r -> {ring_edges})))))"))
 
 
 def planar_crosses_east(px: Column, py: Column) -> Column:

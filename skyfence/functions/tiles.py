@@ -20,8 +20,6 @@ spatial-merge join, with a level per object so that tile counts stay small):
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,12 +109,18 @@ def widened_box(xmin: Column, ymin: Column, xmax: Column, ymax: Column, metres:
     return xmin - mlon, lo, xmax + mlon, hi
 
 
-def may_be_within(lon: Column, lat: Column, box: tuple[Column, Column, Column, Column], metres: Column) -> Column:
-    """False only if the point is farther than `metres` from everything in the box."""
-    xmin, ymin, xmax, ymax = widened_box(*box, metres)
-    slack = F.lit(1e-9)
-    east = F.pmod(lon - xmin + slack, F.lit(360.0))
-    return (lat >= ymin - slack) & (lat <= ymax + slack) & ((xmax - xmin >= 360.0) | (east <= xmax - xmin + slack * 2))
+def reach_degrees(lat: Column, metres: Column) -> tuple[Column, Column]:
+    """Degrees of longitude and latitude within which everything up to `metres` from a point at `lat` lies."""
+    up = F.least(F.degrees(metres * F.lit(_MARGIN_SAFETY) / F.lit(MIN_CURVATURE_RADIUS)) + F.lit(1e-9), F.lit(180.0))
+    ratio = F.sin(F.radians(F.least(up, F.lit(90.0)))) / F.greatest(F.cos(F.radians(lat)), F.lit(1e-12))
+    aside = F.when((F.abs(lat) + up >= 89.999) | (ratio >= 1.0), F.lit(360.0)).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) + F.lit(1e-9))
+    return aside, up
+
+
+def box_in_reach(lon: Column, lat: Column, aside: Column, up: Column, west: Column, south: Column, east: Column, north: Column) -> Column:
+    """False only if nothing in the box is in reach of the point; all in degrees."""
+    width = east - west + aside * 2
+    return (lat + up >= south) & (lat - up <= north) & ((width >= 360.0) | (F.pmod(lon + aside - west, F.lit(360.0)) <= width))
 
 
 def meeting_level(width: Column, height: Column, level: Column) -> Column:
@@ -152,10 +156,6 @@ def pieces(geom_col: str) -> Column:
     return F.when((g["xmax"] - g["xmin"]) > 180.0, part_boxes).otherwise(whole)
 
 
-def level_count() -> int:
-    return TOP_LEVEL + 1
-
-
 def tile_deg_py(level: int) -> float:
     return 360.0 / 2 ** (TOP_LEVEL - level)
 
@@ -164,14 +164,6 @@ def allowance_py(level: int) -> float:
     return tile_deg_py(level) * METRES_PER_TILE_DEGREE
 
 
-def max_levels_for(metres: float) -> int:
-    """Python twin of radius_level, for planning."""
-    base = allowance_py(0)
-    if metres <= base:
-        return 0
-    return min(TOP_LEVEL, math.ceil(math.log2(metres / base)))
-
-
 def segment_tiles(x1: Column, y1: Column, x2: Column, y2: Column, level: Column) -> Column:
     """array<struct<tx, ty>> of the tiles a straight segment passes through or touches at `level`.
 

@@ -2,32 +2,31 @@
 
 The service answers one (lat, long, rad) triple at a time; here every operator
 takes a table of requests.  Joins never compare all pairs: both sides are
-keyed by tiles (see `skyfence.functions.tiles`), then the surviving candidate
-pairs are joined to one row per geometry edge, and the exact test is an
-aggregate over those rows per (request, restriction) pair.
+keyed by tiles (see `skyfence.functions.tiles`).  For distances, the candidate pairs left
+are joined to the geometry's edges in runs of at most RUN, so that a shape with thousands
+of edges is measured only where it can be near or decide whether the point is inside.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyfence.functions import tiles
-from skyfence.functions.geodesy import (
-    ARC_ERROR,
-    chord_to_metres,
-    with_edge_chord2,
-    edge_crosses_north,
-    explode_edges,
-    planar_crosses_east,
-    planar_on_edge,
-    surface_metres,
-    with_probe_constants,
-)
+from skyfence.functions.distance import measure
+from skyfence.functions.geodesy import explode_edges, planar_crosses_east, planar_on_edge
 from skyfence.functions.geojson import with_geometry
 from skyfence.functions.numbers import parse_finite, parse_instant, strip_blank
 from skyfence.session import checkpoint_dir
 
+# Edges that are measured together, and edges held at once while measuring.
+RUN, MOST_EDGES = 64, 100_000
 
 # -- requests -------------------------------------------------------------------------------
 def dedupe_requests(requests: DataFrame) -> DataFrame:
@@ -81,20 +80,61 @@ def area_only(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col("g.kind").isin("Polygon", "MultiPolygon"))
 
 
-def geometry_edges(prepared: DataFrame, key: str = "restriction_id") -> DataFrame:
-    return explode_edges(prepared, "g", [key])
+def _runs_of(part: dict) -> Iterator[tuple]:
+    """(west, south, east, north, pole, edges) for each run of edges of one part of a geometry."""
+    rings = []
+    for ring in part["rings"]:
+        xy = np.array([(q["x"], q["y"]) for q in ring])
+        ends = xy[1:] if len(xy) > 1 else xy
+        edges = np.column_stack((xy[:len(ends)], ends, np.zeros(len(ends))))
+        around = np.sum((ends[:, 0] - edges[:, 0] + 180.0) % 360.0 - 180.0)
+        # a polygon's ring around a pole holds the pole that it lies nearer to
+        edges[0, 4] = part["dim"] == 2 and abs(around) > 180.0 and xy[:, 1].mean() > 0
+        rings.append(edges)
+    edges = np.concatenate(rings)
+    for k in range(0, len(edges), RUN):
+        run = edges[k:k + RUN]
+        x = run[:, [0, 2]]
+        wraps = np.abs(x).max() > 180.0 or np.ptp(x, axis=1).max() > 180.0
+        west, east = (-180.0, 180.0) if wraps else (x.min(), x.max())
+        yield west, run[:, [1, 3]].min(), east, run[:, [1, 3]].max(), bool(run[:, 4].any()), run.tobytes()
+
+
+def edge_runs(prepared: DataFrame, key: str = "restriction_id") -> DataFrame:
+    """(key, part, runs, area, west, south, east, north, pole, edges): each geometry's edges in runs of at most RUN.
+
+    `runs` counts the geometry's runs; south and north allow for the bowing of great circles;
+    edges holds x1, y1, x2, y2 and a pole count as packed doubles.
+    """
+    schema = T.StructType([prepared.schema[key], T.StructField("part", T.IntegerType()), T.StructField("runs", T.IntegerType()), T.StructField("area", T.BooleanType()),
+                           *(T.StructField(n, T.DoubleType()) for n in ("west", "south", "east", "north")), T.StructField("pole", T.BooleanType()), T.StructField("edges", T.BinaryType())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = to_arrow_schema(schema)
+        for batch in batches:
+            rows = []
+            for name, parts in zip(batch.column(key).to_pylist(), batch.column("parts").to_pylist()):
+                found = [(k, part["dim"] == 2, *run) for k, part in enumerate(parts) for run in _runs_of(part)]
+                rows += [(name, k, len(found), *run) for k, *run in found]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * len(arrow), arrow)], schema=arrow)
+
+    runs = prepared.select(key, "g.parts").mapInArrow(cut, schema)
+    south, north = tiles.bowed_lat_bounds(F.col("west"), F.col("south"), F.col("east"), F.col("north"))
+    return runs.withColumns({"south": south, "north": north})
 
 
 # -- distance joins -------------------------------------------------------------------------
 def distance_tiles(prepared: DataFrame, levels: DataFrame, key: str = "restriction_id") -> DataFrame:
-    """(key, level, meet, tx, ty, box): where probes of each level meet each geometry.
+    """(key, level, meet, tx, ty, west, south, east, north): where probes of each level meet each geometry.
 
     The tiles hold every point within the level's allowance of the geometry
     (great-circle bowing included).  There are at most 25 for a geometry and level,
     or for each part of a shape split at the 180 degree meridian.
     """
-    box = F.struct("g.xmin", "g.ymin", "g.xmax", "g.ymax").alias("box")
-    p = prepared.select(key, box, tiles.pieces("g").alias("pieces")).crossJoin(levels)
+    sides = [F.col(f"g.{n}") for n in ("xmin", "ymin", "xmax", "ymax")]
+    south, north = tiles.bowed_lat_bounds(*sides)
+    box = {"west": sides[0], "south": south, "east": sides[2], "north": north}
+    p = prepared.select(key, *[v.alias(n) for n, v in box.items()], tiles.pieces("g").alias("pieces")).crossJoin(levels)
     allowed = tiles.allowance_m(F.col("level"))
 
     def widened(b):
@@ -106,105 +146,92 @@ def distance_tiles(prepared: DataFrame, levels: DataFrame, key: str = "restricti
         b["xmax"] - b["xmin"], b["ymax"] - b["ymin"], F.col("level")))))
     found = F.array_distinct(F.flatten(F.transform("pieces", lambda b: tiles.box_tiles(
         b["xmin"], b["ymin"], b["xmax"], b["ymax"], F.col("meet")))))
-    return p.select(key, "box", "level", "meet", F.inline(found))
+    return p.select(key, *box, "level", "meet", F.inline(found))
+
+
+REACH = ["lon", "lat", "reach", "aside", "up"]
+
 
+def with_reach(probes: DataFrame, probe_key: str, lon: str, lat: str, metres) -> DataFrame:
+    """(probe_key, lon, lat, reach, aside, up): each point with its reach in metres and in degrees of longitude and latitude."""
+    p = probes.select(probe_key, F.col(lon).alias("lon"), F.col(lat).alias("lat"), metres.cast("double").alias("reach"))
+    aside, up = tiles.reach_degrees(F.col("lat"), F.col("reach"))
+    return p.withColumns({"aside": aside, "up": up})
 
-def near_pairs(probes: DataFrame, prepared: DataFrame, levels: DataFrame, probe_key: str, key: str,
-               lon: str, lat: str, radius: str) -> DataFrame:
-    """(probe_key, key, lon, lat, radius), each pair once, where the geometry's box may lie within the radius.
 
-    `probes` carry their level; `levels` lists the levels in use.
+def near_pairs(probes: DataFrame, prepared: DataFrame, levels: DataFrame, probe_key: str, key: str) -> DataFrame:
+    """(probe_key, key, REACH), each pair once, where the geometry's box may be in reach.
+
+    `probes` come from `with_reach` and carry their level; `levels` lists the levels in use.
     """
     gt = distance_tiles(prepared, levels, key)
     meets = F.broadcast(gt.select("level", "meet").distinct())  # at most 17 x 17 rows
-    pt = probes.select(probe_key, lon, lat, radius, "level").join(meets, "level")
-    pt = pt.withColumn("tx", tiles.tile_x(F.col(lon), F.col("meet"))).withColumn("ty", tiles.tile_y(F.col(lat), F.col("meet")))
-    box = tuple(F.col(f"box.{side}") for side in ("xmin", "ymin", "xmax", "ymax"))
+    pt = probes.join(meets, "level")
+    pt = pt.withColumn("tx", tiles.tile_x(F.col("lon"), F.col("meet"))).withColumn("ty", tiles.tile_y(F.col("lat"), F.col("meet")))
     cand = pt.join(gt, ["level", "meet", "tx", "ty"])
-    return cand.where(tiles.may_be_within(F.col(lon), F.col(lat), box, F.col(radius))).select(probe_key, key, lon, lat, radius)
+    return cand.where(tiles.box_in_reach(*[F.col(c) for c in ("lon", "lat", "aside", "up", "west", "south", "east", "north")])).select(probe_key, key, *REACH)
 
 
-def arc_distances(cand: DataFrame, edges: DataFrame, probe_key: str, key: str, lon: str, lat: str,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """Least distance (arc_m, within ARC_ERROR of the geodesic) of each candidate pair, and the geometry's nearest point.
+def exact_distances(cand: DataFrame, runs: DataFrame, probe_key: str = "request_id", key: str = "restriction_id") -> DataFrame:
+    """(probe_key, key, distance_m) of the candidate pairs (probe_key, key, REACH) within reach; zero inside polygons.
 
-    Zero when the point is inside a polygon (even-odd count of great-circle
-    edges crossing the meridian north of the point), else the arc of the least
-    chord to any edge.  `keep` names columns of the probe to carry along.
+    Most geometries are a single run, whose pairs are finished where they are measured.
+    Only those with more runs are aggregated, each part's crossings by themselves.
     """
-    c = with_probe_constants(cand, lon, lat)
-    j = with_edge_chord2(c.join(edges, key))
-    probe = list(dict.fromkeys([lon, lat, *keep]))
-    near = ["near_lon", "near_lat"]
-    j = j.select(probe_key, key, *probe, "c2", *near, edge_crosses_north(lon).alias("k"), F.col("ar"))
-    agg = j.groupBy(probe_key, key).agg(F.min("c2").alias("c2"), F.sum("k").alias("k"), F.max("ar").alias("ar"),
-                                        *[F.min_by(n, "c2").alias(n) for n in near], *[F.max(p).alias(p) for p in probe])
-    inside = F.col("ar") & (F.pmod(F.col("k"), F.lit(2)) == 1)
-    return agg.select(probe_key, key, *probe, *near, F.when(inside, F.lit(0.0)).otherwise(chord_to_metres(F.col("c2"))).alias("arc_m"))
-
-
-def with_distance(arcs: DataFrame, lon: str, lat: str) -> DataFrame:
-    """Add distance_m: the arc if it is short, else the geodesic to the nearest point."""
-    d = surface_metres(F.col("arc_m"), F.col(lon), F.col(lat), F.col("near_lon"), F.col("near_lat"))
-    # exploding one value keeps a later filter on it from computing it twice
-    return arcs.select("*", F.explode(F.array(d)).alias("distance_m"))
-
-
-def exact_distances(cand: DataFrame, edges: DataFrame, probe_key: str, key: str, lon: str, lat: str) -> DataFrame:
-    """(probe_key, key, distance_m) of every candidate pair."""
-    return with_distance(arc_distances(cand, edges, probe_key, key, lon, lat), lon, lat).select(probe_key, key, "distance_m")
+    c = F.col
+    near = tiles.box_in_reach(*[c(n) for n in ("lon", "lat", "aside", "up", "west", "south", "east", "north")])
+    decides = c("area") & (c("pole") | (c("lon").between(c("west"), c("east")) & (c("lat") <= c("north"))))
+    pairs = cand.join(runs, key).where(near | decides).select(probe_key, key, "part", "runs", "area", "lon", "lat", "reach", "edges")
+    schema = T.StructType([*pairs.select(probe_key, key, "part", "runs").schema, T.StructField("distance_m", T.DoubleType()), T.StructField("odd", T.BooleanType())])
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            step = max(1, MOST_EDGES // RUN)
+            for batch in (whole.slice(k, step) for k in range(0, whole.num_rows, step)):
+                packed = batch.column("edges").to_pylist()
+                lon, lat, reach = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("lon", "lat", "reach"))
+                metres, odd = measure(lon, lat, reach, np.frombuffer(b"".join(packed)).reshape(-1, 5), np.array([len(e) // 40 for e in packed]))
+                odd &= batch.column("area").to_numpy(zero_copy_only=False)
+                kept = pa.array(np.flatnonzero(odd | (metres < np.inf)))
+                columns = [batch.column(n) for n in (probe_key, key, "part", "runs")] + [pa.array(metres), pa.array(odd)]
+                yield pa.RecordBatch.from_arrays([x.take(kept) for x in columns], schema=to_arrow_schema(schema))
+
+    found = pairs.mapInArrow(measured, schema)
+    metres = F.when(c("odd"), 0.0).otherwise(c("distance_m")).alias("distance_m")
+    parts = found.where("runs > 1").groupBy(probe_key, key, "part").agg(F.min("distance_m").alias("distance_m"), (F.sum(c("odd").cast("int")) % 2 == 1).alias("odd"))
+    several = parts.select(probe_key, key, metres).groupBy(probe_key, key).agg(F.min("distance_m").alias("distance_m")).where(c("distance_m") < float("inf"))
+    return found.where("runs = 1").select(probe_key, key, metres).unionByName(several)
 
 
 def radius_join(probes: DataFrame, prepared: DataFrame, probe_key: str = "request_id", key: str = "restriction_id",
-                lon: str = "lon_deg", lat: str = "lat_deg", radius: str = "radius_m",
-                edges: DataFrame | None = None) -> DataFrame:
-    """(probe_key, key, distance_m) for every geometry within each probe's own radius.
-
-    Tiles give the candidates, a test of box distance thins them, and only the
-    pairs left are measured edge by edge.
-    """
-    p = probes.select(probe_key, lon, lat, radius).withColumn("level", tiles.radius_level(F.col(radius)))
-    cand = near_pairs(p, prepared, tiles.levels_in_use(p, "level"), probe_key, key, lon, lat, radius)
-    e = geometry_edges(prepared, key) if edges is None else edges
-    arcs = arc_distances(cand, e, probe_key, key, lon, lat, keep=(radius,))
-    d = with_distance(arcs.where(F.col("arc_m") <= F.col(radius) * (1.0 + ARC_ERROR)), lon, lat)
-    return d.where(F.col("distance_m") <= F.col(radius)).select(probe_key, key, "distance_m")
+                lon: str = "lon_deg", lat: str = "lat_deg", radius: str = "radius_m", runs: DataFrame | None = None) -> DataFrame:
+    """(probe_key, key, distance_m) for every geometry within each probe's own radius."""
+    p = with_reach(probes, probe_key, lon, lat, F.col(radius)).withColumn("level", tiles.radius_level(F.col("reach")))
+    cand = near_pairs(p, prepared, tiles.levels_in_use(p, "level"), probe_key, key)
+    return exact_distances(cand, edge_runs(prepared, key) if runs is None else runs, probe_key, key)
 
 
 def nearest(probes: DataFrame, prepared: DataFrame, probe_key: str = "request_id", key: str = "restriction_id",
-            lon: str = "lon_deg", lat: str = "lat_deg", checkpoint: bool = True) -> DataFrame:
+            lon: str = "lon_deg", lat: str = "lat_deg") -> DataFrame:
     """The closest geometry to every probe (ties by least key), at any distance.
 
-    The search widens by two levels at a time: at level L a probe only meets
-    geometries within the level's allowance, and a probe whose least arc is
-    safely within it is done, since every other geometry is farther.  Probes
-    still open go on, over at most nine steps that each cut lineage.  At the
-    end, geodesics decide between the geometries whose arcs are about as short.
+    The search widens by two levels at a time: at each, a probe meets every geometry within
+    the level's allowance.  A probe that finds one is done; the others go on, over
+    at most nine steps that each cut lineage.
     """
-    e = geometry_edges(prepared, key)
-    open_ = probes.select(probe_key, lon, lat)
-    if checkpoint:
-        e, open_ = e.checkpoint(), open_.checkpoint()
-    margin = 1.0 + 2 * ARC_ERROR
+    checkpoint_dir(probes.sparkSession)
+    runs, open_ = edge_runs(prepared, key).checkpoint(), probes.select(probe_key, lon, lat).checkpoint()
     found = None
     for level in range(0, tiles.TOP_LEVEL + 1, 2):
-        reach = tiles.allowance_py(level)
-        pt = open_.withColumn("level", F.lit(level)).withColumn("reach", F.lit(reach))
+        pt = with_reach(open_, probe_key, lon, lat, F.lit(tiles.allowance_py(level))).withColumn("level", F.lit(level))
         levels = F.broadcast(pt.sparkSession.range(1).select(F.lit(level).alias("level")))
-        cand = near_pairs(pt, prepared, levels, probe_key, key, lon, lat, "reach")
-        arcs = arc_distances(cand, e, probe_key, key, lon, lat)
-        arcs = arcs.withColumn("least", F.min("arc_m").over(Window.partitionBy(probe_key)))
-        best = arcs.where((F.col("least") * margin <= reach) & (F.col("arc_m") <= F.col("least") * margin)).drop("least")
-        if checkpoint:
-            best = best.checkpoint()
+        pairs = exact_distances(near_pairs(pt, prepared, levels, probe_key, key), runs, probe_key, key)
+        best = pairs.groupBy(probe_key).agg(F.min(F.struct("distance_m", key)).alias("b")).checkpoint()
         found = best if found is None else found.unionByName(best)
-        open_ = open_.join(best.select(probe_key), probe_key, "left_anti")
-        if checkpoint:
-            open_ = open_.checkpoint()
+        open_ = open_.join(best, probe_key, "left_anti").checkpoint()
         if open_.isEmpty():
             break
-    least = with_distance(found, lon, lat).groupBy(probe_key).agg(F.min(F.struct("distance_m", key)).alias("b"))
-    least = least.select(probe_key, F.col(f"b.{key}").alias(key), F.col("b.distance_m").alias("distance_m"))
+    least = found.select(probe_key, F.col(f"b.{key}").alias(key), F.col("b.distance_m").alias("distance_m"))
     return probes.select(probe_key).join(least, probe_key, "left")
 
 
@@ -224,7 +251,7 @@ def own_level_tiles(prepared: DataFrame, key: str = "restriction_id") -> DataFra
 
 def point_in_polygon_pairs(points: DataFrame, prepared_areas: DataFrame, probe_key: str = "request_id",
                            key: str = "restriction_id", lon: str = "lon_deg", lat: str = "lat_deg") -> DataFrame:
-    """(probe_key, key) where the point lies in the polygon (planar, boundary included, even-odd)."""
+    """(probe_key, key) where the point lies in some part of the polygon (planar, boundary included, even-odd)."""
     gt = own_level_tiles(prepared_areas, key)
     levels = tiles.levels_in_use(gt, "level")
     pts = points.select(probe_key, lon, lat).crossJoin(levels)
@@ -233,12 +260,12 @@ def point_in_polygon_pairs(points: DataFrame, prepared_areas: DataFrame, probe_k
     cand = cand.where((F.col(lon) >= F.col("gxmin")) & (F.col(lon) <= F.col("gxmax"))
                       & (F.col(lat) >= F.col("gymin")) & (F.col(lat) <= F.col("gymax")))
     cand = cand.select(probe_key, key, lon, lat)
-    e = explode_edges(prepared_areas, "g", [key]).select(key, "x1", "y1", "x2", "y2", "ar")
+    e = explode_edges(prepared_areas, "g", [key]).where("ar")
     j = cand.join(e, key)
     px, py = F.col(lon), F.col(lat)
-    j = j.select(probe_key, key, planar_crosses_east(px, py).alias("k"), planar_on_edge(px, py).alias("on"))
-    agg = j.groupBy(probe_key, key).agg(F.sum("k").alias("k"), F.max("on").alias("on"))
-    return agg.where(F.col("on") | (F.pmod(F.col("k"), F.lit(2)) == 1)).select(probe_key, key)
+    j = j.select(probe_key, key, "part", planar_crosses_east(px, py).alias("k"), planar_on_edge(px, py).alias("on"))
+    agg = j.groupBy(probe_key, key, "part").agg(F.sum("k").alias("k"), F.max("on").alias("on"))
+    return agg.where(F.col("on") | (F.pmod(F.col("k"), F.lit(2)) == 1)).select(probe_key, key).distinct()
 
 
 # -- vertical and time filters --------------------------------------------------------------

@@ -4,9 +4,10 @@ import json
 import math
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from skyfence.functions.geodesy import geodesic_metres
+from skyfence.functions.distance import geodesic_metres, unit
 from skyfence.operators import lookup as L
 from skyfence.sources.tables import Tables
 
@@ -48,9 +49,10 @@ def test_radius_join_equals_all_pairs(spark, data_dir):
     prepared = L.stored_geometries(t.restrictions)
     fast = {(r["request_id"], r["restriction_id"]) for r in L.radius_join(v, prepared).collect()}
     # every pair, without tiles (small data only)
-    cand = v.select("request_id", "lat_deg", "lon_deg", "radius_m").crossJoin(prepared.select("restriction_id"))
-    d = L.exact_distances(cand, L.geometry_edges(prepared), "request_id", "restriction_id", "lon_deg", "lat_deg")
-    d = d.join(cand.select("request_id", "restriction_id", "radius_m"), ["request_id", "restriction_id"])
+    cand = L.with_reach(v, "request_id", "lon_deg", "lat_deg", F.lit(4e7)).crossJoin(prepared.select("restriction_id"))
+    d = L.exact_distances(cand, L.edge_runs(prepared))
+    assert d.count() == cand.count()
+    d = d.join(v.select("request_id", "radius_m"), "request_id")
     rows = d.collect()
     slow = {(r["request_id"], r["restriction_id"]) for r in rows if r["distance_m"] <= r["radius_m"]}
     near = {(r["request_id"], r["restriction_id"]) for r in rows if abs(r["distance_m"] - r["radius_m"]) < 0.01}
@@ -63,8 +65,8 @@ def test_nearest_equals_all_pairs(spark, data_dir):
     v = L.valid_requests(t.lookup_requests)
     prepared = L.stored_geometries(t.restrictions)
     fast = {r["request_id"]: (r["restriction_id"], r["distance_m"]) for r in L.nearest(v, prepared).collect()}
-    cand = v.select("request_id", "lat_deg", "lon_deg").crossJoin(prepared.select("restriction_id"))
-    d = L.exact_distances(cand, L.geometry_edges(prepared), "request_id", "restriction_id", "lon_deg", "lat_deg")
+    cand = L.with_reach(v, "request_id", "lon_deg", "lat_deg", F.lit(4e7)).crossJoin(prepared.select("restriction_id"))
+    d = L.exact_distances(cand, L.edge_runs(prepared))
     best = d.groupBy("request_id").agg(F.min(F.struct("distance_m", "restriction_id")).alias("b")).collect()
     for r in best:
         rid, dist = fast[r["request_id"]]
@@ -75,9 +77,52 @@ def test_geodesics_of_known_length(spark):
     # quarter meridian, a third of the equator, and the worked example of Vincenty's paper's formula on WGS84 (Flinders Peak - Buninyong)
     rows = [(0.0, 0.0, 0.0, 90.0, 10001965.729), (0.0, 0.0, 120.0, 0.0, 6378137.0 * math.pi * 2 / 3), (170.0, 0.0, -170.0, 0.0, 6378137.0 * math.pi / 9),
             (144.42486788888888, -37.95103341666667, 143.92649552777777, -37.65282113888889, 54972.271)]
-    df = spark.createDataFrame(rows, "a double, b double, c double, d double, metres double")
-    for r in df.select("metres", geodesic_metres(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("got")).collect():
-        assert abs(r["got"] - r["metres"]) < 0.01
+    # from pole to pole, and between opposite points of the equator the way over a pole
+    rows += [(0.0, -90.0, 0.0, 90.0, 2 * 10001965.729), (0.0, 0.0, 180.0, 0.0, 2 * 10001965.729)]
+    *ends, metres = np.array(rows).T
+    assert np.abs(geodesic_metres(*ends) - metres).max() < 0.01
+
+
+def ring(n, lon, lat, size):
+    """A closed ring of n edges around a point."""
+    turns = [2 * math.pi * k / n for k in range(n)] + [0.0]
+    return [[lon + size * math.cos(t), lat + size * math.sin(t)] for t in turns]
+
+
+def joined(spark, shapes, points, join=L.radius_join):
+    r = restriction_rows(spark, [(k, json.dumps({"type": t, "coordinates": c})) for k, (t, c) in enumerate(shapes)])
+    return {(x[0], x[1]): x[-1] for x in join(probes(spark, points), L.prepare_geometries(r)).collect()}
+
+
+def test_areas_around_a_pole(spark):
+    north, south = ([[[0, s * 85], [120, s * 85], [-120, s * 85], [0, s * 85]]] for s in (1, -1))
+    holed = [north[0], ring(12, 0, 89.9, 0.01), [[0, 88], [-120, 88], [120, 88], [0, 88]]]
+    found = joined(spark, [("Polygon", north), ("Polygon", south), ("Polygon", holed)], [(1, 89.0, 10.0, 5.0), (2, -89.0, 77.0, 5.0), (3, 90.0, 0.0, 5.0), (4, 70.0, 0.0, 5.0), (5, 86.0, -3.0, 5.0)])
+    assert set(found) == {(1, 0), (2, 1), (3, 0), (5, 0), (5, 2)} and set(found.values()) == {0.0}
+
+
+def test_overlapping_parts_both_cover(spark):
+    parts = [[ring(4, 0, 0, 1)], [ring(4, 0.5, 0, 1)], [ring(200, 9, 9, 1)]]
+    points = [(1, 0.0, 0.2, 1.0), (2, 0.0, -0.9, 1.0), (3, 0.0, 3.0, 1.0), (4, 9.3, 9.3, 1.0)]
+    assert joined(spark, [("MultiPolygon", parts)], points) == {(1, 0): 0.0, (2, 0): 0.0, (4, 0): 0.0}
+    assert set(joined(spark, [("MultiPolygon", parts)], points, L.point_in_polygon_pairs)) == {(1, 0), (2, 0), (4, 0)}
+
+
+def test_distances_equal_those_to_many_points_of_the_edges(spark):
+    shapes = [("Polygon", [ring(500, 20, 50, 0.3)]), ("LineString", [[19, 49], [21, 49.5], [21, 52]]), ("Polygon", [[[10, 40], [12, 40], [12, 44], [10, 40]]]), ("Point", [20, 50.4])]
+    points = [(1, 50.5, 20.5, 3e5), (2, 49.2, 19.9, 3e5), (3, 42.3, 10.9, 3e5), (4, 50.31, 20.02, 3e5)]
+    found = joined(spark, shapes, points)
+    for (request, shape), metres in found.items():
+        kind, c = shapes[shape]
+        path = np.array([c] if kind == "Point" else c if kind == "LineString" else c[0], float)
+        u = unit(*path.T)
+        t = np.linspace(0, 1, 4001)
+        dense = np.concatenate([np.outer(a, 1 - t) + np.outer(b, t) for a, b in zip(u.T, u.T[1:])], 1) if len(path) > 1 else u
+        lon, lat = np.degrees(np.arctan2(dense[1], dense[0])), np.degrees(np.arctan2(dense[2], np.hypot(dense[0], dense[1])))
+        _, y, x, _ = points[request - 1]
+        least = geodesic_metres(np.full(len(lon), x), np.full(len(lon), y), lon, lat).min()
+        assert abs(metres - least) < 0.01 or metres == 0.0
+    assert len(found) > 8 and all(found[k] > 0 for k in [(1, 0), (3, 2), (4, 0)])
 
 
 def test_tiles_of_any_geometry_are_few(spark):
