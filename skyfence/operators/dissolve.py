@@ -7,7 +7,8 @@ pairwise:
 
 1. Every cell ring is oriented (shells anticlockwise, holes clockwise) and
    cut into directed edges; positions are snapped to integers of 1e-9 degrees.
-   Rectangles that overlap get each other's borders as inner lines, run both ways.
+   Groups with other shapes than grid cells, which may overlap in any way, are first
+   cut into pieces that don't (see `skyfence.operators.areas`); pieces then stand for cells.
 2. Edges on one horizontal or vertical line are split at every breakpoint of
    that line, giving elementary segments shared exactly by neighbours.
 3. A segment is on the union's boundary when the group's cells cover it from
@@ -33,13 +34,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfence.functions import tiles
 from skyfence.functions.geojson import with_geometry
+from skyfence.operators.areas import SNAP, covering_pieces, piece_edges
 from skyfence.operators.components import connected_components
 from skyfence.session import checkpoint_dir
 
-# Positions are compared as integers of this many units per degree (1e-9 degree).
-SNAP = 1_000_000_000
+# Grid cells to a degree (30 arc seconds each), and how far a cell's border may be off the grid, in units of 1e-9 degree.
+CELLS_PER_DEGREE, OFF_GRID = 120, 10
 GROUP_COLS = ["airport_ids", "max_height", "unit"]
 
 # Failure reasons of a cell shape, in the order they are checked.
@@ -74,23 +75,18 @@ def _lenient_ok_sql(text: str) -> str:
 
 
 def ring_crosses_itself_sql(r: str) -> str:
-    """True when two non-adjacent edges of closed ring `r` (array of x/y structs) meet."""
+    """True when two non-adjacent edges of closed ring `r` (array of x/y structs) cross; touching or repeated positions are no crossing."""
     n = f"(size({r}) - 1)"
 
     def orient(a, b, c):
         return f"signum(({b}.x - {a}.x) * ({c}.y - {a}.y) - ({b}.y - {a}.y) * ({c}.x - {a}.x))"
 
-    def on_seg(a, b, c):
-        return (f"(least({a}.x, {b}.x) <= {c}.x AND {c}.x <= greatest({a}.x, {b}.x) AND "
-                f"least({a}.y, {b}.y) <= {c}.y AND {c}.y <= greatest({a}.y, {b}.y))")
-
     p1, p2, p3, p4 = f"{r}[i]", f"{r}[i + 1]", f"{r}[j]", f"{r}[j + 1]"
     d1, d2, d3, d4 = orient(p3, p4, p1), orient(p3, p4, p2), orient(p1, p2, p3), orient(p1, p2, p4)
-    meet = (f"(({d1} * {d2} < 0 AND {d3} * {d4} < 0) OR ({d1} = 0 AND {on_seg(p3, p4, p1)}) OR "
-            f"({d2} = 0 AND {on_seg(p3, p4, p2)}) OR ({d3} = 0 AND {on_seg(p1, p2, p3)}) OR ({d4} = 0 AND {on_seg(p1, p2, p4)}))")
+    cross = f"({d1} * {d2} < 0 AND {d3} * {d4} < 0)"
     adjacent = f"(j = i + 1 OR (i = 0 AND j = {n} - 1))"
     return (f"({n} >= 3 AND exists(sequence(0, {n} - 1), i -> exists(sequence(0, {n} - 1), j -> "
-            f"j > i AND NOT {adjacent} AND {meet})))")
+            f"j > i AND NOT {adjacent} AND {cross})))")
 
 
 def shape_reason(cells: DataFrame) -> DataFrame:
@@ -139,45 +135,21 @@ def directed_edges(cells: DataFrame) -> DataFrame:
     return e.where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
 
 
-BOX = ["x0", "y0", "x1", "y1"]
-
-
-def rectangles(cells: DataFrame) -> DataFrame:
-    """(gid, grid_id, x0, y0, x1, y1): cells whose shape is an upright rectangle, in snapped integers."""
-    r = cells.where("size(g.parts) = 1 AND size(g.parts[0].rings) = 1").select("gid", "grid_id", F.expr(
-        f"transform(g.parts[0].rings[0], q -> named_struct('x', cast(round(q.x * {SNAP}) AS bigint), 'y', cast(round(q.y * {SNAP}) AS bigint)))").alias("r"))
-    r = r.select("gid", "grid_id", "r", *[F.expr(f"{f}(transform(r, q -> q.{c[0]}))").alias(c) for c, f in
-                                         zip(BOX, ("array_min", "array_min", "array_max", "array_max"))])
-    return r.where("forall(sequence(0, size(r) - 2), i -> (r[i].x = r[i + 1].x AND r[i].x IN (x0, x1)) OR "
-                   "(r[i].y = r[i + 1].y AND r[i].y IN (y0, y1)))").drop("r")
-
+def odd_groups(cells: DataFrame) -> DataFrame:
+    """(gid): groups that hold anything but single grid cells, which alone never overlap in part."""
+    snap = f"transform(g.parts[0].rings[0], q -> named_struct('x', cast(round(q.x * {SNAP}) AS bigint), 'y', cast(round(q.y * {SNAP}) AS bigint)))"
+    r = cells.select("gid", F.expr("size(g.parts) = 1 AND size(g.parts[0].rings) = 1").alias("single"), F.expr(snap).alias("r"),
+                     *[F.round(F.col(f"g.{c}") * SNAP).cast("long").alias(c) for c in ("xmin", "ymin", "xmax", "ymax")])
+    upright = F.expr("forall(sequence(0, size(r) - 2), i -> (r[i].x = r[i + 1].x AND r[i].x IN (xmin, xmax)) OR (r[i].y = r[i + 1].y AND r[i].y IN (ymin, ymax)))")
 
-def overlap_lines(cells: DataFrame) -> DataFrame:
-    """Edges, run both ways, along the borders of other rectangles of the group that pass through a rectangle.
+    def off(units):
+        """Distance from a whole number of cells, times CELLS_PER_DEGREE."""
+        rest = F.pmod(units * CELLS_PER_DEGREE, F.lit(SNAP))
+        return F.least(rest, F.lit(SNAP) - rest)
 
-    With them a border inside another cell is covered from both sides, so the
-    union loses it, and the two cells share a segment.  Different boxes are
-    compared once, however many cells have them.  They meet in tiles of the
-    larger box's level, where either covers at most 2 x 2.
-    """
-    cells = rectangles(cells)
-    boxes = cells.select("gid", *BOX).distinct()
-    x0, y0, x1, y1 = deg = [F.col(c) / F.lit(float(SNAP)) for c in BOX]
-    boxes = boxes.withColumn("own", tiles.own_level(x1 - x0, y1 - y0))
-    found = F.inline(tiles.box_tiles(*deg, F.col("level")))
-    large = boxes.withColumn("level", F.col("own")).select("gid", "level", *BOX, found)
-    other = [f"o{c}" for c in BOX]
-    small = boxes.join(tiles.levels_in_use(boxes, "own"), F.col("level") >= F.col("own")).select("gid", "level", *BOX, found)
-    small = small.toDF("gid", "level", *other, "tx", "ty")
-    pairs = large.join(small, ["gid", "level", "tx", "ty"]).where("x0 < ox1 AND ox0 < x1 AND y0 < oy1 AND oy0 < y1")
-    pairs = pairs.select("gid", *BOX, *other).unionByName(pairs.select("gid", *other, *BOX).toDF("gid", *BOX, *other))
-    upright = pairs.select("gid", *BOX, F.explode(F.array("ox0", "ox1")).alias("c")).where("x0 < c AND c < x1")
-    level = pairs.select("gid", *BOX, F.explode(F.array("oy0", "oy1")).alias("c")).where("y0 < c AND c < y1")
-    lines = upright.selectExpr("gid", *BOX, "c AS ax", "y0 AS ay", "c AS bx", "y1 AS by").unionByName(
-        level.selectExpr("gid", *BOX, "x0 AS ax", "c AS ay", "x1 AS bx", "c AS by")).distinct()
-    lines = cells.join(lines, ["gid", *BOX])
-    return lines.select("gid", "grid_id", F.expr(
-        "inline(array(named_struct('x1', ax, 'y1', ay, 'x2', bx, 'y2', by), named_struct('x1', bx, 'y1', by, 'x2', ax, 'y2', ay)))"))
+    on_grid = F.greatest(*[off(F.col(c)) for c in ("xmin", "ymin", "xmax", "ymax")]) <= OFF_GRID * CELLS_PER_DEGREE
+    one_cell = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")) * CELLS_PER_DEGREE < F.lit(SNAP * 3 // 2)
+    return r.where(~(F.col("single") & upright & on_grid & one_cell)).select("gid").distinct()
 
 
 def elementary_segments(edges: DataFrame) -> DataFrame:
@@ -368,6 +340,36 @@ def polygon_geom(rings_col: str, box_col: str) -> F.Column:
     )
 
 
+def labelled_by_cells(components: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Components of pieces named by their least cell: (grid_id, component, size) of the pieces, and of the cells.
+
+    components: those of the pieces; members: (shape, piece), one or more for each cell.
+    """
+    own = members.join(components.select(F.col("grid_id").alias("piece"), "component"), "piece").groupBy("shape").agg(F.min("component").alias("component"))
+    named = own.groupBy("component").agg(F.min("shape").alias("least"), F.count(F.lit(1)).alias("size"))
+    # a further part of a cell that is in another component has no cell of its own
+    pieces = components.drop("size").join(named, "component", "left").select("grid_id", F.coalesce("least", "component").alias("component"), F.coalesce("size", F.lit(0)).alias("size"))
+    return pieces, own.join(named, "component").select(F.col("shape").alias("grid_id"), F.col("least").alias("component"), "size")
+
+
+def outlines(spark: SparkSession, cover: DataFrame, components: DataFrame) -> DataFrame:
+    """(comp, rings, area_deg2, holes, box): the polygon around each component."""
+    return polygons(ring_rows(ring_order(successors(boundary_edges(cover, components)), spark)))
+
+
+def united_shapes(shapes: DataFrame) -> DataFrame:
+    """(gid, comp, rings, area_deg2, holes, box): the polygons that each group of shapes covers together.
+
+    shapes: gid, shape, parts.  Polygons that meet only at single points are separate.
+    """
+    pieces, _ = covering_pieces(shapes)
+    segments = elementary_segments(piece_edges(pieces)).checkpoint()
+    cover = segment_cover(segments).checkpoint()
+    components = cell_components(pieces.select(F.col("piece").alias("grid_id")), segments, cover).checkpoint()
+    groups = components.join(pieces.select("gid", F.col("piece").alias("grid_id")), "grid_id").groupBy(F.col("component").alias("comp")).agg(F.first("gid").alias("gid"))
+    return groups.join(outlines(shapes.sparkSession, cover, components), "comp")
+
+
 class Dissolve:
     """The lazy stages of one dissolve over a cell table and a link table."""
 
@@ -389,16 +391,24 @@ class Dissolve:
         if self._parts is None:
             checkpoint_dir(self.spark)
             m = self.members = self.members.checkpoint()
-            segs = elementary_segments(directed_edges(m).unionByName(overlap_lines(m))).checkpoint()
+            odd = odd_groups(m).checkpoint()
+            plain, members, edges = m, None, directed_edges(m)
+            nodes = m.select("grid_id", "gid")
+            if not odd.isEmpty():
+                plain = m.join(odd, "gid", "left_anti")
+                pieces, members = covering_pieces(m.join(odd, "gid").select("gid", F.col("grid_id").alias("shape"), "g.parts"))
+                edges = directed_edges(plain).unionByName(piece_edges(pieces))
+                nodes = plain.select("grid_id", "gid").union(pieces.select("piece", "gid"))
+            segs = elementary_segments(edges).checkpoint()
             cover = segment_cover(segs).checkpoint()
-            comps = cell_components(m, segs, cover).checkpoint()
-            edges = boundary_edges(cover, comps)
-            order = ring_order(successors(edges), self.spark)
-            polys = polygons(ring_rows(order))
-            groups = m.select("gid", "grid_id", *GROUP_COLS).join(comps, "grid_id")
-            info = groups.groupBy("component").agg(
-                F.first("gid").alias("gid"), F.count(F.lit(1)).alias("cells"),
-                *[F.first(c).alias(c) for c in GROUP_COLS])
+            comps = all_comps = cell_components(nodes, segs, cover).checkpoint()
+            if members is not None:
+                of_pieces, of_cells = labelled_by_cells(comps.join(plain, "grid_id", "left_anti"), members)
+                of_plain = comps.join(plain, "grid_id", "left_semi")
+                comps, all_comps = of_plain.unionByName(of_cells).checkpoint(), of_plain.unionByName(of_pieces).checkpoint()
+            polys = outlines(self.spark, cover, all_comps)
+            info = all_comps.join(nodes, "grid_id").groupBy("component").agg(F.first("gid").alias("gid"), F.greatest(F.first("size"), F.lit(1)).alias("cells"))
+            info = info.join(m.groupBy("gid").agg(*[F.first(c).alias(c) for c in GROUP_COLS]), "gid")
             parts = info.join(polys, info["component"] == polys["comp"]).drop("comp")
             self._comps = comps
             self._parts = parts.withColumnRenamed("component", "part_key").checkpoint()

@@ -127,3 +127,38 @@ def test_overlapping_cells_unite(spark):
     parts = {r["part_key"]: r for r in Dissolve(spark, c, lk).parts().collect()}
     found = {k: (r["cells"], round(r["area_deg2"] / D / D, 6), r["holes"], len(r["rings"][0]) - 1) for k, r in parts.items()}
     assert found == {1: (2, 1.75, 0, 8), 3: (3, 1.5, 0, 4), 6: (2, 9.0, 0, 4), 8: (2, 5.0, 0, 12)}
+
+
+def test_cells_of_any_form_unite(spark):
+    def polygon(*rings):
+        return json.dumps({"type": "Polygon", "coordinates": [[[-100 + x * D, 35 + y * D] for x, y in ring] for ring in rings]})
+
+    cells = [
+        (1, polygon([(0, 0), (4, 0), (0, 4), (0, 0)]), 100, "Feet"), (2, polygon([(4, 4), (0, 4), (4, 0), (4, 4)]), 100, "Feet"),  # two halves of a square
+        (3, square(1, 1), 100, "Feet"),  # hidden inside
+        (4, polygon([(10, 0), (14, 2), (10, 4), (10, 0)]), 100, "Feet"), (5, polygon([(14, 0), (14, 4), (10, 2), (14, 0)]), 100, "Feet"),  # two crossing wedges
+        (6, polygon([(20, 0), (26, 0), (26, 6), (20, 6), (20, 0)], [(21, 1), (21, 5), (25, 5), (25, 1), (21, 1)]), 100, "Feet"),  # a frame
+        (7, square(23, 3), 100, "Feet"),  # alone in the frame's hole
+        (8, square(0, 0), 200, "Feet"), (9, square(1, 0), 200, "Feet"),  # a group of plain cells
+    ]
+    c, lk = frames(spark, cells, [(g, 7) for g, *_ in cells])
+    d = Dissolve(spark, c, lk)
+    found = {r["part_key"]: (r["cells"], round(r["area_deg2"] / D / D, 4), r["holes"]) for r in d.parts().collect()}
+    # each wedge has an area of 8, and they share a rhombus of 4
+    assert found == {1: (3, 16.0, 0), 4: (2, 12.0, 0), 6: (1, 20.0, 1), 7: (1, 1.0, 0), 8: (2, 2.0, 0)}
+    assert {r["grid_id"]: r["component"] for r in d.components().collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, 9: 8}
+
+
+def test_only_rings_that_cross_themselves_fail(spark):
+    def polygon(ring):
+        return json.dumps({"type": "Polygon", "coordinates": [[[-100 + x * D, 35 + y * D] for x, y in ring]]})
+
+    cells = [
+        (1, polygon([(0, 0), (1, 0), (1, 0), (1, 1), (0, 1), (0, 0)]), 100, "Feet"),  # a repeated position
+        (2, polygon([(0, 0), (1, 1), (1, 0), (0, 1), (0, 0)]), 100, "Feet"),
+        (3, polygon([(0, 0), (2, 0), (1, 1), (2, 2), (0, 2), (1, 1), (0, 0)]), 100, "Feet"),  # two triangles that touch
+    ]
+    c, lk = frames(spark, cells, [(g, g) for g, *_ in cells])
+    d = Dissolve(spark, c, lk)
+    assert [tuple(r) for r in d.failed.collect()] == [([2], 1, "invalid_polygon")]
+    assert sorted((r["cells"], round(r["area_deg2"] / D / D, 6)) for r in d.parts().collect()) == [(1, 1.0), (1, 1.0), (1, 1.0)]
