@@ -93,7 +93,7 @@ def _snapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(gid, x, y, side, shape, edges): each shape's edges for every part of a tile that it may reach into.
 
-    Edges to the left are needed to tell what is covered, those above, below or to the right aren't.
+    Edges on either side are needed to tell what is covered; those above or below aren't.
     """
     names = ["gid", "x", "y", "side", "shape", "edges"]
     for batch in batches:
@@ -105,10 +105,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x_range, y_range = (range(max(t * TILE, int(lo.min()) // side * side), min((t + 1) * TILE, int(hi.max()) + 1), side) for t, lo, hi in ((tx, low_x, high_x), (ty, low_y, high_y)))
             for y in y_range:
                 level = edges[(low_y < y + side) & (high_y > y)]
-                for x in x_range:
-                    held = level[np.minimum(level[:, 0], level[:, 2]) < x + side]
-                    if len(held):
-                        rows.append((gid, x, y, side, shape, held.tobytes()))
+                if len(level):
+                    rows += [(gid, x, y, side, shape, level.tobytes()) for x in x_range]
             if len(rows) > 1000:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
                 rows = []
