@@ -62,14 +62,17 @@ def _at(edges: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.where(y == y2, x2, x1 + (y - y1) / (y2 - y1) * (x2 - x1))
 
 
-def _changes(edges: np.ndarray, heights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(slab, x, edge, step): where each part begins (1) or ceases (-1) to cover the middle line of each slab."""
-    low, high = heights[0], heights[-1]
-    first, last = (np.searchsorted(heights, np.clip(edges[:, c], low, high)) for c in (1, 3))
+def _middles(heights: np.ndarray) -> np.ndarray:
+    return (heights[:-1] + heights[1:]) / 2.0
+
+
+def _changes(edges: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(line, x, edge, step): where each part begins (1) or ceases (-1) to cover each of the level lines, given by ascending heights."""
+    first, last = (np.searchsorted(lines, edges[:, c]) for c in (1, 3))
     count = last - first
     edge = np.repeat(np.arange(len(edges)), count)
     slab = np.arange(len(edge)) - np.repeat(np.cumsum(count) - count - first, count)
-    x = _at(edges[edge], (heights[slab] + heights[slab + 1]) / 2.0)
+    x = _at(edges[edge], lines[slab])
     part, ring = edges[edge, 4], edges[edge, 5]
     order = np.lexsort((x, ring, part, slab))
     slab, x, edge, part, ring = (v[order] for v in (slab, x, edge, part, ring))
@@ -96,7 +99,7 @@ def common_area(a: np.ndarray, b: np.ndarray, least_width: float = 1e-10) -> flo
     near = (np.maximum(edges[:, 1], edges[:, 3]) > box[1]) & (np.minimum(edges[:, 1], edges[:, 3]) < box[3]) & (edges[:, 1] != edges[:, 3])
     edges, owner = _upward(edges[near]), owner[near]
     heights = np.unique(np.clip(np.concatenate((edges[:, 1], edges[:, 3], _crossings(edges), box[1::2])), box[1], box[3]))
-    slab, x, edge, step = _changes(edges, heights)
+    slab, x, edge, step = _changes(edges, _middles(heights))
     order = np.lexsort((-step, x, slab))
     slab, x, step, second = slab[order], x[order], step[order], owner[edge[order]] == 1
     both = (np.cumsum(np.where(second, 0, step)) > 0) & (np.cumsum(np.where(second, step, 0)) > 0)
@@ -121,7 +124,7 @@ def trapezoids(edges: np.ndarray, box: tuple[int, int, int, int]) -> tuple[np.nd
     with np.errstate(divide="ignore", invalid="ignore"):
         sides = np.concatenate([np.where((np.minimum(x1, x2) < s) & (np.maximum(x1, x2) > s), y1 + (s - x1) / (x2 - x1) * (y2 - y1), 0.0) for s in (0.0, width)])
     heights = np.unique(np.clip(np.rint(np.concatenate((y1, y2, _crossings(edges), sides, [0.0, height]))), 0.0, height))
-    slab, x, edge, step = _changes(edges, heights)
+    slab, x, edge, step = _changes(edges, _middles(heights))
     x = np.clip(x, 0.0, width)
     order = np.lexsort((-step, x, slab))
     slab, edge, step, part = slab[order], edge[order], step[order], edges[edge[order], 4].astype(np.int64)
@@ -142,3 +145,12 @@ def trapezoids(edges: np.ndarray, box: tuple[int, int, int, int]) -> tuple[np.nd
     part, held = part[wide[held]], (np.cumsum(wide) - 1)[held[wide[held]]]
     part, first = np.unique(part, return_index=True)
     return np.column_stack((y0, low + west, y1, high + west))[wide], np.column_stack((part, held[first]))
+
+
+def covered_stretches(edges: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(line, start, end): the stretches of each level line that the parts cover together."""
+    line, x, _, step = _changes(_upward(edges), lines)
+    order = np.lexsort((-step, x, line))
+    line, x, depth = line[order], x[order], np.cumsum(step[order])
+    opens, closes = np.flatnonzero((depth == 1) & (step[order] == 1)), np.flatnonzero(depth == 0)
+    return line[opens], x[opens], x[closes]

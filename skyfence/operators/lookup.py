@@ -23,6 +23,7 @@ from skyfence.functions.distance import measure
 from skyfence.functions.geodesy import explode_edges, planar_crosses_east, planar_on_edge
 from skyfence.functions.geojson import with_geometry
 from skyfence.functions.numbers import parse_finite, parse_instant, strip_blank
+from skyfence.operators.tile_index import LAST_LEVEL, point_tile, tile_index
 from skyfence.session import checkpoint_dir
 
 # Edges that are measured together, and edges held at once while measuring.
@@ -236,36 +237,26 @@ def nearest(probes: DataFrame, prepared: DataFrame, probe_key: str = "request_id
 
 
 # -- point in polygon (planar) --------------------------------------------------------------
-def own_level_tiles(prepared: DataFrame, key: str = "restriction_id") -> DataFrame:
-    """(key, level, tx, ty, box): each geometry at the one level that fits its largest piece."""
-    p = prepared.select(key, "g", F.explode(tiles.pieces("g")).alias("b"))
-    p = p.withColumn("plevel", tiles.own_level(F.col("b.xmax") - F.col("b.xmin"), F.col("b.ymax") - F.col("b.ymin")))
-    lv = p.groupBy(key).agg(F.max("plevel").alias("level"))
-    p = p.join(lv, key)
-    t = p.select(key, "level", F.col("g.xmin").alias("gxmin"), F.col("g.ymin").alias("gymin"),
-                 F.col("g.xmax").alias("gxmax"), F.col("g.ymax").alias("gymax"),
-                 F.explode(tiles.box_tiles(F.col("b.xmin"), F.col("b.ymin"), F.col("b.xmax"), F.col("b.ymax"), F.col("level"))).alias("t"))
-    return t.select(key, "level", F.col("t.tx").alias("tx"), F.col("t.ty").alias("ty"),
-                    "gxmin", "gymin", "gxmax", "gymax").distinct()
-
-
 def point_in_polygon_pairs(points: DataFrame, prepared_areas: DataFrame, probe_key: str = "request_id",
-                           key: str = "restriction_id", lon: str = "lon_deg", lat: str = "lat_deg") -> DataFrame:
-    """(probe_key, key) where the point lies in some part of the polygon (planar, boundary included, even-odd)."""
-    gt = own_level_tiles(prepared_areas, key)
-    levels = tiles.levels_in_use(gt, "level")
-    pts = points.select(probe_key, lon, lat).crossJoin(levels)
-    pts = pts.withColumn("tx", tiles.tile_x(F.col(lon), F.col("level"))).withColumn("ty", tiles.tile_y(F.col(lat), F.col("level")))
-    cand = pts.join(gt, ["level", "tx", "ty"])
-    cand = cand.where((F.col(lon) >= F.col("gxmin")) & (F.col(lon) <= F.col("gxmax"))
-                      & (F.col(lat) >= F.col("gymin")) & (F.col(lat) <= F.col("gymax")))
-    cand = cand.select(probe_key, key, lon, lat)
-    e = explode_edges(prepared_areas, "g", [key]).where("ar")
-    j = cand.join(e, key)
-    px, py = F.col(lon), F.col(lat)
+                           key: str = "restriction_id", lon: str = "lon_deg", lat: str = "lat_deg",
+                           index: DataFrame | None = None, last: int = LAST_LEVEL) -> DataFrame:
+    """(probe_key, key) where the point lies in some part of the polygon (planar, boundary included, even-odd).
+
+    `index` is a stored `tile_index` of the polygons; without one it is made here, down to level `last`.
+    Points in a tile wholly inside a polygon are answered by the index; others are tested against the edges.
+    """
+    kept = (tile_index(prepared_areas, key, last) if index is None else index).where("kept").select(key, "level", "tx", "ty", "inside")
+    pts = points.select(probe_key, F.col(lon).alias("__lon"), F.col(lat).alias("__lat")).crossJoin(tiles.levels_in_use(kept, "level"))
+    tx, ty = point_tile(F.col("__lon"), F.col("__lat"), F.col("level"))
+    cand = pts.withColumns({"tx": tx, "ty": ty}).join(kept, ["level", "tx", "ty"]).select(probe_key, key, "__lon", "__lat", "inside")
+    px, py = F.col("__lon"), F.col("__lat")
+    g = prepared_areas.select(key, *[F.col(f"g.{c}").alias(f"__{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
+    near = cand.where("NOT inside").join(g, key).where(px.between(F.col("__xmin"), F.col("__xmax")) & py.between(F.col("__ymin"), F.col("__ymax")))
+    j = near.select(probe_key, key, "__lon", "__lat").join(explode_edges(prepared_areas, "g", [key]).where("ar"), key)
     j = j.select(probe_key, key, "part", planar_crosses_east(px, py).alias("k"), planar_on_edge(px, py).alias("on"))
     agg = j.groupBy(probe_key, key, "part").agg(F.sum("k").alias("k"), F.max("on").alias("on"))
-    return agg.where(F.col("on") | (F.pmod(F.col("k"), F.lit(2)) == 1)).select(probe_key, key).distinct()
+    tested = agg.where(F.col("on") | (F.pmod(F.col("k"), F.lit(2)) == 1)).select(probe_key, key).distinct()
+    return cand.where("inside").select(probe_key, key).unionByName(tested)
 
 
 # -- vertical and time filters --------------------------------------------------------------

@@ -17,6 +17,8 @@ from skyfence.sources.tables import Tables, export_text, write_table
 # The stored zone table and its airport links; identity is a digest of height, unit and geometry.
 ZONES = ("zone_id long, run int, zone_key long, max_height int, unit string, xmin double, ymin double, xmax double, ymax double, "
          "geom string, identity string")
+# Last level of the tile index over zones, which are made of cells of 0.0083 degrees: tiles of 0.011.
+ZONE_LEVEL = 15
 ZONE_LINKS = "zone_id long, faa_id string"
 
 
@@ -142,7 +144,7 @@ def contained_cells(zones: DataFrame, cells: DataFrame, match_nulls: bool = Fals
         F.struct("grid_id", "i").alias("pkey"), F.col("q.x").alias("lon_deg"), F.col("q.y").alias("lat_deg"))
     npts = verts.select("grid_id", F.size("v").alias("n"))
     pz = prepared_zones(zones)
-    hits = L.point_in_polygon_pairs(pts, pz, probe_key="pkey", key="zone_key")
+    hits = L.point_in_polygon_pairs(pts, pz, probe_key="pkey", key="zone_key", last=ZONE_LEVEL)
     per = hits.groupBy(F.col("pkey.grid_id").alias("grid_id"), "zone_key").agg(F.count(F.lit(1)).alias("k"))
     inside = per.join(npts, "grid_id").where(F.col("k") == F.col("n")).select("zone_key", "grid_id")
     hz = pz.select("zone_key", F.col("max_height").alias("zh"), F.col("unit").alias("zu"))
@@ -189,7 +191,7 @@ def zones_at_point(spark: SparkSession, location: str) -> DataFrame:
     """Every valid request with the zones covering its point."""
     v = L.valid_requests(Tables(spark, location).lookup_requests)
     pz = prepared_zones(_zones(spark, location))
-    pairs = L.point_in_polygon_pairs(v, pz, key="zone_key")
+    pairs = L.point_in_polygon_pairs(v, pz, key="zone_key", last=ZONE_LEVEL)
     return pairs.join(pz.select("zone_key", "max_height", "unit"), "zone_key").select("request_id", "zone_key", "max_height", "unit")
 
 
