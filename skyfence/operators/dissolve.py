@@ -385,7 +385,7 @@ class Dissolve:
         on = [F.col(c).eqNullSafe(F.col(f"__g_{c}")) for c in GROUP_COLS]
         self.members = ok.join(gid, on).select("gid", "grid_id", *GROUP_COLS, "g")
         self._checked = False
-        self._parts = None
+        self._parts = self._zoned = None
 
     def stages(self):
         if self._parts is None:
@@ -422,18 +422,20 @@ class Dissolve:
         """One row per polygon of each group: group columns, part_key, cells, area_deg2, holes, box, rings."""
         return self.stages()
 
+    def _zone_parts(self) -> DataFrame:
+        """The parts with their zone_key: parts of any group with equal height, unit and geometry are one zone."""
+        if self._zoned is None:
+            p = self.parts().withColumn("same", F.sha2(F.to_json(F.struct("max_height", "unit", "rings")), 256))
+            keys = p.groupBy("same").agg(F.min("part_key").alias("zone_key"))
+            self._zoned = p.join(keys, "same").drop("same").checkpoint()
+        return self._zoned
+
+    def members_of_zones(self) -> DataFrame:
+        """(zone_key, grid_id): the cells that each zone is made of."""
+        parts = self._zone_parts().select("part_key", "zone_key")
+        return self.components().join(parts, F.col("component") == F.col("part_key")).select("zone_key", "grid_id")
+
     def zones(self) -> DataFrame:
-        """Parts of any group with equal height, unit and geometry merged: zone_key, cells, geometry."""
-        p = self.parts()
-        comps = self.components()
-        key = F.to_json(F.col("rings"))
-        p = p.withColumn("__gk", key)
-        zk = ["max_height", "unit", "__gk"]
-        z = p.groupBy(*zk).agg(F.min("part_key").alias("zone_key"), F.first("rings").alias("rings"),
-                               F.first("area_deg2").alias("area_deg2"), F.first("holes").alias("holes"),
-                               F.first("box").alias("box"))
-        pm = p.select("part_key", *zk).join(z.select(*zk, "zone_key"), [p[c].eqNullSafe(z[c]) for c in zk]).select(
-            "part_key", "zone_key")
-        cnt = comps.join(pm, comps["component"] == pm["part_key"]).groupBy("zone_key").agg(
-            F.countDistinct("grid_id").alias("cells"))
-        return z.join(cnt, "zone_key").drop("__gk")
+        """One row per zone: zone_key, max_height, unit, rings, area_deg2, holes, box, cells."""
+        zone = self._zone_parts().where("part_key = zone_key").select("zone_key", "max_height", "unit", "rings", "area_deg2", "holes", "box")
+        return zone.join(self.members_of_zones().groupBy("zone_key").agg(F.count(F.lit(1)).alias("cells")), "zone_key")

@@ -71,8 +71,12 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 
 def feature_texts(body):
-    """array<string> of the raw feature objects, NULL when the body is not a feature page."""
-    return F.from_json(body, "struct<features:array<string>>")["features"]
+    """array<string> of the raw feature objects, NULL when the body is not a feature page.
+
+    Read as the only element of an array, so that a body with anything after its document is no JSON.
+    """
+    pages = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<features:array<string>>>")
+    return F.when(F.size(pages) == 1, pages[0]["features"])
 
 
 def feature_count(body):
@@ -117,6 +121,18 @@ def explode_all_features(latest: DataFrame) -> DataFrame:
     return _with_feature_fields(feats)
 
 
+def fetched_features(pages: DataFrame) -> DataFrame:
+    """Features of every good page fetch, superseded ones too: page_offset, fetched_at, pos and the parsed fields.
+
+    A fetch is good if it holds features and none of them is bad.
+    """
+    fetches = pages.dropDuplicates(["page_offset", "fetched_at"])
+    feats = fetches.select("page_offset", "fetched_at", F.posexplode(feature_texts(F.col("body"))).alias("pos", "feature"))
+    checkpoint_dir(pages.sparkSession)
+    parsed = _with_feature_fields(feats).select("page_offset", "fetched_at", "pos", "object_id", "max_height", "unit", "reason").checkpoint()
+    return parsed.join(parsed.where("reason IS NOT NULL").select("page_offset", "fetched_at").distinct(), ["page_offset", "fetched_at"], "left_anti")
+
+
 def page_summary(latest: DataFrame, features: DataFrame) -> DataFrame:
     """Per latest page: features, bad_features and the least bad position."""
     counts = latest.select("page_offset", "fetched_at", "fetches", feature_count(F.col("body")).alias("features"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyfence.operators import lookup as L
 from skyfence.operators.dissolve import Dissolve, airport_sets, attach_sets, polygon_geojson_sql, polygon_geom
 from skyfence.operators.merge import assign_ids
+from skyfence.operators.tile_index import CELL_LEVEL
 from skyfence.plans.ingest import ingest
 from skyfence.session import checkpoint_dir, scratch_path
 from skyfence.sources.tables import Tables, export_text, write_table
@@ -17,8 +18,6 @@ from skyfence.sources.tables import Tables, export_text, write_table
 # The stored zone table and its airport links; identity is a digest of height, unit and geometry.
 ZONES = ("zone_id long, run int, zone_key long, max_height int, unit string, xmin double, ymin double, xmax double, ymax double, "
          "geom string, identity string")
-# Last level of the tile index over zones, which are made of cells of 0.0083 degrees: tiles of 0.011.
-ZONE_LEVEL = 15
 ZONE_LINKS = "zone_id long, faa_id string"
 
 
@@ -144,7 +143,7 @@ def contained_cells(zones: DataFrame, cells: DataFrame, match_nulls: bool = Fals
         F.struct("grid_id", "i").alias("pkey"), F.col("q.x").alias("lon_deg"), F.col("q.y").alias("lat_deg"))
     npts = verts.select("grid_id", F.size("v").alias("n"))
     pz = prepared_zones(zones)
-    hits = L.point_in_polygon_pairs(pts, pz, probe_key="pkey", key="zone_key", last=ZONE_LEVEL)
+    hits = L.point_in_polygon_pairs(pts, pz, probe_key="pkey", key="zone_key", last=CELL_LEVEL)
     per = hits.groupBy(F.col("pkey.grid_id").alias("grid_id"), "zone_key").agg(F.count(F.lit(1)).alias("k"))
     inside = per.join(npts, "grid_id").where(F.col("k") == F.col("n")).select("zone_key", "grid_id")
     hz = pz.select("zone_key", F.col("max_height").alias("zh"), F.col("unit").alias("zu"))
@@ -167,12 +166,8 @@ def build_zone_links(spark: SparkSession, location: str) -> DataFrame:
 def zone_contains_cell(spark: SparkSession, location: str) -> DataFrame:
     """Every (zone, cell) with the cell inside the zone at equal height and unit, and whether it is a member."""
     d = dissolve(spark, location)
-    z = d.zones()
-    inside = contained_cells(z, Tables(spark, location).grid_cells)
-    part_of = d.parts().select("part_key", "max_height", "unit", F.to_json("rings").alias("__gk"))
-    zk = z.select("zone_key", "max_height", "unit", F.to_json("rings").alias("__gk"))
-    pz = part_of.join(zk, [part_of[c].eqNullSafe(zk[c]) for c in ("max_height", "unit", "__gk")]).select("part_key", "zone_key")
-    members = d.components().join(pz, F.col("component") == F.col("part_key")).select("zone_key", "grid_id").withColumn("member", F.lit(True))
+    inside = contained_cells(d.zones(), Tables(spark, location).grid_cells)
+    members = d.members_of_zones().withColumn("member", F.lit(True))
     out = inside.join(members, ["zone_key", "grid_id"], "left")
     return out.select("zone_key", "grid_id", F.coalesce(F.col("member"), F.lit(False)).alias("member"))
 
@@ -191,7 +186,7 @@ def zones_at_point(spark: SparkSession, location: str) -> DataFrame:
     """Every valid request with the zones covering its point."""
     v = L.valid_requests(Tables(spark, location).lookup_requests)
     pz = prepared_zones(_zones(spark, location))
-    pairs = L.point_in_polygon_pairs(v, pz, key="zone_key", last=ZONE_LEVEL)
+    pairs = L.point_in_polygon_pairs(v, pz, key="zone_key", last=CELL_LEVEL)
     return pairs.join(pz.select("zone_key", "max_height", "unit"), "zone_key").select("request_id", "zone_key", "max_height", "unit")
 
 
