@@ -17,22 +17,25 @@ pairwise:
 4. Neighbour pairs give connected components (large-star / small-star).
 5. Boundary segments of a component are chained into rings: at a vertex with
    two ways out (cells touching at a corner) the sharpest right turn is taken,
-   so rings touch there but do not cross.  Each ring is labelled and ordered
-   by pointer doubling, O(log n) distributed rounds with a checkpoint each.
+   so rings touch there but do not cross.
 6. The anticlockwise ring of a component is its shell, the clockwise ones its
    holes.
 
 Every step is a DataFrame join or aggregate keyed by group, line, segment or
-component; only the finished ring of one zone is gathered into one row, as
-its GeoJSON value has to be.
+component; only the border of one zone is gathered in one place, as its
+GeoJSON value has to be.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyfence.functions.geojson import with_geometry
 from skyfence.operators.areas import SNAP, covering_pieces, piece_edges
@@ -222,9 +225,6 @@ def cell_components(cells: DataFrame, segments: DataFrame, cover: DataFrame) ->
 
 
 # -- rings ----------------------------------------------------------------------------------
-EDGE_ID = ["ax", "ay", "bx", "by"]
-
-
 def boundary_edges(cover: DataFrame, components: DataFrame) -> DataFrame:
     """Directed boundary edges (comp, ax, ay, bx, by), interior on the left."""
     b = cover.where((F.col("fwd") == 1) != (F.col("bwd") == 1))
@@ -237,95 +237,65 @@ def boundary_edges(cover: DataFrame, components: DataFrame) -> DataFrame:
     return b.join(comp, "first_cell").drop("first_cell")
 
 
-def successors(edges: DataFrame) -> DataFrame:
-    """(comp, id, succ): the next edge of each boundary edge; the sharpest right turn at shared vertices.
+def chained(starts: list[tuple[int, int]], ends: list[tuple[int, int]]) -> list[np.ndarray]:
+    """The rings of directed border edges, each from its least vertex on, without vertices on a straight line.
 
-    Chaining runs within one component, so two filled corners meeting at a
-    vertex are joined elsewhere and the two empty corners there are different
-    regions (a hole and the outside, or two holes).  Turning right keeps each
-    empty corner's ring apart: rings touch at the vertex but do not cross.
+    At a vertex with several ways out the sharpest right turn is taken.  Two filled
+    corners meeting there are joined elsewhere, so the two empty corners are different
+    regions (a hole and the outside, or two holes), whose rings touch but do not cross.
     """
-    e1 = edges.select("comp", F.struct(*EDGE_ID).alias("id"), "ax", "ay", "bx", "by")
-    e2 = edges.select("comp", F.col("ax").alias("bx"), F.col("ay").alias("by"), F.struct(*EDGE_ID).alias("succ"),
-                      F.col("bx").alias("cx"), F.col("by").alias("cy"))
-    j = e1.join(e2, ["comp", "bx", "by"])
-    d1x, d1y = (F.col("bx") - F.col("ax")).cast("double"), (F.col("by") - F.col("ay")).cast("double")
-    d2x, d2y = (F.col("cx") - F.col("bx")).cast("double"), (F.col("cy") - F.col("by")).cast("double")
-    turn = F.atan2(d1x * d2y - d1y * d2x, d1x * d2x + d1y * d2y)
-    j = j.withColumn("turn", turn)
-    return j.groupBy("comp", "id").agg(F.min_by("succ", "turn").alias("succ"))
-
-
-def _rounds(n: int) -> int:
-    return max(1, math.ceil(math.log2(max(n, 2))))
-
-
-def ring_order(succ: DataFrame, spark: SparkSession) -> DataFrame:
-    """(comp, id, ring, dist): ring label (least edge id of the cycle) and the
-    number of steps from each edge forward to the label edge.
-
-    Pointer doubling: after k rounds every edge knows the least id in the
-    window of its next 2**k edges and the offset where it first occurs.  Once
-    the window is as long as the ring, that is the ring's label and the
-    distance to it; the label edge has distance 0, its successor the largest.
-    """
-    checkpoint_dir(spark)
-    longest = succ.groupBy("comp").count().agg(F.max("count")).first()[0] or 1
-    cur = succ.select("comp", "id", F.col("succ").alias("ptr"), F.col("id").alias("ring"),
-                      F.lit(0).cast("long").alias("dist")).checkpoint()
-    for k in range(_rounds(int(longest))):
-        nxt = cur.select("comp", F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("ring").alias("ring2"),
-                         F.col("dist").alias("dist2"))
-        j = cur.join(nxt, ["comp", "ptr"])
-        left = F.col("ring") <= F.col("ring2")
-        cur = j.select("comp", "id", F.col("ptr2").alias("ptr"), F.least("ring", "ring2").alias("ring"),
-                       F.when(left, F.col("dist")).otherwise(F.col("dist2") + F.lit(2 ** k)).alias("dist")).checkpoint()
-    return cur.select("comp", "id", "ring", "dist")
-
-
-def ring_rows(order: DataFrame) -> DataFrame:
-    """(comp, ring, verts, area2): each ring's vertices (collinear ones removed, starting at its
-    least vertex, open) in snapped integers, and twice its signed area in square degrees."""
-    # Walk order: the label edge (distance 0) first, then falling distance.
-    key = F.when(F.col("dist") == 0, F.lit(None).cast("long")).otherwise(-F.col("dist"))
-    pts = order.select("comp", "ring", key.alias("k"), F.col("id.ax").alias("x"), F.col("id.ay").alias("y"))
-    r = pts.groupBy("comp", "ring").agg(F.sort_array(F.collect_list(F.struct(F.col("k"), "x", "y"))).alias("v"))
-    r = r.withColumn("v", F.expr("transform(v, q -> named_struct('x', q.x, 'y', q.y))"))
-    keep = ("filter(v, (q, i) -> ((cast(q.x - v[(i + size(v) - 1) % size(v)].x AS double)) * "
-            "(cast(v[(i + 1) % size(v)].y - q.y AS double)) - (cast(q.y - v[(i + size(v) - 1) % size(v)].y AS double)) * "
-            "(cast(v[(i + 1) % size(v)].x - q.x AS double))) != 0)")
-    r = r.withColumn("v", F.expr(keep))
-    rot = ("transform(sequence(0, size(v) - 1), i -> v[(i + array_position(v, array_min(v)) - 1) % size(v)])")
-    r = r.withColumn("v", F.expr(rot))
-    closed = "concat(v, array(v[0]))"
-    area2 = (f"aggregate(sequence(0, size(v) - 1), cast(0 as double), (s, i) -> s + "
-             f"(cast({closed}[i].x AS double) / {SNAP}) * (cast({closed}[i + 1].y AS double) / {SNAP}) - "
-             f"(cast({closed}[i + 1].x AS double) / {SNAP}) * (cast({closed}[i].y AS double) / {SNAP}))")
-    return r.select("comp", "ring", F.col("v").alias("verts"), F.expr(area2).alias("area2"))
-
-
-def polygons(rings: DataFrame) -> DataFrame:
-    """(comp, rings, area_deg2, holes, box): the shell (largest anticlockwise ring) and the holes of each component.
-
-    `rings` is the polygon's closed rings in degrees, shell first, holes in
-    order of their least vertex.
-    """
-    deg = f"transform(concat(verts, array(verts[0])), q -> named_struct('x', cast(q.x AS double) / {SNAP}, 'y', cast(q.y AS double) / {SNAP}))"
-    r = rings.select("comp", F.col("area2") > 0, "area2", "verts", F.expr(deg).alias("deg"))
-    r = r.toDF("comp", "shell", "area2", "verts", "deg")
-    agg = r.groupBy("comp").agg(
-        F.max_by(F.struct("deg", "area2"), F.when(F.col("shell"), F.col("area2"))).alias("s"),
-        F.sort_array(F.collect_list(F.when(~F.col("shell"), F.struct(F.col("verts")[0].alias("k"), "deg", "area2")))).alias("h"),
-    )
-    out = agg.select(
-        "comp",
-        F.concat(F.array(F.col("s.deg")), F.transform("h", lambda q: q["deg"])).alias("rings"),
-        ((F.col("s.area2") + F.aggregate("h", F.lit(0.0), lambda a, q: a + q["area2"])) / 2.0).alias("area_deg2"),
-        F.size("h").cast("int").alias("holes"),
-    )
-    box = ("named_struct('xmin', array_min(transform(rings[0], q -> q.x)), 'ymin', array_min(transform(rings[0], q -> q.y)), "
-           "'xmax', array_max(transform(rings[0], q -> q.x)), 'ymax', array_max(transform(rings[0], q -> q.y)))")
-    return out.withColumn("box", F.expr(box))
+    ways: dict[tuple[int, int], list[int]] = {}
+    for k, vertex in enumerate(starts):
+        ways.setdefault(vertex, []).append(k)
+
+    def onward(k: int) -> int:
+        (ax, ay), (bx, by) = starts[k], ends[k]
+
+        def turn(n: int) -> float:
+            cx, cy = ends[n][0] - bx, ends[n][1] - by
+            return math.atan2((bx - ax) * cy - (by - ay) * cx, (bx - ax) * cx + (by - ay) * cy)
+
+        out = ways[bx, by]
+        return out[0] if len(out) == 1 else min(out, key=turn)
+
+    seen, rings = [False] * len(starts), []
+    for first in range(len(starts)):
+        ring, k = [], first
+        while not seen[k]:
+            seen[k] = True
+            ring.append(starts[k])
+            k = onward(k)
+        if ring:
+            corners = [q for p, q, r in zip(ring[-1:] + ring, ring, ring[1:] + ring[:1]) if (q[0] - p[0]) * (r[1] - q[1]) != (q[1] - p[1]) * (r[0] - q[0])]
+            if corners:
+                least = corners.index(min(corners))
+                rings.append(np.array(corners[least:] + corners[:least]))
+    return rings
+
+
+def _outline(border: pa.Table) -> pa.Table:
+    """(comp, rings, area_deg2, holes, box) of one component: its shell, the greatest anticlockwise ring, and its clockwise holes."""
+    ax, ay, bx, by = (border.column(c).to_pylist() for c in ("ax", "ay", "bx", "by"))
+    found = []
+    for ring in chained(list(zip(ax, ay)), list(zip(bx, by))):
+        x, y = ((ring - ring[0]) / SNAP).T
+        found.append((float(np.sum(x * np.roll(y, -1) - np.roll(x, -1) * y)) / 2.0, ring))
+    shell = max(found, key=lambda r: r[0])
+    holes = sorted((r for r in found if r[0] < 0), key=lambda r: tuple(r[1][0]))
+    degrees = [np.concatenate((ring, ring[:1])) / SNAP for _, ring in (shell, *holes)]
+    (xmin, ymin), (xmax, ymax) = degrees[0].min(0).tolist(), degrees[0].max(0).tolist()
+    row = {"comp": border.column("comp")[0].as_py(), "rings": [[{"x": x, "y": y} for x, y in ring.tolist()] for ring in degrees],
+           "area_deg2": shell[0] + sum(area for area, _ in holes), "holes": len(holes), "box": {"xmin": xmin, "ymin": ymin, "xmax": xmax, "ymax": ymax}}
+    return pa.Table.from_pylist([row], schema=to_arrow_schema(OUTLINE))
+
+
+def _doubles(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, T.DoubleType()) for n in names])
+
+
+OUTLINE = T.StructType([
+    T.StructField("comp", T.LongType()), T.StructField("rings", T.ArrayType(T.ArrayType(_doubles("x", "y")))),
+    T.StructField("area_deg2", T.DoubleType()), T.StructField("holes", T.IntegerType()), T.StructField("box", _doubles("xmin", "ymin", "xmax", "ymax"))])
 
 
 def polygon_geojson_sql(rings: str) -> str:
@@ -352,9 +322,9 @@ def labelled_by_cells(components: DataFrame, members: DataFrame) -> tuple[DataFr
     return pieces, own.join(named, "component").select(F.col("shape").alias("grid_id"), F.col("least").alias("component"), "size")
 
 
-def outlines(spark: SparkSession, cover: DataFrame, components: DataFrame) -> DataFrame:
-    """(comp, rings, area_deg2, holes, box): the polygon around each component."""
-    return polygons(ring_rows(ring_order(successors(boundary_edges(cover, components)), spark)))
+def outlines(cover: DataFrame, components: DataFrame) -> DataFrame:
+    """(comp, rings, area_deg2, holes, box): the polygon around each component, as closed rings in degrees, shell first."""
+    return boundary_edges(cover, components).groupBy("comp").applyInArrow(_outline, OUTLINE)
 
 
 def united_shapes(shapes: DataFrame) -> DataFrame:
@@ -367,7 +337,7 @@ def united_shapes(shapes: DataFrame) -> DataFrame:
     cover = segment_cover(segments).checkpoint()
     components = cell_components(pieces.select(F.col("piece").alias("grid_id")), segments, cover).checkpoint()
     groups = components.join(pieces.select("gid", F.col("piece").alias("grid_id")), "grid_id").groupBy(F.col("component").alias("comp")).agg(F.first("gid").alias("gid"))
-    return groups.join(outlines(shapes.sparkSession, cover, components), "comp")
+    return groups.join(outlines(cover, components), "comp")
 
 
 class Dissolve:
@@ -406,7 +376,7 @@ class Dissolve:
                 of_pieces, of_cells = labelled_by_cells(comps.join(plain, "grid_id", "left_anti"), members)
                 of_plain = comps.join(plain, "grid_id", "left_semi")
                 comps, all_comps = of_plain.unionByName(of_cells).checkpoint(), of_plain.unionByName(of_pieces).checkpoint()
-            polys = outlines(self.spark, cover, all_comps)
+            polys = outlines(cover, all_comps)
             info = all_comps.join(nodes, "grid_id").groupBy("component").agg(F.first("gid").alias("gid"), F.greatest(F.first("size"), F.lit(1)).alias("cells"))
             info = info.join(m.groupBy("gid").agg(*[F.first(c).alias(c) for c in GROUP_COLS]), "gid")
             parts = info.join(polys, info["component"] == polys["comp"]).drop("comp")
