@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyfence.functions import scanline, tiles
+from skyfence.functions.geodesy import explode_edges
 from skyfence.session import checkpoint_dir
 
 # Positions are compared as integers of this many units per degree (1e-9 degree).
@@ -25,7 +27,7 @@ SNAP = 1_000_000_000
 TILE, TILE_EDGES, FINEST = 1 << 30, 2000, 12
 
 
-def lenient_parts(text: str):
+def lenient_parts(text: str) -> Column:
     """The parts of a Polygon or MultiPolygon in GeoJSON text whose positions are finite numbers; rings may be open.  Else null."""
     coordinates = f"get_json_object(`{text}`, '$.coordinates')"
     polygons = (f"CASE get_json_object(`{text}`, '$.type') WHEN 'Polygon' THEN array(from_json({coordinates}, 'array<array<array<double>>>')) "
@@ -55,8 +57,11 @@ def box_pairs(shapes: DataFrame, key: str) -> DataFrame:
     return pairs.where(corner).select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b"))
 
 
-def overlaps(prepared: DataFrame, key: str) -> DataFrame:
-    """(a, b, overlap_deg2), a < b: shapes (key, g) that share inner points, and the area they share in square degrees."""
+def shared_area(pairs: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """(a, b, shared_deg2): the area in square degrees that the two shapes of each pair (a, b) both cover.
+
+    a and b hold a key, named like the pairs' column, and the parts of its shape.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,14 +71,50 @@ def overlaps(prepared: DataFrame, key: str) -> DataFrame:
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shapes = [[np.frombuffer(e.as_py()).reshape(-1, 6) for e in batch.column(c)] for c in ("edges_a", "edges_b")]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(map(scanline.common_area, *shapes), pa.float64())], ["a", "b", "overlap_deg2"])
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(map(scanline.common_area, *shapes), pa.float64())], ["a", "b", "shared_deg2"])
 
-    kind = prepared.schema[key].dataType.simpleString()
-    edges = prepared.select(F.col(key).alias("key"), "g.parts").mapInArrow(packed, f"key {kind}, edges binary")
-    pairs = box_pairs(prepared.select(key, "g.xmin", "g.ymin", "g.xmax", "g.ymax"), key)
-    for side in ("a", "b"):
+    for side, shapes in (("a", a), ("b", b)):
+        kind = shapes.schema[side].dataType.simpleString()
+        edges = shapes.select(F.col(side).alias("key"), "parts").mapInArrow(packed, f"key {kind}, edges binary")
         pairs = pairs.join(edges.select(F.col("key").alias(side), F.col("edges").alias(f"edges_{side}")), side)
-    return pairs.select("a", "b", "edges_a", "edges_b").mapInArrow(measured, f"a {kind}, b {kind}, overlap_deg2 double").where("overlap_deg2 > 0")
+    pairs = pairs.select("a", "b", "edges_a", "edges_b")
+    return pairs.mapInArrow(measured, T.StructType([*pairs.select("a", "b").schema, T.StructField("shared_deg2", T.DoubleType())]))
+
+
+def overlaps(prepared: DataFrame, key: str) -> DataFrame:
+    """(a, b, overlap_deg2), a < b: shapes (key, g) that share inner points, and the area they share in square degrees."""
+    pairs = box_pairs(prepared.select(key, "g.xmin", "g.ymin", "g.xmax", "g.ymax"), key)
+    shapes = [prepared.select(F.col(key).alias(side), "g.parts") for side in ("a", "b")]
+    return shared_area(pairs, *shapes).where("shared_deg2 > 0").withColumnRenamed("shared_deg2", "overlap_deg2")
+
+
+# -- shapes and upright boxes ---------------------------------------------------------------
+def _enters(x1: Column, y1: Column, x2: Column, y2: Column, west: Column, south: Column, east: Column, north: Column) -> Column:
+    """True if the segment has a point strictly inside the box."""
+    dx, dy = x2 - x1, y2 - y1
+
+    def axis(p: Column, d: Column, low: Column, high: Column) -> tuple[Column, Column]:
+        a, b, far = (low - p) / d, (high - p) / d, F.lit(1e300)
+        between = (p > low) & (p < high)
+        return (F.when(d == 0, F.when(between, -far).otherwise(far)).otherwise(F.least(a, b)),
+                F.when(d == 0, F.when(between, far).otherwise(-far)).otherwise(F.greatest(a, b)))
+
+    (x_in, x_out), (y_in, y_out) = axis(x1, dx, west, east), axis(y1, dy, south, north)
+    return F.greatest(x_in, y_in, F.lit(0.0)) + F.lit(1e-9) < F.least(x_out, y_out, F.lit(1.0))
+
+
+def borders_through_boxes(shapes: DataFrame, key: str, boxes: DataFrame, box_key: str, level: int = 1, margin: float = 0.0) -> DataFrame:
+    """(key, box_key), each once, where an edge of the shape `g` passes through the inner part of the box.
+
+    boxes: box_key, xmin, ymin, xmax, ymax.  Edges and boxes meet in tiles of `level`, whose size should
+    be near that of the boxes.  Passing within `margin` degrees of a box's border is no passing through.
+    """
+    sides = [F.col(c) for c in ("xmin", "ymin", "xmax", "ymax")]
+    held = boxes.select(box_key, *sides, F.inline(tiles.box_tiles(*sides, F.lit(level))))
+    ends = [F.col(c) for c in ("x1", "y1", "x2", "y2")]
+    edges = explode_edges(shapes, "g", [key]).where("ar").select(key, *ends, F.inline(tiles.segment_tiles(*ends, F.lit(level))))
+    inner = [c + m for c, m in zip(sides, (margin, margin, -margin, -margin))]
+    return edges.join(held, ["tx", "ty"]).where(_enters(*ends, *inner)).select(key, box_key).distinct()
 
 
 # -- unions of many shapes ------------------------------------------------------------------

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfence.functions.geojson import planar_area_sql
 from skyfence.operators import lookup as L
+from skyfence.operators.areas import SNAP, borders_through_boxes, shared_area
 from skyfence.operators.dissolve import Dissolve, airport_sets, attach_sets, polygon_geojson_sql, polygon_geom
 from skyfence.operators.merge import assign_ids
 from skyfence.operators.tile_index import CELL_LEVEL
@@ -18,6 +20,8 @@ from skyfence.sources.tables import Tables, export_text, write_table
 # The stored zone table and its airport links; identity is a digest of height, unit and geometry.
 ZONES = ("zone_id long, run int, zone_key long, max_height int, unit string, xmin double, ymin double, xmax double, ymax double, "
          "geom string, identity string")
+# What a cell may have outside a zone and still count as inside (square degrees): rounding along its border.
+NARROW = 1e-10
 ZONE_LINKS = "zone_id long, faa_id string"
 
 
@@ -124,32 +128,31 @@ def contained_cells(zones: DataFrame, cells: DataFrame, match_nulls: bool = Fals
 
     Cells without a height or unit are in no zone, unless `match_nulls`: then null equals null.
 
-    Every vertex of the cell and its centre must lie in the zone (boundary
-    allowed, even-odd holes excluded).  For cells on the zone's grid the centre
-    decides; the vertices guard shapes that straddle the boundary.
+    An upright rectangle lies in a zone if its centre does and no border of the zone passes
+    through it.  Cells of other forms must share their whole area with the zone.
     """
     if not match_nulls:
         cells = cells.where(F.col("max_height").isNotNull() & F.col("unit").isNotNull())
-    g = L.prepare_geometries(cells, "grid_id", "shape")
-    # Vertices are snapped like the zone's, so a vertex on a zone edge compares as on it.
-    verts = g.select("grid_id", F.expr(
-        "array_distinct(transform(flatten(transform(filter(g.parts, p -> p.dim = 2), p -> slice(p.rings[0], 1, size(p.rings[0]) - 1))), "
-        "q -> named_struct('x', round(q.x * 1e9) / 1e9, 'y', round(q.y * 1e9) / 1e9)))"
-    ).alias("v"))
-    centre = F.struct(F.aggregate("v", F.lit(0.0), lambda a, q: a + q["x"]) / F.size("v"),
-                      F.aggregate("v", F.lit(0.0), lambda a, q: a + q["y"]) / F.size("v"))
-    verts = verts.select("grid_id", F.concat("v", F.array(centre.cast("struct<x:double,y:double>"))).alias("v"))
-    pts = verts.select("grid_id", F.posexplode("v").alias("i", "q")).select(
-        F.struct("grid_id", "i").alias("pkey"), F.col("q.x").alias("lon_deg"), F.col("q.y").alias("lat_deg"))
-    npts = verts.select("grid_id", F.size("v").alias("n"))
-    pz = prepared_zones(zones)
-    hits = L.point_in_polygon_pairs(pts, pz, probe_key="pkey", key="zone_key", last=CELL_LEVEL)
-    per = hits.groupBy(F.col("pkey.grid_id").alias("grid_id"), "zone_key").agg(F.count(F.lit(1)).alias("k"))
-    inside = per.join(npts, "grid_id").where(F.col("k") == F.col("n")).select("zone_key", "grid_id")
-    hz = pz.select("zone_key", F.col("max_height").alias("zh"), F.col("unit").alias("zu"))
-    hc = cells.select("grid_id", F.col("max_height").alias("ch"), F.col("unit").alias("cu"))
-    j = inside.join(hz, "zone_key").join(hc, "grid_id")
-    return j.where(F.col("zh").eqNullSafe(F.col("ch")) & F.col("zu").eqNullSafe(F.col("cu"))).select("zone_key", "grid_id")
+    checkpoint_dir(cells.sparkSession)
+    area, box = F.expr(planar_area_sql("g")), (F.col("g.xmax") - F.col("g.xmin")) * (F.col("g.ymax") - F.col("g.ymin"))
+    g = L.area_only(L.prepare_geometries(cells, "grid_id", "shape")).select("grid_id", "g", area.alias("area"), (F.abs(area - box) <= box * 1e-9).alias("upright")).checkpoint()
+    pz = prepared_zones(zones).checkpoint()
+    # a corner of any other shape stands for it: where the corner isn't in the zone, neither is the cell
+    corner = F.col("g.parts")[0]["rings"][0][0]
+    snapped = lambda c: F.round(c * SNAP) / SNAP  # like the zone's corners, so that one on its border compares as on it
+    point = [F.when(F.col("upright"), (F.col(f"g.{c}min") + F.col(f"g.{c}max")) / 2).otherwise(snapped(corner[c])).alias(n) for c, n in (("x", "lon_deg"), ("y", "lat_deg"))]
+    hits = L.point_in_polygon_pairs(g.select("grid_id", *point), pz, probe_key="grid_id", key="zone_key", last=CELL_LEVEL)
+    values = ["max_height", "unit"]
+    hits = hits.join(pz.select("zone_key", *values), "zone_key").join(cells.select("grid_id", *[F.col(c).alias(f"own_{c}") for c in values]), "grid_id")
+    hits = hits.where("max_height <=> own_max_height AND unit <=> own_unit").select("zone_key", "grid_id").checkpoint()
+    boxes = g.where("upright").select("grid_id", *[f"g.{c}" for c in ("xmin", "ymin", "xmax", "ymax")])
+    cut = borders_through_boxes(pz, "zone_key", boxes, "grid_id", margin=2.0 / SNAP)
+    plain = hits.join(boxes.select("grid_id"), "grid_id").join(cut, ["zone_key", "grid_id"], "left_anti")
+    other = g.where("NOT upright")
+    shared = shared_area(hits.join(other.select("grid_id"), "grid_id").select(F.col("zone_key").alias("a"), F.col("grid_id").alias("b")),
+                         pz.select(F.col("zone_key").alias("a"), "g.parts"), other.select(F.col("grid_id").alias("b"), "g.parts"))
+    whole = shared.join(other.select("grid_id", "area"), F.col("b") == F.col("grid_id")).where(F.col("shared_deg2") >= F.col("area") - NARROW)
+    return plain.select("zone_key", "grid_id").unionByName(whole.select(F.col("a").alias("zone_key"), "grid_id"))
 
 
 def zone_links(zones: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
