@@ -23,7 +23,8 @@ from skyfence.llm.tables import read_table, share_of
 SIZES = (3, 4)
 SLOT_BITS = 20
 PART_BITS = 12
-MOST_LANGUAGES = 64
+#: Languages in one plane of the filter.
+PLANE = 64
 HELD_OUT_FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
 
@@ -36,27 +37,28 @@ def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """Languages, most frequent first, and their bits in every slot."""
+    """Languages, most frequent first, and their bits in every slot, in planes of up to 64 languages."""
 
     languages: list[str]
-    slots: np.ndarray
+    planes: list[np.ndarray]
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score (its share of all hits, 0 to 1) of each text.
 
         A text without letters is 'und'; where no n-gram is known, the most frequent language stands, with score 0.
         """
-        count, bits = len(self.languages), [self.slots.dtype.type(1 << k) for k in range(len(self.languages))]
+        count = len(self.languages)
+        bits = [(self.planes[k // PLANE], self.planes[k // PLANE].dtype.type(1 << k % PLANE)) for k in range(count)]
         hits, grams, letters = np.zeros((count, len(texts))), np.zeros(len(texts)), np.zeros(len(texts), bool)
         for codes, rows in letter_blocks(texts, max(SIZES) - 1):
             letters[rows[codes != 0]] = True
             for hashes, at in gram_hashes(codes, SIZES):
                 one, two = _slots(hashes)
-                found, of = self.slots[one] & self.slots[two], rows[at]
+                found, of = [plane[one] & plane[two] for plane in self.planes], rows[at]
                 grams += np.bincount(of, minlength=len(texts))
-                for k, bit in enumerate(bits):
-                    hits[k] += np.bincount(of, (found & bit) != 0, len(texts))
-        chance = np.array([np.mean((self.slots & bit) != 0) ** 2 for bit in bits]).reshape(-1, 1)
+                for k, (_, bit) in enumerate(bits):
+                    hits[k] += np.bincount(of, (found[k // PLANE] & bit) != 0, len(texts))
+        chance = np.array([np.mean((plane & bit) != 0) ** 2 for plane, bit in bits]).reshape(-1, 1)
         true = np.clip((hits - chance * grams) / np.maximum(1 - chance, 1e-9), 0, None)
         if not count:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -98,20 +100,21 @@ def train_languages(docs: DataFrame, per_language: int = 10_000, least_share: fl
                 keys, counts = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(names[keys >> 32].tolist(), pa.string()), pa.array(keys & 0xFFFFFFFF), pa.array(counts)], ["lang", "gram", "n"])
 
-    sample = known.join(chosen, "doc_id", "left_semi").select("text", "lang")
+    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most per_language ids a language.select("text", "lang")
     counts = sample.mapInArrow(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     total = F.sum("n").over(Window.partitionBy("lang"))
     rows = counts.withColumn("total", total).where(F.col("n") >= F.col("total") * least_share).select("lang", "gram").toArrow()
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(set(rows.column("lang").to_pylist()), key=lambda x: (-sizes[x], x))
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a filter holds {MOST_LANGUAGES}")
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(languages))
-    slots, langs = np.zeros(1 << SLOT_BITS, kind), np.array(rows.column("lang").to_pylist(), object)
-    for k, language in enumerate(languages):
-        for place in _slots(rows.column("gram").to_numpy()[langs == language].astype(np.uint32)):
-            slots[place] |= kind(1 << k)
-    return LanguageFilter(languages, slots)
+    langs, planes = np.array(rows.column("lang").to_pylist(), object), []
+    for first in range(0, len(languages), PLANE):
+        held = languages[first:first + PLANE]
+        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(held))
+        planes.append(np.zeros(1 << SLOT_BITS, kind))
+        for k, language in enumerate(held):
+            for place in _slots(rows.column("gram").to_numpy()[langs == language].astype(np.uint32)):
+                planes[-1][place] |= kind(1 << k)
+    return LanguageFilter(languages, planes)
 
 
 def detect_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:

@@ -25,3 +25,17 @@ def test_few_rows_of_a_large_language_are_ranked(spark):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "alpha", None)], "doc_id long, text string, lang string")
     assert language.detect_languages(docs, language.train_languages(docs)).first().lang_pred == "und"
+
+
+def test_more_languages_than_bits_in_a_number(spark):
+    made_up = {f"x{k:02}": " ".join(chr(0x4E00 + 40 * k + i) * 3 for i in range(30)) for k in range(70)}
+    docs = spark.createDataFrame([(k, text, lang) for k, (lang, text) in enumerate(made_up.items())], "doc_id long, text string, lang string")
+    model = language.train_languages(docs)
+    assert len(model.languages) == 70
+    assert all(r.lang_pred == f"x{r.doc_id:02}" for r in language.detect_languages(docs, model).collect())
+
+
+def test_no_documents(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string")
+    model = language.train_languages(none)
+    assert language.detect_languages(none, model).count() == 0 and model.predict(["words", None])[0] == ["und", "und"]
