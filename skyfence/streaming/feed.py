@@ -65,6 +65,6 @@ def run_ingest_stream(spark: SparkSession, source_dir: str, stored_location: str
 
 def latest_state(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The given table as written by the newest batch."""
-    state = os.path.join(out_dir, "state")
-    newest = max(n for n in os.listdir(state) if n.startswith("batch="))
-    return spark.read.parquet(os.path.join(state, newest, table))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(os.path.join(out_dir, "state"))
+    newest = files.select(F.max(F.regexp_extract("path", "/(batch=[0-9]+)/", 1)).alias("batch")).first()["batch"]
+    return spark.read.parquet(os.path.join(out_dir, "state", newest, table))
