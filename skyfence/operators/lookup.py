@@ -71,10 +71,10 @@ def prepare_geometries(df: DataFrame, key: str = "restriction_id", text_col: str
     return with_geometry(df, text_col, "g").where(F.col("g").isNotNull())
 
 
-def stored_geometries(df: DataFrame) -> DataFrame:
+def stored_geometries(df: DataFrame, text_col: str = "geom") -> DataFrame:
     """The prepared rows, parsed once and kept in the checkpoint folder for every branch of a job that reads them."""
     checkpoint_dir(df.sparkSession)
-    return prepare_geometries(df).checkpoint()
+    return prepare_geometries(df, text_col=text_col).checkpoint()
 
 
 def area_only(prepared: DataFrame) -> DataFrame:
