@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -53,3 +54,10 @@ def test_short_windows(documents, window):
 
 def test_empty_table(documents):
     assert passages.drop_repeats(documents([])).count() == 0
+
+
+def test_repeats_in_the_documents_table(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
+    expected = [(i, n, removed, hashlib.sha256(kept.encode()).hexdigest()) for i, kept, n, removed in brute(rows, 50)]
+    assert sorted(map(tuple, passages.document_repeats(spark, folder).collect()), key=str) == expected and any(r[2] for r in expected)
