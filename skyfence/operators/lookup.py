@@ -246,6 +246,9 @@ def point_in_polygon_pairs(points: DataFrame, prepared_areas: DataFrame, probe_k
     Points in a tile wholly inside a polygon are answered by the index; others are tested against the edges.
     """
     kept = (tile_index(prepared_areas, key, last) if index is None else index).where("kept").select(key, "level", "tx", "ty", "inside")
+    if index is None:
+        checkpoint_dir(points.sparkSession)
+        kept = kept.checkpoint()
     pts = points.select(probe_key, F.col(lon).alias("__lon"), F.col(lat).alias("__lat")).crossJoin(tiles.levels_in_use(kept, "level"))
     tx, ty = point_tile(F.col("__lon"), F.col("__lat"), F.col("level"))
     cand = pts.withColumns({"tx": tx, "ty": ty}).join(kept, ["level", "tx", "ty"]).select(probe_key, key, "__lon", "__lat", "inside")
