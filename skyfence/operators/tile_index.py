@@ -106,4 +106,6 @@ def tile_index(prepared: DataFrame, key: str = "restriction_id", last: int = LAS
                     values = [pa.repeat(batch.column(key)[row], n), pa.repeat(pa.scalar(level, pa.int32()), n), *(pa.array(c, f.type) for c, f in zip(columns, list(arrow)[2:]))]
                     yield pa.RecordBatch.from_arrays(values, schema=arrow)
 
-    return prepared.select(key, "g.parts").mapInArrow(found, schema)
+    # small tables come in few partitions, but a row can take long
+    tasks = prepared.sparkSession.sparkContext.defaultParallelism
+    return prepared.select(key, "g.parts").repartition(tasks, key).mapInArrow(found, schema)
