@@ -175,6 +175,20 @@ class Feed:
         self.summary = page_summary(self.latest, self.features)
         self.thresholds = feed_thresholds(self.summary)
 
+    @classmethod
+    def from_parsed(cls, summary: DataFrame, features: DataFrame) -> Feed:
+        """A feed whose pages were parsed before: `summary` and `features` as above, one fetch for each page."""
+        feed = cls.__new__(cls)
+        feed.latest, feed.features, feed.summary = summary, features, summary
+        feed.thresholds = feed_thresholds(summary)
+        return feed
+
+    def before_limit(self, df: DataFrame) -> DataFrame:
+        """Rows of accepted pages: those before the end of the feed and before the first bad page."""
+        t = self._with_thresholds(df)
+        limit = F.least(F.coalesce(F.col("end_offset"), F.lit(_MAX_OFFSET)), F.coalesce(F.col("bad_offset"), F.lit(_MAX_OFFSET)))
+        return t.where(F.col("page_offset") < limit).drop("end_offset", "bad_offset")
+
     def _with_thresholds(self, df: DataFrame) -> DataFrame:
         return df.crossJoin(F.broadcast(self.thresholds))
 
@@ -185,9 +199,7 @@ class Feed:
 
     @property
     def accepted(self) -> DataFrame:
-        t = self._with_thresholds(self.features)
-        limit = F.least(F.coalesce(F.col("end_offset"), F.lit(_MAX_OFFSET)), F.coalesce(F.col("bad_offset"), F.lit(_MAX_OFFSET)))
-        return t.where(F.col("page_offset") < limit).drop("end_offset", "bad_offset")
+        return self.before_limit(self.features)
 
     def page_report(self, page_size: int = PAGE_SIZE) -> DataFrame:
         s = self._with_thresholds(self.summary)

@@ -34,10 +34,14 @@ def run_time(as_of) -> Column:
 
 
 class Ingest:
-    """Lazy result tables of one feed ingest over stored cells, links and airports."""
+    """Lazy result tables of one feed ingest over stored cells, links and airports.
+
+    `as_of` is the run's time, or a column of the accepted features.  `mentions`
+    are the accepted features' filled slots, where they are already at hand.
+    """
 
     def __init__(self, feed: Feed, cells: DataFrame, cell_airports: DataFrame, airports: DataFrame, as_of=None,
-                 accepted: DataFrame | None = None):
+                 accepted: DataFrame | None = None, mentions: DataFrame | None = None):
         self.feed = feed
         self.stored_cells = cells
         self.stored_links = cell_airports
@@ -48,23 +52,21 @@ class Ingest:
 
         # Cells: the last accepted feature per grid_id.
         inc = acc.select(F.col("object_id").alias("grid_id"), "page_offset", "pos",
-                         F.col("geometry").alias("shape"), "max_height", "unit")
-        self.incoming = last_by(inc, "grid_id", ["page_offset", "pos"], ["shape", "max_height", "unit"])
+                         F.col("geometry").alias("shape"), "max_height", "unit", self.as_of.alias("updated_at"))
+        self.incoming = last_by(inc, "grid_id", ["page_offset", "pos"], ["shape", "max_height", "unit", "updated_at"])
 
         # Airport mentions: every filled slot of every accepted feature.
-        self.mentions = filled_slots(unpivot_slots(acc))
+        self.mentions = filled_slots(unpivot_slots(acc)) if mentions is None else mentions
         self.last_mentions = last_by(self.mentions, "faa_id", ["page_offset", "pos", "slot"], ["icao", "name", "laanc"])
         self.airport_ids = assign_ids(airports, self.mentions.select("faa_id"), "faa_id", "airport_id")
 
     # -- cells ---------------------------------------------------------------
     def cells(self) -> DataFrame:
         """New cell table, stored schema (grid_id, shape, max_height, unit, updated_at)."""
-        inc = self.incoming.select("grid_id", "shape", "max_height", "unit", self.as_of.alias("updated_at"))
-        return upsert(self.stored_cells, inc, "grid_id")
+        return upsert(self.stored_cells, self.incoming, "grid_id")
 
     def cells_with_action(self) -> DataFrame:
-        inc = self.incoming.select("grid_id", "shape", "max_height", "unit", self.as_of.alias("updated_at"))
-        return upsert(self.stored_cells, inc, "grid_id", action=True)
+        return upsert(self.stored_cells, self.incoming, "grid_id", action=True)
 
     # -- airports ------------------------------------------------------------
     def incoming_airports(self) -> DataFrame:
