@@ -61,6 +61,16 @@ def attach_sets(cells: DataFrame, links: DataFrame) -> DataFrame:
     return cells.join(airport_sets(links), "grid_id")
 
 
+def changed_sets(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(airport_ids): the sets that gained, lost or changed a cell between two states, each as `attach_sets` gives it."""
+    def side(cells: DataFrame, name: str) -> DataFrame:
+        return cells.select("grid_id", F.struct("airport_ids", "max_height", "unit", "shape").alias(name))
+
+    changed = side(old, "old").join(side(new, "new"), "grid_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    sets = changed.select(F.explode(F.array("old.airport_ids", "new.airport_ids")).alias("airport_ids"))
+    return sets.where(F.col("airport_ids").isNotNull()).distinct()
+
+
 # -- shape checks ---------------------------------------------------------------------------
 def _lenient_ok_sql(text: str) -> str:
     """A Polygon or MultiPolygon whose positions are finite number pairs (rings may be open)."""
@@ -341,13 +351,23 @@ def united_shapes(shapes: DataFrame) -> DataFrame:
 
 
 class Dissolve:
-    """The lazy stages of one dissolve over a cell table and a link table."""
+    """The lazy stages of one dissolve over a cell table and a link table.
+
+    `since` are the cells and links of an earlier dissolve.  Then only airport sets that
+    changed are dissolved.  No zone or failure of another set can be new, as cells of
+    different sets never share a zone's border.
+    """
 
-    def __init__(self, spark: SparkSession, cells: DataFrame, links: DataFrame):
+    def __init__(self, spark: SparkSession, cells: DataFrame, links: DataFrame, since: tuple[DataFrame, DataFrame] | None = None):
         self.spark = spark
         self.cells = cells
         self.links = links
-        self.linked = shape_reason(attach_sets(cells, links))
+        linked, self.changed = attach_sets(cells, links), None
+        if since is not None:
+            checkpoint_dir(spark)
+            self.changed = changed_sets(attach_sets(*since), linked).checkpoint()
+            linked = linked.join(self.changed, "airport_ids", "left_semi")
+        self.linked = shape_reason(linked)
         self.failed = quarantine_sets(self.linked)
         ok = self.linked.join(self.failed.select("airport_ids"), "airport_ids", "left_anti")
         gid = ok.groupBy(*GROUP_COLS).agg(F.min("grid_id").alias("gid"))

@@ -224,7 +224,7 @@ def _new_zones(spark: SparkSession, location: str):
     run = ingest(spark, location)
     new_cells, new_links = run.cells(), run.links()
     old = _zones(spark, location)
-    cand = Dissolve(spark, new_cells, new_links).zones()
+    cand = Dissolve(spark, new_cells, new_links, since=(run.stored_cells, run.stored_links)).zones()
     key = ["max_height", "unit", "__gk"]
     o = old.select("max_height", "unit", F.to_json("rings").alias("__gk"))
     c = cand.withColumn("__gk", F.to_json("rings"))
@@ -255,6 +255,7 @@ def write_zone_tables(dissolved: Dissolve, airports: DataFrame, out_dir: str, ru
 
     The tables in `stored_dir`, from an earlier run, are carried over as they are.
     Only zones that they lack are added, with fresh ids and the links of this run.
+    A dissolve of changed sets only needs the tables of the run that it follows.
     """
     spark = dissolved.spark
     checkpoint_dir(spark)
@@ -270,7 +271,11 @@ def write_zone_tables(dissolved: Dissolve, airports: DataFrame, out_dir: str, ru
     new_links = new_links.join(airports.select("airport_id", "faa_id"), "airport_id").select("zone_id", "faa_id").distinct()
     write_table(zones.unionByName(rows), os.path.join(out_dir, "zones"))
     write_table(links.unionByName(new_links), os.path.join(out_dir, "zone_links"))
-    write_table(dissolved.failed, os.path.join(out_dir, "failed_airport_sets"))
+    failed = dissolved.failed
+    if dissolved.changed is not None:
+        before = spark.read.parquet(os.path.join(stored_dir, "failed_airport_sets"))
+        failed = failed.unionByName(before.join(dissolved.changed, "airport_ids", "left_anti"))
+    write_table(failed, os.path.join(out_dir, "failed_airport_sets"))
     return out_dir
 
 
@@ -278,7 +283,8 @@ def refresh_zone_table(spark: SparkSession, location: str) -> DataFrame:
     """The stored zones after a first dissolve and a second one that follows the feed ingest, with their airport codes."""
     t, after = Tables(spark, location), ingest(spark, location)
     first = write_zone_tables(Dissolve(spark, t.grid_cells, t.cell_airports), t.airports, scratch_path(spark, "zones"), 1)
-    second = write_zone_tables(Dissolve(spark, after.cells(), after.links()), after.airports(), scratch_path(spark, "zones"), 2, first)
+    changes = Dissolve(spark, after.cells(), after.links(), since=(t.grid_cells, t.cell_airports))
+    second = write_zone_tables(changes, after.airports(), scratch_path(spark, "zones"), 2, first)
     codes = spark.read.parquet(os.path.join(second, "zone_links")).groupBy("zone_id").agg(F.array_sort(F.collect_set("faa_id")).alias("faa_ids"))
     zones = spark.read.parquet(os.path.join(second, "zones")).drop("geom", "identity").join(codes, "zone_id", "left")
     return zones.withColumn("faa_ids", F.coalesce("faa_ids", F.array().cast("array<string>")))
