@@ -89,7 +89,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def _in_ranges(docs: DataFrame) -> DataFrame:
-    """(range, guard, doc_id, text_hash, text): rows dealt to ranges of ascending ids.
+    """(range, guard, doc_id, text_hash, text): rows dealt to ranges of ascending ids, one partition each.
 
     The first row of each range also stands last in the range before, as a guard, so
     that every row finds its successor in its own range; that of the first range
@@ -108,7 +108,7 @@ def _in_ranges(docs: DataFrame) -> DataFrame:
     joined = dealt.join(guards, dealt.doc_id.eqNullSafe(guards.id) & (dealt.text_hash == guards.hash), "left")
     own = F.struct(F.col("range"), F.lit(False).alias("guard"))
     places = F.when(F.col("guarded").isNull(), F.array(own)).otherwise(F.array(own, F.struct(F.col("guarded").alias("range"), F.lit(True).alias("guard"))))
-    return joined.select(F.explode(places).alias("place"), "doc_id", "text_hash", "text").select("place.range", "place.guard", "doc_id", "text_hash", "text")
+    return joined.select(F.explode(places).alias("place"), "doc_id", "text_hash", "text").select("place.range", "place.guard", "doc_id", "text_hash", "text").repartitionById(len(splits) - 1, F.col("range").cast("int"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             columns = list(zip(*out)) if out else [()] * len(batch_schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, batch_schema)], schema=batch_schema)
 
-    return _in_ranges(docs).repartition("range").sortWithinPartitions("range", "guard", "doc_id", "text_hash").mapInArrow(compared, schema)
+    return _in_ranges(docs).sortWithinPartitions("range", "guard", "doc_id", "text_hash").mapInArrow(compared, schema)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
