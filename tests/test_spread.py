@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from skyfence.functions.numbers import parse_finite
 from skyfence.operators import lookup as L
 from skyfence.operators import spread
+from skyfence.plans import lookup
+from tests.tables import write_tables
 
 
 def star(n, lon, lat, size, turn=1):
@@ -41,6 +43,22 @@ def test_pairs_equal_testing_each_with_each(spark, monkeypatch, most):
     assert sorted(found) == [(p, s) for p, x, y in points for s, parts in enumerate(shapes) if any(holds(part, x, y) for part in parts)]
 
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    ring = [[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]
+    area = json.dumps({"type": "Polygon", "coordinates": [ring]})
+    return write_tables(spark, tmp_path_factory.mktemp("spread"), restrictions=[{"restriction_id": 1, "geom": area}], grid_cells=[{"grid_id": 1, "shape": area, "max_height": 100, "unit": "Feet"}],
+                        cell_airports=[{"grid_id": 1, "airport_id": 1}], airports=[{"airport_id": 1, "faa_id": "AAA"}], feed_pages=[],
+                        lookup_requests=[{"request_id": 1, "client_id": "c", "lat": "0.5", "long": "0.5", "rad": "1"}])
+
+
+@pytest.mark.parametrize("job", [lookup.active_at], ids=lambda j: j.__name__)
+def test_pairs_are_not_joined_again(spark, folder, job):
+    """Pairs outnumber the tables by far, so what a job needs of both sides comes with them."""
+    after = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString().split("FlatMapCoGroupsInArrow")
+    assert len(after) == 2 and "Join" not in after[0]
+
+
 def test_numbers_as_sent(spark):
     texts = {" 35.2": 35.2, "1e1": 10.0, "-5\n": -5.0, ".5\t": 0.5, "7.": 7.0, "1e999": None, "NaN": None, "Infinity": None, "35,2": None, "": None, " ": None, "1 2": None, "5d": None, None: None}
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_finite(F.col("t")).alias("v"))
