@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyfence.functions.numbers import parse_finite
 from skyfence.operators import lookup as L
 from skyfence.operators import spread
-from skyfence.plans import lookup
+from skyfence.plans import grid, lookup
 from tests.tables import write_tables
 
 
@@ -52,7 +52,7 @@ def folder(spark, tmp_path_factory):
                         lookup_requests=[{"request_id": 1, "client_id": "c", "lat": "0.5", "long": "0.5", "rad": "1"}])
 
 
-@pytest.mark.parametrize("job", [lookup.active_at, lookup.altitude_filter, lookup.restrictions_at], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [lookup.active_at, lookup.altitude_filter, lookup.restrictions_at, grid.grid_ceiling_at_point], ids=lambda j: j.__name__)
 def test_pairs_are_not_joined_again(spark, folder, job):
     """Pairs outnumber the tables by far, so what a job needs of both sides comes with them."""
     after = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString().split("FlatMapCoGroupsInArrow")
