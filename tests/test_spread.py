@@ -52,7 +52,7 @@ def folder(spark, tmp_path_factory):
                         lookup_requests=[{"request_id": 1, "client_id": "c", "lat": "0.5", "long": "0.5", "rad": "1"}])
 
 
-@pytest.mark.parametrize("job", [lookup.active_at, lookup.altitude_filter, lookup.restrictions_at, grid.grid_ceiling_at_point, grid.airport_demand, service.ceiling_change_alerts], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [lookup.active_at, lookup.altitude_filter, lookup.restrictions_at, grid.grid_ceiling_at_point, grid.airport_demand, service.ceiling_change_alerts, service.occupied_altitudes], ids=lambda j: j.__name__)
 def test_pairs_are_not_joined_again(spark, folder, job):
     """Pairs outnumber the tables by far, so what a job needs of both sides comes with them."""
     after = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString().split("FlatMapCoGroupsInArrow")
