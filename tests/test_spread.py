@@ -52,7 +52,8 @@ def folder(spark, tmp_path_factory):
                         lookup_requests=[{"request_id": 1, "client_id": "c", "lat": "0.5", "long": "0.5", "rad": "1"}])
 
 
-@pytest.mark.parametrize("job", [lookup.active_at, lookup.altitude_filter, lookup.restrictions_at, grid.grid_ceiling_at_point, grid.airport_demand, service.ceiling_change_alerts, service.occupied_altitudes], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [lookup.active_at, lookup.altitude_filter, lookup.restrictions_at, service.occupied_altitudes,
+                                 grid.grid_ceiling_at_point, grid.airport_demand, service.ceiling_change_alerts], ids=lambda j: j.__name__)
 def test_pairs_are_not_joined_again(spark, folder, job):
     """Pairs outnumber the tables by far, so what a job needs of both sides comes with them."""
     after = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString().split("FlatMapCoGroupsInArrow")
@@ -63,3 +64,8 @@ def test_numbers_as_sent(spark):
     texts = {" 35.2": 35.2, "1e1": 10.0, "-5\n": -5.0, ".5\t": 0.5, "7.": 7.0, "1e999": None, "NaN": None, "Infinity": None, "35,2": None, "": None, " ": None, "1 2": None, "5d": None, None: None}
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_finite(F.col("t")).alias("v"))
     assert {r["t"]: r["v"] for r in df.collect()} == texts
+
+
+def test_briefing_meets_restrictions_and_cells_once_each(spark, folder):
+    plan = service.preflight_briefing(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 2
