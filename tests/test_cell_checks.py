@@ -2,6 +2,7 @@
 
 import json
 
+from skyfence.functions.geojson import with_geometry
 from skyfence.operators.dissolve import shape_reason
 from skyfence.plans import grid, zones
 from skyfence.plans.restrictions import self_crossing_rings
@@ -43,3 +44,9 @@ def test_zone_features_hold_height_unit_and_airports(spark, tmp_path):
     folder = tables(spark, tmp_path / "t", [(1, square(0, 0)), (2, square(D, 0))])
     feature, = [json.loads(r.feature) for r in zones.export_zones_geojson(spark, folder).collect()]
     assert feature["properties"] == {"max_height": 100, "unit": "Feet", "faa_ids": ["ABC"]}
+
+
+def test_a_filter_on_shapes_does_not_repeat_their_parse(spark):
+    parsed = with_geometry(spark.createDataFrame([(1, None)], "grid_id long, shape string"), "shape", "g")
+    once, kept = (df._jdf.queryExecution().optimizedPlan().toString().count("from_json") for df in (parsed, parsed.where("g IS NOT NULL")))
+    assert once == kept > 0
