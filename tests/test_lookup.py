@@ -132,3 +132,12 @@ def test_tiles_of_any_geometry_are_few(spark):
     levels = spark.range(17).select(F.col("id").cast("int").alias("level"))
     counts = L.distance_tiles(prepared, levels).groupBy("restriction_id", "level").count().collect()
     assert len(counts) == 3 * 17 and max(r["count"] for r in counts) <= 25
+
+
+def test_each_number_of_a_request_is_parsed_once(spark):
+    log = spark.createDataFrame([(1, " 10 ", "20", "5"), (1, " 10 ", "20", "5"), (2, "91", "20", "5"), (3, "x", "20", "5"), (4, None, "20", "5")],
+                                "request_id long, lat string, long string, rad string")
+    valid = L.valid_requests(log)
+    assert [tuple(x) for x in valid.select("request_id", "lat_deg", "lon_deg", "radius_m").collect()] == [(1, 10.0, 20.0, 5.0)]
+    plan = valid.select("request_id", "lat_deg", "lon_deg", "radius_m")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 3
