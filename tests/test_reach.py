@@ -35,3 +35,21 @@ def test_a_tile_well_inside_a_shape_gets_no_edges():
     edges = np.column_stack((ring[:-1], ring[1:], np.zeros(4000), np.zeros(4000)))
     kept = reach.edges_for_tile(edges, *reach.bowed(edges), True, (9.9, 49.9, 10.1, 50.1), 5000.0)
     assert kept[:, 5].tolist() == [reach.ALWAYS]
+
+
+@pytest.mark.parametrize("most", [20, 10_000])
+def test_counts_equal_those_of_the_pairs_without_listing_them(spark, monkeypatch, most):
+    monkeypatch.setattr(spread, "MOST", most)
+    r = random.Random(6)
+    # many points and shapes at one place, so that its tile is shared out among groups
+    points = [(k, 10.0, 50.0, r.choice([10.0, 3e3, 2e4])) for k in range(60)] + [(60 + k, r.gauss(10, 1), r.gauss(50, 1), 3e4) for k in range(60)] + [(120, -100.0, 0.0, 5.0)]
+    shapes = [{"type": "Polygon", "coordinates": [star(8, 10 + r.gauss(0, 0.1), 50 + r.gauss(0, 0.1), 0.1)]} for _ in range(60)]
+    prepared = L.prepare_geometries(spark.createDataFrame([(k, json.dumps(s)) for k, s in enumerate(shapes)], "restriction_id long, geom string"))
+    probes = spark.createDataFrame(points, "request_id long, lon_deg double, lat_deg double, radius_m double")
+    expected = {}
+    for request, _, metres in L.radius_join(probes, prepared).collect():
+        n, least = expected.get(request, (0, float("inf")))
+        expected[request] = (n + 1, min(least, metres))
+    counts = L.radius_join(probes, prepared, counted=True)
+    assert counts.columns == ["request_id", "matches", "min_distance_m"]
+    assert {x[0]: (x[1], x[2]) for x in counts.collect()} == expected and expected and 120 not in expected
