@@ -69,3 +69,9 @@ def test_numbers_as_sent(spark):
 def test_briefing_meets_restrictions_and_cells_once_each(spark, folder):
     plan = service.preflight_briefing(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("FlatMapCoGroupsInArrow") == 2
+
+
+def test_gaps_need_no_list_of_matches(spark, folder):
+    plan = service.coverage_gaps(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    met = [line for line in plan.splitlines() if "FlatMapCoGroupsInArrow" in line]
+    assert len(met) == 2 and not any("restriction_id" in line for line in met)
