@@ -73,5 +73,5 @@ def test_briefing_meets_restrictions_and_cells_once_each(spark, folder):
 
 def test_gaps_need_no_list_of_matches(spark, folder):
     plan = service.coverage_gaps(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
-    met = [line for line in plan.splitlines() if "FlatMapCoGroupsInArrow" in line]
+    met = [line.rsplit("[", 1)[1] for line in plan.splitlines() if "FlatMapCoGroupsInArrow" in line]  # what comes out
     assert len(met) == 2 and not any("restriction_id" in line for line in met)
