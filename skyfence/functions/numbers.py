@@ -14,9 +14,14 @@ def strip_blank(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def parse_decimal(c: Column) -> Column:
+    """The double written in `c` (surrounding white space allowed), infinite if too large for one, else NULL."""
+    return F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double")
+
+
 def parse_finite(c: Column) -> Column:
     """The finite double written in `c` (surrounding white space allowed), else NULL."""
-    v = F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double")
+    v = parse_decimal(c)
     # as one expression, so that the text is matched once however often the number is used
     return F.get(F.filter(F.array(v), lambda x: F.abs(x) < F.lit(float("inf"))), F.lit(0))
 

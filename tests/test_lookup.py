@@ -141,3 +141,15 @@ def test_each_number_of_a_request_is_parsed_once(spark):
     assert [tuple(x) for x in valid.select("request_id", "lat_deg", "lon_deg", "radius_m").collect()] == [(1, 10.0, 20.0, 5.0)]
     plan = valid.select("request_id", "lat_deg", "lon_deg", "radius_m")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract(") == 3
+
+
+def test_the_log_is_dealt_out_before_its_numbers_are_parsed(spark, tmp_path):
+    """However few files hold it: the stage that reads them must not parse."""
+    columns = "request_id long, client_id string, lat string, long string, rad string"
+    log = spark.createDataFrame([(1, "a", "1", "2", "3"), (1, "a", "1", "2", "3"), (2, "a", "1", "2", "1e999"), (3, "b", " 91", "2", "3"), (4, "b", " 9.5 ", "-2", "0")], columns)
+    log.coalesce(1).write.parquet(str(tmp_path / "log"))
+    valid = L.valid_requests(spark.read.schema(columns).parquet(str(tmp_path / "log")))
+    assert sorted(map(tuple, valid.select("request_id", "lat_deg", "lon_deg", "radius_m").collect())) == [(1, 1.0, 2.0, 3.0), (4, 9.5, -2.0, 0.0)]
+    steps = str(valid._jdf.queryExecution().optimizedPlan()).splitlines()  # the last step comes first
+    dealt = next(k for k, step in enumerate(steps) if "Repartition" in step)
+    assert any("regexp_extract" in step for step in steps[:dealt]) and not any("regexp_extract" in step for step in steps[dealt:])
